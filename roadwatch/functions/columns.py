@@ -15,16 +15,19 @@ from pyspark.sql import functions as F
 
 from roadwatch.schema import MPS_TO_MPH, REPORT_FIELDS, REPORT_TYPES
 
-# A delimiter is a comma or semicolon plus any ASCII whitespace right after it
-# (Java's \s: space, tab, LF, VT, FF, CR).
-DELIMITER_PATTERN = r"[,;]\s*"
+# ASCII whitespace: space, tab, LF, VT, FF, CR.
+ASCII_SPACE = r"[ \t\n\x0B\f\r]"
+# A delimiter is a comma or semicolon plus any ASCII whitespace right after it.
+DELIMITER_PATTERN = r"[,;]" + ASCII_SPACE + "*"
 # Delimiters at the very end of a line produce empty trailing fields, which a
 # split drops; removing them first gives the same field list.
-TRAILING_DELIMITERS_PATTERN = r"([,;]\s*)+\z"
+TRAILING_DELIMITERS_PATTERN = r"([,;]" + ASCII_SPACE + r"*)+\z"
 # One carriage return at the end of a line (files with CRLF endings).
 TRAILING_CR_PATTERN = r"\r\z"
 # A field after digit folding: optional sign, then one or more digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+# A field with decimal digits of any script (folded to ASCII before parsing).
+UNICODE_INTEGER_PATTERN = r"\A[+-]?\p{Nd}+\z"
 
 INVALID_RECORD = "Invalid record"
 INVALID_FIELD = "Invalid field"
@@ -66,7 +69,9 @@ def parse_integer(field: Column, data_type) -> Column:
     """
     src, dst = unicode_digit_folding()
     folded = F.translate(field, src, dst)
-    return F.when(folded.rlike(INTEGER_PATTERN), folded.try_cast(data_type))
+    return F.when(field.rlike(INTEGER_PATTERN), field.try_cast(data_type)).when(
+        field.rlike(UNICODE_INTEGER_PATTERN), folded.try_cast(data_type)
+    )
 
 
 def parsed_values(fields: Column) -> list[Column]:

@@ -34,6 +34,7 @@ __all__ = [
     "INVALID_RECORD",
     "InvalidReportLine",
     "parse_lines",
+    "select_where",
     "valid_reports",
     "rejected_lines",
     "attach_files",
@@ -67,14 +68,26 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
+def select_where(parsed: DataFrame, condition: Column, cols: list) -> DataFrame:
+    """Rows of ``parsed`` meeting ``condition``, projected to ``cols``.
+
+    Written as a generator (each row yields a one-element or empty array)
+    rather than a filter: Catalyst pushes a filter on ``reason`` below the
+    parse by substituting the parse expressions into it, which evaluates the
+    split and every field parse many times per line.  A generator is a
+    boundary predicates do not cross, so each line is parsed once.
+    """
+    return parsed.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))
+
+
 def valid_reports(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """Valid lines of a parsed DataFrame: ``keep`` columns, then the eight fields."""
-    return parsed.where(F.col("reason").isNull()).select(*keep, *REPORT_FIELDS)
+    return select_where(parsed, F.col("reason").isNull(), [*keep, *REPORT_FIELDS])
 
 
 def rejected_lines(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """Invalid lines: ``keep`` columns, the raw line and the reason."""
-    return parsed.where(F.col("reason").isNotNull()).select(*keep, "line", "reason")
+    return select_where(parsed, F.col("reason").isNotNull(), [*keep, "line", "reason"])
 
 
 def attach_files(lines: DataFrame, files: DataFrame, cols: list[str]) -> DataFrame:
@@ -96,8 +109,7 @@ def require_valid(parsed: DataFrame, order: Column | None = None) -> None:
     """
     order = order if order is not None else F.col("line_id")
     bad = (
-        parsed.where(F.col("reason").isNotNull())
-        .select(order.alias("_o"), "reason", "line")
+        select_where(parsed, F.col("reason").isNotNull(), [order.alias("_o"), "reason", "line"])
         .orderBy("_o")
         .limit(1)
         .collect()
@@ -109,9 +121,7 @@ def require_valid(parsed: DataFrame, order: Column | None = None) -> None:
 
 def normalized_lines(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """Valid lines rewritten in canonical comma-separated form."""
-    return parsed.where(F.col("reason").isNull()).select(
-        *keep, canonical_line().alias("line")
-    )
+    return select_where(parsed, F.col("reason").isNull(), [*keep, canonical_line().alias("line")])
 
 
 def strict_lines(parsed: DataFrame) -> DataFrame:
