@@ -1,0 +1,456 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Each function receives one key's rows of a micro-batch (in no particular
+order), sorts them by arrival, combines them with the key's stored state and
+returns the rows to emit.  State is small and bounded per key: the last three
+stopped reports, the open run's totals, the greatest time seen, a flag, or the
+key's open sessions.  A key whose first column is null is an end-of-feed
+marker and is ignored.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+
+from roadwatch.schema import MPS_TO_MPH
+
+
+def _rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = [pdf for pdf in pdfs if len(pdf)]
+    if not frames:
+        return pd.DataFrame()
+    return pd.concat(frames, ignore_index=True)
+
+
+def _is_marker(key) -> bool:
+    return key[0] is None or (isinstance(key[0], float) and np.isnan(key[0]))
+
+
+def _nullable(values: pd.Series) -> np.ndarray:
+    """A column as float64 with NaN for null (exact for |values| < 2**53)."""
+    return pd.to_numeric(values, errors="coerce").astype("float64").to_numpy()
+
+
+# --------------------------------------------------------------------------
+# Last-N frames in arrival order (stopped vehicles)
+# --------------------------------------------------------------------------
+
+
+def stop_frames(n: int, strict: bool, order: Sequence[str], out_columns: Sequence[str]):
+    """Rows that complete ``n`` received reports stopped at one position.
+
+    Not strict: only zero-speed reports enter the frame.  Strict: every report
+    enters, and a moving or null-speed one breaks it.  State: the (time_s,
+    pos) of the last n - 1 reports that entered, as JSON.
+    """
+    order = list(order)
+
+    def fn(key, pdfs, state):
+        if _is_marker(key):
+            return
+        rows = _rows(pdfs)
+        if rows.empty:
+            return
+        stopped = (rows["speed"] == 0).fillna(False).to_numpy(dtype=bool)
+        if not strict:
+            rows = rows[stopped]
+            stopped = np.ones(len(rows), dtype=bool)
+            if rows.empty:
+                return
+        order_idx = np.lexsort([rows[c].to_numpy() for c in reversed(order)])
+        rows = rows.iloc[order_idx].reset_index(drop=True)
+        stopped = stopped[order_idx]
+        pos = _nullable(rows["pos"])
+        value = np.where(stopped, pos, np.nan)
+        times = rows["time_s"].to_numpy(dtype="int64")
+
+        prev = json.loads(state.get[0]) if state.exists else []
+        p_times = np.array([p[0] for p in prev], dtype="int64")
+        p_vals = np.array([np.nan if p[1] is None else p[1] for p in prev], dtype="float64")
+        all_vals = np.concatenate([p_vals, value])
+        all_times = np.concatenate([p_times, times])
+        m = len(prev)
+        idx = np.arange(m, len(all_vals))
+        ok = ~np.isnan(all_vals[idx]) & (idx >= n - 1)
+        for k in range(1, n):
+            back = np.clip(idx - k, 0, None)
+            ok &= all_vals[back] == all_vals[idx]
+        hits = idx[ok]
+        keep = min(n - 1, len(all_vals))
+        tail = [
+            [int(t), None if np.isnan(v) else int(v)]
+            for t, v in zip(all_times[len(all_vals) - keep:], all_vals[len(all_vals) - keep:])
+        ]
+        state.update((json.dumps(tail),))
+        if len(hits) == 0:
+            return
+        newest = rows.iloc[hits - m]
+        yield pd.DataFrame(
+            {
+                "time1": all_times[hits - (n - 1)].astype("int32"),
+                "time2": newest["time_s"].to_numpy().astype("int32"),
+                "vid": newest["vid"].to_numpy(),
+                "xway": newest["xway"].to_numpy(),
+                "seg": newest["seg"].to_numpy(),
+                "dir": newest["dir"].to_numpy(),
+                "pos": newest["pos"].to_numpy(),
+            }
+        )[list(out_columns)]
+
+    return fn
+
+
+# --------------------------------------------------------------------------
+# Closed zone runs in arrival order
+# --------------------------------------------------------------------------
+
+
+def zone_run_fines(
+    zone: Sequence[int], min_reports: int, min_avg: int, order: Sequence[str]
+):
+    """Fines for zone runs, judged when the next report outside the zone arrives.
+
+    State: (start time_s, report count, speed sum) of the open run, as JSON.
+    """
+    zone_set = set(int(s) for s in zone)
+    order = list(order)
+
+    def fn(key, pdfs, state):
+        if _is_marker(key):
+            return
+        rows = _rows(pdfs)
+        if rows.empty:
+            return
+        rows = rows[rows["speed"].notna()]
+        if rows.empty:
+            return
+        order_idx = np.lexsort([rows[c].to_numpy() for c in reversed(order)])
+        rows = rows.iloc[order_idx]
+        run = json.loads(state.get[0]) if state.exists else None
+        out = []
+        for t, seg, speed, xway in zip(
+            rows["time_s"].to_numpy(), rows["seg"].to_numpy(), rows["speed"].to_numpy(), rows["xway"].to_numpy()
+        ):
+            inside = seg is not None and not pd.isna(seg) and int(seg) in zone_set
+            if inside:
+                if run is None:
+                    run = [int(t), 1, int(speed)]
+                else:
+                    run[1] += 1
+                    run[2] += int(speed)
+            else:
+                if run is not None and run[1] >= min_reports:
+                    # Integer mean truncated toward zero.
+                    avg = abs(run[2]) // run[1] * (1 if run[2] >= 0 else -1)
+                    if avg > min_avg:
+                        out.append((run[0], int(t), key[0], int(xway), key[1], avg))
+                run = None
+        if run is None:
+            if state.exists:
+                state.remove()
+        else:
+            state.update((json.dumps(run),))
+        if out:
+            yield pd.DataFrame(out, columns=["time1", "time2", "vid", "xway", "dir", "avg_speed"])
+
+    return fn
+
+
+# --------------------------------------------------------------------------
+# Late reports in arrival order
+# --------------------------------------------------------------------------
+
+
+def late_rows(order: Sequence[str]):
+    """Reports below the greatest time_s received before them. State: that maximum."""
+    order = list(order)
+
+    def fn(key, pdfs, state):
+        if _is_marker(key):
+            return
+        rows = _rows(pdfs)
+        if rows.empty:
+            return
+        order_idx = np.lexsort([rows[c].to_numpy() for c in reversed(order)])
+        rows = rows.iloc[order_idx].reset_index(drop=True)
+        times = rows["time_s"].to_numpy(dtype="int64")
+        before = int(state.get[0]) if state.exists else None
+        running = np.maximum.accumulate(times)
+        lead = np.empty(len(times), dtype="float64")
+        lead[0] = np.nan if before is None else before
+        if len(times) > 1:
+            lead[1:] = running[:-1]
+            if before is not None:
+                lead[1:] = np.maximum(lead[1:], before)
+        late = ~np.isnan(lead) & (times < lead)
+        new_max = int(running[-1]) if before is None else max(before, int(running[-1]))
+        state.update((new_max,))
+        if not late.any():
+            return
+        sel = rows[late]
+        lead_late = lead[late].astype("int64")
+        yield pd.DataFrame(
+            {
+                "seq": sel["seq"].to_numpy(),
+                "vid": sel["vid"].to_numpy(),
+                "dir": sel["dir"].to_numpy(),
+                "time_s": sel["time_s"].to_numpy(),
+                "arrived_at": sel["arrived_at"].to_numpy(),
+                "lead_time_s": lead_late.astype("int32"),
+                "lateness_s": (lead_late - sel["time_s"].to_numpy(dtype="int64")).astype("int32"),
+            }
+        )
+
+    return fn
+
+
+# --------------------------------------------------------------------------
+# First copy of each distinct report
+# --------------------------------------------------------------------------
+
+
+def first_copy(order: Sequence[str], out_columns: Sequence[str]):
+    """Pass a report the first time it is seen; drop every later copy. State: seen."""
+    order = list(order)
+
+    def fn(key, pdfs, state):
+        rows = _rows(pdfs)
+        if rows.empty or state.exists:
+            return
+        order_idx = np.lexsort([rows[c].to_numpy() for c in reversed(order)])
+        state.update((True,))
+        yield rows.iloc[order_idx[:1]][list(out_columns)]
+
+    return fn
+
+
+# --------------------------------------------------------------------------
+# Event-time gap sessions, complete once no late report can still join them
+# --------------------------------------------------------------------------
+
+
+SESSION_COLUMNS = ["time1", "time2", "n_reports", "seg_mask", "min_pos", "max_pos"]
+
+
+def _merge_sessions(sessions: list[list[int]], gap_s: int) -> list[list[int]]:
+    sessions.sort(key=lambda s: (s[0], s[1]))
+    merged: list[list[int]] = []
+    for s in sessions:
+        if merged and s[0] - merged[-1][1] <= gap_s:
+            last = merged[-1]
+            last[1] = max(last[1], s[1])
+            last[2] += s[2]
+            last[3] |= s[3]
+            last[4] = min(last[4], s[4])
+            last[5] = max(last[5], s[5])
+        else:
+            merged.append(list(s))
+    return merged
+
+
+def zone_sessions(
+    first_seg: int,
+    n_segments: int,
+    gap_s: int,
+    allowed_lateness_s: int,
+    base_epoch_s: int,
+    only_covering: bool,
+    min_avg_mph: float | None,
+    out_columns: Sequence[str],
+):
+    """Gap sessions by report time, emitted once complete.
+
+    A session is complete when the arrival watermark is past its last report
+    time plus the gap plus ``allowed_lateness_s``: no report that arrives
+    later than that can still fall within the gap of it.  The end-of-feed
+    marker completes every session.  State: the key's open sessions as JSON
+    lists [time1, time2, n_reports, seg_mask, min_pos, max_pos].
+    """
+    full_mask = (1 << n_segments) - 1
+
+    def done_at_ms(session) -> int:
+        return (base_epoch_s + session[1] + gap_s + allowed_lateness_s) * 1000
+
+    def emit(key, sessions):
+        out = []
+        for s in sessions:
+            mask = int(s[3])
+            n_seg = bin(mask).count("1")
+            covered = mask == full_mask
+            if only_covering and not covered:
+                continue
+            if s[1] != s[0]:
+                avg = (float(s[5] - s[4]) / float(s[1] - s[0])) * MPS_TO_MPH
+            else:
+                avg = None
+            if min_avg_mph is not None and (avg is None or not avg > min_avg_mph):
+                continue
+            out.append(
+                {
+                    "time1": s[0], "time2": s[1], "vid": key[0], "xway": key[1], "dir": key[2],
+                    "n_reports": s[2], "n_segments": n_seg, "min_pos": s[4], "max_pos": s[5],
+                    "covered": covered, "avg_speed": avg,
+                }
+            )
+        if out:
+            frame = pd.DataFrame(out)
+            frame["avg_speed"] = frame["avg_speed"].astype("float64")
+            return frame[list(out_columns)]
+        return None
+
+    def fn(key, pdfs, state):
+        if _is_marker(key):
+            return
+        sessions = json.loads(state.get[0]) if state.exists else []
+        if not state.hasTimedOut:
+            rows = _rows(pdfs)
+            if not rows.empty:
+                t = rows["time_s"].to_numpy(dtype="int64")
+                bits = np.left_shift(1, rows["seg"].to_numpy(dtype="int64") - first_seg)
+                p = rows["pos"].to_numpy(dtype="int64")
+                sessions.extend([int(a), int(a), 1, int(b), int(c), int(c)] for a, b, c in zip(t, bits, p))
+                sessions = _merge_sessions(sessions, gap_s)
+        watermark = state.getCurrentWatermarkMs()
+        complete = [s for s in sessions if done_at_ms(s) < watermark]
+        still_open = [s for s in sessions if done_at_ms(s) >= watermark]
+        if still_open:
+            state.update((json.dumps(still_open),))
+            state.setTimeoutTimestamp(max(min(done_at_ms(s) for s in still_open), watermark + 1))
+        elif state.exists:
+            state.remove()
+        frame = emit(key, complete)
+        if frame is not None:
+            yield frame
+
+    return fn
+
+
+# --------------------------------------------------------------------------
+# Several reports of one vehicle in one state function
+# --------------------------------------------------------------------------
+
+
+class _PartState:
+    """One part of a combined key state, with the interface of a GroupState."""
+
+    def __init__(self, value, watermark_ms: int, timed_out: bool):
+        self._value = value
+        self._watermark = watermark_ms
+        self._timed_out = timed_out
+        self.timeout_ms = None
+
+    @property
+    def exists(self) -> bool:
+        return self._value is not None
+
+    @property
+    def get(self):
+        return (self._value,)
+
+    def update(self, value) -> None:
+        self._value = value[0]
+
+    def remove(self) -> None:
+        self._value = None
+
+    @property
+    def hasTimedOut(self) -> bool:
+        return self._timed_out
+
+    def getCurrentWatermarkMs(self) -> int:
+        return self._watermark
+
+    def setTimeoutTimestamp(self, ms: int) -> None:
+        self.timeout_ms = ms
+
+    @property
+    def value(self):
+        return self._value
+
+
+def vehicle_reports(
+    order: Sequence[str],
+    zone_first_seg: int,
+    zone_last_seg: int,
+    gap_s: int,
+    allowed_lateness_s: int,
+    base_epoch_s: int,
+    stop_reports: int,
+    out_columns: Sequence[str],
+):
+    """Average-speed passes and accidents of one (vid, dir) in one state function.
+
+    A stream may hold only one Python state operator, so a stream that writes
+    both reports keeps both states under the vehicle key: the accident frame
+    (as :func:`stop_frames`) and, per highway, the open sessions (as
+    :func:`zone_sessions`).  Rows come back tagged with their ``report``.
+    """
+    n_segs = zone_last_seg - zone_first_seg + 1
+    frames = stop_frames(stop_reports, False, order, ["time1", "time2", "vid", "xway", "seg", "dir", "pos"])
+    sessions = zone_sessions(
+        zone_first_seg, n_segs, gap_s, allowed_lateness_s, base_epoch_s, True, None,
+        ["time1", "time2", "vid", "xway", "dir", "avg_speed"],
+    )
+
+    def tagged(frame: pd.DataFrame, report: str) -> pd.DataFrame:
+        out = pd.DataFrame(index=frame.index)
+        for col in out_columns:
+            if col == "report":
+                out[col] = report
+            elif col in frame.columns:
+                out[col] = frame[col]
+            else:
+                out[col] = None
+        return out
+
+    def fn(key, pdfs, state):
+        if _is_marker(key):
+            return
+        stored = json.loads(state.get[0]) if state.exists else {"tail": None, "zone": {}}
+        watermark = state.getCurrentWatermarkMs()
+        timed_out = state.hasTimedOut
+        rows = pd.DataFrame() if timed_out else _rows(pdfs)
+        outputs = []
+
+        if not rows.empty:
+            part = _PartState(stored["tail"], watermark, False)
+            for frame in frames(key, iter([rows]), part):
+                outputs.append(tagged(frame, "accidents"))
+            stored["tail"] = part.value
+
+        zone_rows = rows
+        if not rows.empty:
+            seg = pd.to_numeric(rows["seg"], errors="coerce")
+            inside = seg.between(zone_first_seg, zone_last_seg) & rows["pos"].notna()
+            zone_rows = rows[inside.fillna(False).to_numpy(dtype=bool)]
+        xways = set(stored["zone"].keys())
+        if not zone_rows.empty:
+            xways |= {str(int(x)) for x in zone_rows["xway"].dropna().unique()}
+        timeouts = []
+        for xway in sorted(xways):
+            part = _PartState(stored["zone"].get(xway), watermark, timed_out)
+            mine = zone_rows[zone_rows["xway"] == int(xway)] if not zone_rows.empty else zone_rows
+            for frame in sessions((key[0], int(xway), key[1]), iter([mine]), part):
+                outputs.append(tagged(frame, "avgspeedfines"))
+            if part.value is None:
+                stored["zone"].pop(xway, None)
+            else:
+                stored["zone"][xway] = part.value
+                if part.timeout_ms is not None:
+                    timeouts.append(part.timeout_ms)
+
+        if stored["tail"] is None and not stored["zone"]:
+            if state.exists:
+                state.remove()
+        else:
+            state.update((json.dumps(stored),))
+            if timeouts:
+                state.setTimeoutTimestamp(max(min(timeouts), watermark + 1))
+        for out in outputs:
+            yield out
+
+    return fn
