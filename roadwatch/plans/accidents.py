@@ -25,12 +25,12 @@ ACCIDENT_COLUMNS = ("time1", "time2", "vid", "xway", "seg", "dir", "pos")
 
 
 def _order(tie: Sequence[Column]) -> list[Column]:
-    return [F.col("time_s"), *tie]
+    return ["time_s", *tie]
 
 
 def accidents(
     reports: DataFrame,
-    tie: Sequence[Column] = (F.col("seq"),),
+    tie: Sequence[Column | str] = ("seq",),
     n: int = STOP_REPORTS,
     strict: bool = False,
     chunk_width_s: int = DEFAULT_CHUNK_SECONDS,
@@ -63,7 +63,7 @@ def accidents(
     )
 
 
-def accidents_strict(reports: DataFrame, tie: Sequence[Column] = (F.col("seq"),)) -> DataFrame:
+def accidents_strict(reports: DataFrame, tie: Sequence[Column | str] = ("seq",)) -> DataFrame:
     """Four consecutive reports of a vehicle, all stopped at one position."""
     return accidents(reports, tie, strict=True)
 
@@ -78,12 +78,12 @@ def distinct_reports(reports: DataFrame) -> DataFrame:
 
 def accidents_distinct(reports: DataFrame) -> DataFrame:
     """Accidents over distinct reports, so a re-sent report cannot complete four."""
-    return accidents(distinct_reports(reports), tie=(F.col("first_seq"),))
+    return accidents(distinct_reports(reports), tie=("first_seq",))
 
 
 def accident_episodes(
     reports: DataFrame,
-    tie: Sequence[Column] = (F.col("seq"),),
+    tie: Sequence[Column | str] = ("seq",),
     n: int = STOP_REPORTS,
     chunk_width_s: int = DEFAULT_CHUNK_SECONDS,
 ) -> DataFrame:
@@ -109,7 +109,7 @@ def accident_episodes(
     )
 
 
-def accident_segments(reports: DataFrame, tie: Sequence[Column] = (F.col("seq"),)) -> DataFrame:
+def accident_segments(reports: DataFrame, tie: Sequence[Column | str] = ("seq",)) -> DataFrame:
     """Episodes per (xway, seg, dir) of their last report: count, vehicles, first and last time."""
     return accident_episodes(reports, tie).groupBy("xway", "seg", "dir").agg(
         F.count(F.lit(1)).alias("n_episodes"),

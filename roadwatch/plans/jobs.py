@@ -62,7 +62,7 @@ _REPORT_COLUMNS = {
 }
 
 # Arrival order of a landed line: file landing time, file id, line number.
-ARRIVAL_ORDER = (F.col("landed_at"), F.col("file_id"), F.col("line_no"))
+ARRIVAL_ORDER = ("landed_at", "file_id", "line_no")
 
 
 def report_folder(output: str, report: str) -> str:
@@ -168,7 +168,7 @@ def read_fanout(spark: SparkSession, output_folder: str, reports: Iterable[str])
 
 def build_reports(
     reports: DataFrame,
-    tie: Iterable[Column],
+    tie: Iterable[Column | str],
     which: Iterable[str],
     min_avg_mph: float | None = None,
     limit: int = SPEED_LIMIT_MPH,
@@ -258,7 +258,7 @@ def report_fanout(
     """
     needed = reports.select("seq", *REPORT_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        built = build_reports(needed, (F.col("seq"),), [SPEED_REPORT, AVG_SPEED_REPORT, ACCIDENT_REPORT])
+        built = build_reports(needed, ("seq",), [SPEED_REPORT, AVG_SPEED_REPORT, ACCIDENT_REPORT])
         for name, df in built.items():
             write_report(df, report_folder(output_folder, name), single_file)
     finally:

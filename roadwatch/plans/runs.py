@@ -40,7 +40,7 @@ def _run_totals(
     runs = closed_runs(
         rows,
         VEHICLE_KEY,
-        [F.col("time_s"), *tie],
+        ["time_s", *tie],
         F.col("seg").isin(zone),
         time_chunk(F.col("time_s"), chunk_width_s),
         aggs=[
@@ -65,7 +65,7 @@ def _run_totals(
 
 def zone_runs(
     reports: DataFrame,
-    tie: Sequence[Column] = (F.col("seq"),),
+    tie: Sequence[Column | str] = ("seq",),
     first_seg: int = ZONE_FIRST_SEG,
     last_seg: int = ZONE_LAST_SEG,
     chunk_width_s: int = DEFAULT_CHUNK_SECONDS,
@@ -78,7 +78,7 @@ def zone_runs(
 
 def zone_run_fines(
     reports: DataFrame,
-    tie: Sequence[Column] = (F.col("seq"),),
+    tie: Sequence[Column | str] = ("seq",),
     min_reports: int = RUN_MIN_REPORTS,
     min_avg_mph: int = AVG_SPEED_LIMIT_MPH,
 ) -> DataFrame:
@@ -91,7 +91,7 @@ def zone_run_fines(
 
 def zone_run_fines_by_segments(
     reports: DataFrame,
-    tie: Sequence[Column] = (F.col("seq"),),
+    tie: Sequence[Column | str] = ("seq",),
     min_avg_mph: int = AVG_SPEED_LIMIT_MPH,
 ) -> DataFrame:
     """Closed runs that saw every zone segment, truncated mean above the limit."""
