@@ -63,7 +63,7 @@ def _replace_buckets(spark: SparkSession, rows: DataFrame, target: str, staging:
     """
     rows.write.mode("overwrite").partitionBy("bucket").parquet(staging)
     (
-        spark.read.parquet(staging)
+        spark.read.schema(rows.schema).parquet(staging)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
@@ -105,9 +105,10 @@ def merge_report_files(
     latest = batch.groupBy("file_name", "bucket").agg(F.max(landing).alias("_l")).select(
         "file_name", "bucket", F.col("_l.landed_at").alias("landed_at"), F.col("_l.file_id").alias("file_id")
     )
+    manifest_schema = "file_name STRING, landed_at TIMESTAMP, file_id BIGINT, bucket INT"
     has_table = runtime.path_exists(spark, manifest_path)
     if has_table:
-        old = spark.read.parquet(manifest_path).select(
+        old = spark.read.schema(manifest_schema).parquet(manifest_path).select(
             "file_name", F.struct("landed_at", "file_id").alias("_old")
         )
         winners = latest.join(old, "file_name", "left").where(
@@ -123,14 +124,14 @@ def merge_report_files(
     )
     if has_table:
         kept = (
-            spark.read.parquet(table_path)
+            spark.read.schema(new_rows.schema).parquet(table_path)
             .where(F.col("file_name").isNotNull())
             .join(touched, "bucket", "left_semi")
             .join(winners.select("file_name"), "file_name", "left_anti")
             .select(*MERGED_COLUMNS, "bucket")
         )
         kept_manifest = (
-            spark.read.parquet(manifest_path)
+            spark.read.schema(manifest_schema).parquet(manifest_path)
             .join(touched, "bucket", "left_semi")
             .join(winners.select("file_name"), "file_name", "left_anti")
         )
@@ -152,7 +153,7 @@ def merge_report_files(
     if runtime.path_exists(spark, quarantine_path):
         q_touched = batch.select(_bucket(F.col("file_id"), n_buckets).alias("bucket")).distinct()
         kept_q = (
-            spark.read.parquet(quarantine_path)
+            spark.read.schema(rejects.schema).parquet(quarantine_path)
             .where(F.col("line_id").isNotNull())
             .join(q_touched, "bucket", "left_semi")
             .join(batch.select("file_id"), "file_id", "left_anti")
@@ -173,9 +174,15 @@ def _merged_types(df: DataFrame) -> list[tuple[str, str]]:
     return [(c, types[c]) for c in MERGED_COLUMNS]
 
 
+MERGED_SCHEMA = (
+    "file_name STRING, file_id BIGINT, landed_at TIMESTAMP, line_no INT, time_s INT, vid INT, speed INT, "
+    "xway INT, lane INT, dir INT, seg INT, pos BIGINT, bucket INT"
+)
+
+
 def read_merged_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The file-keyed table: one row per valid line of each file's latest landing."""
-    return spark.read.parquet(table_path).where(F.col("file_name").isNotNull()).select(*MERGED_COLUMNS)
+    return spark.read.schema(MERGED_SCHEMA).parquet(table_path).where(F.col("file_name").isNotNull()).select(*MERGED_COLUMNS)
 
 
 def relanded_files(lines: DataFrame, files: DataFrame) -> DataFrame:
