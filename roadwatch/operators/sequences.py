@@ -16,7 +16,7 @@ few rows, or one summary row), so the only per-key work left is over at most
 a few rows per chunk and never over a key's full rows.
 
 The chunk expression must be non-decreasing in the order: rows that compare
-equal in the order must fall in the same chunk.  Results do not depend on the
+equal in the order must fall in the same chunk.  Key columns must not be null.  Results do not depend on the
 chunk width; it only sets how work is spread (``chunk_width`` parameters).
 """
 
@@ -54,23 +54,14 @@ def time_chunk(seconds: Column, width_s: int = DEFAULT_CHUNK_SECONDS) -> Column:
     return F.floor(seconds.cast("long") / F.lit(int(width_s))).cast("long")
 
 
-def _keys_equal(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on null-safe equality of ``cols``, keeping the left copies."""
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols],
-                     *[c for c in right.columns if c not in cols])
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(r[f"_r_{c}"])
-        cond = term if cond is None else cond & term
-    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in cols])
+    """Equi-join on ``cols``.
+
+    Plain equality (not null-safe) keeps the join keys the raw columns, so a
+    side already hash-partitioned by them - the output of a per-(key, chunk)
+    window - is not shuffled again; key columns must therefore be non-null.
+    """
+    return left.join(right, list(cols), how)
 
 
 def _partials(aggs: Sequence[Agg]) -> list[Column]:
@@ -244,9 +235,15 @@ def closed_runs(
         F.count(F.when(F.col("_in"), 1)).alias("n_inside"),
         *[_PARTIAL[kind](F.when(F.col("_in"), col)).alias(name) for name, kind, col in aggs],
         F.max(F.when(~F.col("_in"), close_struct)).alias("_close"),
-        F.count(F.when(~F.col("_in"), 1)).alias("_nout"),
     )
-    per_chunk = frag.groupBy(*keys, "_chunk").agg(F.sum("_nout").alias("_cout"))
+    # Closing rows per chunk, as a partial aggregate of the input itself: one
+    # row per (key, chunk) leaves each map task, instead of a second pass
+    # through the windowed fragments.
+    per_chunk = (
+        df.select(*keys, chunk.alias("_chunk"), F.coalesce(inside, F.lit(False)).alias("_in"))
+        .groupBy(*keys, "_chunk")
+        .agg(F.count(F.when(~F.col("_in"), 1)).alias("_cout"))
+    )
     by_key = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     per_chunk = per_chunk.withColumn("_carry", F.coalesce(F.sum("_cout").over(by_key), F.lit(0)))
     frag = _join_on(frag, per_chunk.select(*keys, "_chunk", "_carry"), [*keys, "_chunk"])
@@ -283,10 +280,11 @@ def equal_value_blocks(
     ``keys``, ``value``, ``n_rows``, the ``aggs`` over the block, and the
     ``last`` columns taken from the block's last row in ``order``.
 
-    Plan: blocks are numbered per (key, chunk) by a running count of value
-    changes, then renumbered across chunks from one summary row per chunk
-    (block count, first and last value); a chunk whose first value equals the
-    previous chunk's last value continues that block.
+    Plan: blocks are found per (key, chunk) by a running count of value
+    changes and aggregated there.  Only a chunk's first and last block can
+    continue across a chunk edge, so just those edge fragments (at most two
+    per chunk) are merged per key, where a chunk's first block joins the
+    previous chunk's last block when their values are equal.
     """
     keys = list(keys)
     order = list(order)
@@ -297,47 +295,39 @@ def equal_value_blocks(
     d = d.withColumn(
         "_lblk", F.sum(start.cast("long")).over(local.rowsBetween(Window.unboundedPreceding, 0))
     )
-    last_struct = F.struct(*[c for c in order], *[col.alias(f"_l_{name}") for name, col in last.items()])
+    last_struct = F.struct(*order, *[col.alias(f"_l_{name}") for name, col in last.items()])
     frag = d.groupBy(*keys, "_chunk", "_lblk").agg(
         F.max("_v").alias("value"),
         F.count(F.lit(1)).alias("n_rows"),
         *[_PARTIAL[kind](col).alias(name) for name, kind, col in aggs],
         F.max(last_struct).alias("_last"),
     )
-    per_chunk = frag.groupBy(*keys, "_chunk").agg(
-        F.max("_lblk").alias("_nb"),
-        F.min_by("value", "_lblk").alias("_first_v"),
-        F.max_by("value", "_lblk").alias("_last_v"),
+    in_chunk = Window.partitionBy(*keys, "_chunk")
+    frag = frag.withColumn(
+        "_edge", (F.col("_lblk") == 1) | (F.col("_lblk") == F.max("_lblk").over(in_chunk))
     )
-    by_key = Window.partitionBy(*keys).orderBy("_chunk")
-    per_chunk = per_chunk.withColumn(
-        "_cont",
-        F.coalesce(F.col("_first_v") == F.lag("_last_v").over(by_key), F.lit(False)).cast("long"),
+    out_cols = [
+        *keys, "value", "n_rows", *[name for name, _, _ in aggs],
+        *[F.col(f"_last._l_{name}").alias(name) for name in last],
+    ]
+    interior = frag.where(~F.col("_edge")).select(*out_cols)
+
+    by_key = Window.partitionBy(*keys).orderBy("_chunk", "_lblk")
+    continues = (
+        (F.lag("_chunk").over(by_key) != F.col("_chunk"))
+        & (F.lag("value").over(by_key) == F.col("value"))
     )
-    per_chunk = per_chunk.withColumn(
-        "_carry",
-        F.coalesce(
-            F.sum(F.col("_nb") - F.col("_cont")).over(
-                by_key.rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
+    edge = frag.where(F.col("_edge")).withColumn(
+        "_new", (~F.coalesce(continues, F.lit(False))).cast("long")
     )
-    frag = _join_on(frag, per_chunk.select(*keys, "_chunk", "_carry", "_cont"), [*keys, "_chunk"])
-    frag = frag.withColumn("_blk", F.col("_carry") + F.col("_lblk") - F.col("_cont"))
-    blocks = frag.groupBy(*keys, "_blk").agg(
+    edge = edge.withColumn("_blk", F.sum("_new").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = edge.groupBy(*keys, "_blk").agg(
         F.max("value").alias("value"),
         F.sum("n_rows").alias("n_rows"),
         *_merges(aggs),
         F.max("_last").alias("_last"),
-    )
-    return blocks.select(
-        *keys,
-        "value",
-        "n_rows",
-        *[name for name, _, _ in aggs],
-        *[F.col(f"_last._l_{name}").alias(name) for name in last],
-    )
+    ).select(*out_cols)
+    return interior.unionByName(merged)
 
 
 # --------------------------------------------------------------------------
