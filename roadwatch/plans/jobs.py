@@ -203,6 +203,62 @@ def run_line_reports(
     return read_fanout(spark, output_folder, which)
 
 
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Delimited report text files as lines: line_id (file order), file_name, line.
+
+    Spark's text source ends lines at LF, CRLF or CR.  ``line_id`` follows the
+    order of files and of lines within each file; it is fixed once the lines
+    are staged.
+    """
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("value").alias("line"),
+    )
+
+
+def traffic_reports_from_text(
+    spark: SparkSession,
+    input_path: str,
+    output_folder: str,
+    on_error: str = "fail",
+    min_avg_mph: float | None = None,
+    single_file: bool = True,
+) -> DataFrame:
+    """The main job over delimited text files (a file, a folder or a glob).
+
+    Lines are parsed once and staged with their file order, which then breaks
+    ties in report time.  Invalid lines fail the job or go to
+    ``<output_folder>/rejected_lines`` (with line_id, file_name, line, reason).
+    """
+    if input_path is None or not str(input_path).strip():
+        raise ValueError("input location is blank")
+    if output_folder is None or not str(output_folder).strip():
+        raise ValueError("output folder is blank")
+    if not any(ch in input_path for ch in "*?[") and not runtime.path_exists(spark, input_path):
+        raise FileNotFoundError(f"input not found: {input_path}")
+    if on_error not in ON_ERROR_MODES:
+        raise ValueError(f"on_error must be one of {ON_ERROR_MODES}, not {on_error!r}")
+    parsed = parse_lines(read_text_lines(spark, input_path))
+    staged_path = runtime.scratch_path(spark, "parsed_text")
+    parsed.select(
+        "line_id", "file_name", *REPORT_FIELDS, "reason",
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+    ).write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    if on_error == "fail":
+        require_valid(staged)
+    else:
+        rejected_lines(staged, ["line_id", "file_name"]).write.mode("overwrite").parquet(
+            f"{output_folder.rstrip('/')}/{QUARANTINE_FOLDER}"
+        )
+    valid = select_where(staged, F.col("reason").isNull(), ["line_id", *REPORT_FIELDS])
+    which = [SPEED_REPORT, AVG_SPEED_REPORT, ACCIDENT_REPORT]
+    for name, df in build_reports(valid, ("line_id",), which, min_avg_mph).items():
+        write_report(df, report_folder(output_folder, name), single_file)
+    return read_fanout(spark, output_folder, which)
+
+
 def traffic_reports_job(
     spark: SparkSession,
     input_folder: str,

@@ -130,3 +130,22 @@ def test_job_writes_single_part_files_and_reruns_identically(spark):
     with open(glob.glob(f"{out}/speedfines.csv/part-*")[0]) as fh:
         written = sorted(line.strip() for line in fh)
     assert written[0] == "150,1,0,5,0,95" and "30,1,0,5,0,95" in written and len(written) == 6
+
+
+def test_job_over_text_files(spark):
+    """The main job over a plain delimited text file, as collectors write them."""
+    from golden_text import GOLDEN_TEXT
+
+    root = tempfile.mkdtemp(prefix="text-", dir=tempfile.gettempdir())
+    with open(f"{root}/traffic.csv", "w", newline="") as fh:
+        fh.write(GOLDEN_TEXT)
+    out = f"{root}/out"
+    rows = jobs.traffic_reports_from_text(spark, f"{root}/traffic.csv", out, on_error="quarantine")
+    got = sorted((r["report"], r["time1"], r["vid"]) for r in rows.collect())
+    assert ("speedfines", 60, 1) in got and ("speedfines", 90, 1) in got
+    assert sum(1 for g in got if g[0] == "avgspeedfines") == 3
+    assert sum(1 for g in got if g[0] == "accidents") == 3
+    rejected = spark.read.parquet(f"{out}/rejected_lines").collect()
+    assert [r["reason"] for r in rejected] == ["Invalid field"]
+    with pytest.raises(InvalidReportLine):
+        jobs.traffic_reports_from_text(spark, f"{root}/traffic.csv", f"{root}/out2")
