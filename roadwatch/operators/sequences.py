@@ -64,10 +64,6 @@ def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str =
     return left.join(right, list(cols), how)
 
 
-def _partials(aggs: Sequence[Agg]) -> list[Column]:
-    return [_PARTIAL[kind](col).alias(name) for name, kind, col in aggs]
-
-
 def _merges(aggs: Sequence[Agg]) -> list[Column]:
     return [_MERGE[kind](F.col(name)).alias(name) for name, kind, _ in aggs]
 

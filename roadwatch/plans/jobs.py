@@ -81,8 +81,8 @@ def check_locations(spark: SparkSession, input_folder: str, output_folder: str)
             raise FileNotFoundError(f"input table not found: {path}")
 
 
-def stage_parsed_lines(spark: SparkSession, input_folder: str) -> DataFrame:
-    """Parse every landed line once and stage the result as Parquet.
+def stage_parsed_lines(spark: SparkSession, input_folder: str, path: str) -> DataFrame:
+    """Parse every landed line once and stage the result as Parquet at ``path``.
 
     Columns: line_id, file_id, line_no, landed_at, the eight fields, reason
     and (for invalid lines only) the raw line.
@@ -94,7 +94,6 @@ def stage_parsed_lines(spark: SparkSession, input_folder: str) -> DataFrame:
         "line_id", "file_id", "line_no", "landed_at", *REPORT_FIELDS, "reason",
         F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
     )
-    path = runtime.scratch_path(spark, "parsed_lines")
     staged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -196,10 +195,14 @@ def run_line_reports(
     """Validate landed lines and write the requested reports; return what was written."""
     which = list(which)
     check_locations(spark, input_folder, output_folder)
-    staged = stage_parsed_lines(spark, input_folder)
-    valid = validated_reports(staged, output_folder, on_error)
-    for name, df in build_reports(valid, ARRIVAL_ORDER, which, min_avg_mph, limit).items():
-        write_report(df, report_folder(output_folder, name), single_file)
+    staging = runtime.scratch_path(spark, "parsed_lines")
+    try:
+        staged = stage_parsed_lines(spark, input_folder, staging)
+        valid = validated_reports(staged, output_folder, on_error)
+        for name, df in build_reports(valid, ARRIVAL_ORDER, which, min_avg_mph, limit).items():
+            write_report(df, report_folder(output_folder, name), single_file)
+    finally:
+        runtime.remove_own_folder(spark, staging)
     return read_fanout(spark, output_folder, which)
 
 
@@ -241,21 +244,24 @@ def traffic_reports_from_text(
         raise ValueError(f"on_error must be one of {ON_ERROR_MODES}, not {on_error!r}")
     parsed = parse_lines(read_text_lines(spark, input_path))
     staged_path = runtime.scratch_path(spark, "parsed_text")
-    parsed.select(
-        "line_id", "file_name", *REPORT_FIELDS, "reason",
-        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
-    ).write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    if on_error == "fail":
-        require_valid(staged)
-    else:
-        rejected_lines(staged, ["line_id", "file_name"]).write.mode("overwrite").parquet(
-            f"{output_folder.rstrip('/')}/{QUARANTINE_FOLDER}"
-        )
-    valid = select_where(staged, F.col("reason").isNull(), ["line_id", *REPORT_FIELDS])
     which = [SPEED_REPORT, AVG_SPEED_REPORT, ACCIDENT_REPORT]
-    for name, df in build_reports(valid, ("line_id",), which, min_avg_mph).items():
-        write_report(df, report_folder(output_folder, name), single_file)
+    try:
+        parsed.select(
+            "line_id", "file_name", *REPORT_FIELDS, "reason",
+            F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+        ).write.mode("overwrite").parquet(staged_path)
+        staged = spark.read.parquet(staged_path)
+        if on_error == "fail":
+            require_valid(staged)
+        else:
+            rejected_lines(staged, ["line_id", "file_name"]).write.mode("overwrite").parquet(
+                f"{output_folder.rstrip('/')}/{QUARANTINE_FOLDER}"
+            )
+        valid = select_where(staged, F.col("reason").isNull(), ["line_id", *REPORT_FIELDS])
+        for name, df in build_reports(valid, ("line_id",), which, min_avg_mph).items():
+            write_report(df, report_folder(output_folder, name), single_file)
+    finally:
+        runtime.remove_own_folder(spark, staged_path)
     return read_fanout(spark, output_folder, which)
 
 

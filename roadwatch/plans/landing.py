@@ -163,9 +163,12 @@ def merge_report_files(
 
     # Write the table first and the manifest last: a merge interrupted in
     # between is repaired by applying the same batch again.
-    _replace_buckets(spark, table_rows, table_path, f"{staging}/table")
-    _replace_buckets(spark, rejects, quarantine_path, f"{staging}/quarantine")
-    _replace_buckets(spark, manifest_rows, manifest_path, f"{staging}/landings")
+    try:
+        _replace_buckets(spark, table_rows, table_path, f"{staging}/table")
+        _replace_buckets(spark, rejects, quarantine_path, f"{staging}/quarantine")
+        _replace_buckets(spark, manifest_rows, manifest_path, f"{staging}/landings")
+    finally:
+        runtime.remove_own_folder(spark, staging)
     return read_merged_table(spark, table_path)
 
 

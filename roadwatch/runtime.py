@@ -8,7 +8,6 @@ without that setting gets a private folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -48,15 +47,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root}/roadwatch/{purpose}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can inspect a local folder."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm
@@ -65,5 +55,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def is_local_folder(path: str) -> bool:
-    return os.path.isdir(local_path(path))
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run made with :func:`scratch_path`.
+
+    Only for folders the calling job created itself in the same run; never
+    for a path that came from an argument, a setting or the data.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
