@@ -50,6 +50,11 @@ def sf0001() -> str:
     return table_folder("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return table_folder("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd() -> str:
     return table_folder("odd")

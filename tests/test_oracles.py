@@ -84,10 +84,8 @@ def test_matches_sql_on_odd_tables(spark, odd, name):
     assert_same_rows(fn(spark, odd), duckdb_rows(odd, sql))
 
 
-def test_relanded_files_at_larger_scale(spark):
-    from conftest import table_folder
-
-    folder = table_folder("sf0.1")
+def test_relanded_files_at_larger_scale(spark, sf01):
+    folder = sf01
     got = landing.relanded_files_from_tables(spark, folder)
     assert_same_rows(got, duckdb_rows(folder, landing.RELANDED_FILES_SQL))
     assert got.count() > 0
