@@ -274,14 +274,19 @@ def avg_speed_late_drop_stream(feed: DataFrame, delay: str = "1 second") -> Data
 # --------------------------------------------------------------------------
 
 
-def run_to_parquet(stream: DataFrame, output: str, checkpoint: str, query_name: str | None = None):
-    """Run a stream over everything available now into a Parquet sink; return the query.
+def run_to_files(
+    stream: DataFrame, output: str, checkpoint: str, fmt: str = "parquet", query_name: str | None = None
+):
+    """Run a stream over everything available now into a file sink; return the query.
 
-    Restarting with the same checkpoint resumes after the last committed
-    micro-batch, so no row is lost or written twice.
+    ``fmt`` is parquet or csv (headerless, like the batch reports); the file
+    sink appends.  Restarting with the same checkpoint resumes after the last
+    committed micro-batch, and the sink's commit log keeps each batch once,
+    so no row is lost or written twice.
     """
     writer = (
-        stream.writeStream.format("parquet")
+        stream.writeStream.format(fmt)
+        .option("header", "false")
         .option("path", output)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -294,6 +299,11 @@ def run_to_parquet(stream: DataFrame, output: str, checkpoint: str, query_name:
     return query
 
 
+def run_to_parquet(stream: DataFrame, output: str, checkpoint: str, query_name: str | None = None):
+    """:func:`run_to_files` with a Parquet sink."""
+    return run_to_files(stream, output, checkpoint, "parquet", query_name)
+
+
 def batch_folder(output: str, batch_id: int) -> str:
     return f"{output.rstrip('/')}/batch_id={int(batch_id)}"
 
