@@ -146,3 +146,35 @@ def epoch_micros(ts: Column) -> Column:
 def report_time(time_s: Column, base_epoch_s: int) -> Column:
     """The instant a report time stands for, as a TIMESTAMP; 64-bit, no overflow."""
     return F.timestamp_seconds(time_s.cast("long") + F.lit(base_epoch_s).cast("long"))
+
+
+# Offsets that make both parts of a delivery order non-negative, and the
+# factor that keeps the sequence number in the low 64 bits.
+_MICROS_OFFSET = str(2**61)
+_SEQ_OFFSET = str(2**63)
+_SEQ_SPAN = str(2**64)
+
+
+def _dec(text: str) -> Column:
+    return F.lit(text).cast("decimal(38,0)")
+
+
+def delivery_order(arrived_at: Column, seq: Column) -> Column:
+    """(arrival instant, sequence number) as one DECIMAL(38,0) in the same order.
+
+    A primitive aggregate buffer keeps ``min``/``max`` of it in Spark's hash
+    aggregation; ``min(struct(...))`` would force a sort-based aggregation of
+    every row.  Exact for arrival times within 2**61 microseconds of 1970.
+    """
+    micros = F.unix_micros(arrived_at).cast("decimal(38,0)") + _dec(_MICROS_OFFSET)
+    return micros * _dec(_SEQ_SPAN) + (seq.cast("decimal(38,0)") + _dec(_SEQ_OFFSET))
+
+
+def delivery_seq(order: Column) -> Column:
+    """The sequence number packed in a :func:`delivery_order` value."""
+    return (order % _dec(_SEQ_SPAN) - _dec(_SEQ_OFFSET)).cast("long")
+
+
+def delivery_time(order: Column) -> Column:
+    """The arrival instant packed in a :func:`delivery_order` value."""
+    return F.timestamp_micros((F.floor(order / _dec(_SEQ_SPAN)) - _dec(_MICROS_OFFSET)).cast("long"))

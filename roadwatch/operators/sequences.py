@@ -226,11 +226,13 @@ def closed_runs(
         "_lrun",
         F.coalesce(F.sum(F.when(F.col("_in"), 0).otherwise(1)).over(before), F.lit(0)).cast("long"),
     )
-    close_struct = F.struct(*[col.alias(name) for name, col in closing.items()])
+    # A fragment, and a run, holds at most one closing row, so each closing
+    # column is a plain max over outside rows (hash-aggregated, no struct).
     frag = d.groupBy(*keys, "_chunk", "_lrun").agg(
         F.count(F.when(F.col("_in"), 1)).alias("n_inside"),
         *[_PARTIAL[kind](F.when(F.col("_in"), col)).alias(name) for name, kind, col in aggs],
-        F.max(F.when(~F.col("_in"), close_struct)).alias("_close"),
+        F.count(F.when(~F.col("_in"), 1)).alias("_closed"),
+        *[F.max(F.when(~F.col("_in"), col)).alias(f"_c_{name}") for name, col in closing.items()],
     )
     # Closing rows per chunk, as a partial aggregate of the input itself: one
     # row per (key, chunk) leaves each map task, instead of a second pass
@@ -245,15 +247,13 @@ def closed_runs(
     frag = _join_on(frag, per_chunk.select(*keys, "_chunk", "_carry"), [*keys, "_chunk"])
     frag = frag.withColumn("_run", F.col("_carry") + F.col("_lrun"))
     runs = frag.groupBy(*keys, "_run").agg(
-        F.sum("n_inside").alias("n_inside"), *_merges(aggs), F.max("_close").alias("_close")
-    )
-    runs = runs.where(F.col("_close").isNotNull() & (F.col("n_inside") > 0))
-    return runs.select(
-        *keys,
-        "n_inside",
-        *[name for name, _, _ in aggs],
-        *[F.col(f"_close.{name}").alias(name) for name in closing],
+        F.sum("n_inside").alias("n_inside"),
+        *_merges(aggs),
+        F.sum("_closed").alias("_closed"),
+        *[F.max(f"_c_{name}").alias(name) for name in closing],
     )
+    runs = runs.where((F.col("_closed") > 0) & (F.col("n_inside") > 0))
+    return runs.select(*keys, "n_inside", *[name for name, _, _ in aggs], *closing)
 
 
 # --------------------------------------------------------------------------

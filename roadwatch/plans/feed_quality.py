@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.functions.columns import delivery_order, delivery_seq, delivery_time
 from roadwatch.operators.sequences import greatest_before, time_chunk
 from roadwatch.schema import REPORT_FIELDS, VEHICLE_KEY
 from roadwatch.sources import tables
@@ -26,9 +27,11 @@ def dedup_reports(reports: DataFrame) -> DataFrame:
     Keeps seq and arrived_at of the earliest delivery: least arrived_at, ties
     by least seq.  Idempotent: running it on its own output changes nothing.
     """
-    first = F.min(F.struct("arrived_at", "seq")).alias("_first")
+    first = F.min(delivery_order(F.col("arrived_at"), F.col("seq"))).alias("_first")
     return reports.groupBy(*REPORT_FIELDS).agg(first).select(
-        F.col("_first.seq").alias("seq"), *REPORT_FIELDS, F.col("_first.arrived_at").alias("arrived_at")
+        delivery_seq(F.col("_first")).alias("seq"),
+        *REPORT_FIELDS,
+        delivery_time(F.col("_first")).alias("arrived_at"),
     )
 
 
