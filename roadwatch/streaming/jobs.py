@@ -55,8 +55,11 @@ FEED_ARRIVAL = ("arrived_at", "seq")
 LINE_ARRIVAL = ("landed_at", "file_id", "line_no")
 
 # How late a report may arrive after its report time and still join its
-# session.  Sessions are emitted this long after they could last grow.
+# session.  Sessions are emitted this long after they could last grow.  The
+# typed feed delivers reports within hours; a landed file can hold reports
+# weeks old, so line streams allow more than the whole span of report times.
 DEFAULT_ALLOWED_LATENESS_S = 3 * 24 * 3600
+LINE_ALLOWED_LATENESS_S = 35 * 24 * 3600
 
 # Delay of the arrival-time watermark behind the latest arrival seen.
 ARRIVAL_WATERMARK_DELAY = "1 second"
@@ -489,7 +492,7 @@ def traffic_reports_stream(
     output_folder: str,
     checkpoint_root: str,
     on_error: str = "fail",
-    allowed_lateness_s: int = DEFAULT_ALLOWED_LATENESS_S,
+    allowed_lateness_s: int = LINE_ALLOWED_LATENESS_S,
 ):
     """The main job as a stream over landed lines.
 
