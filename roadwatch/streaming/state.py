@@ -216,14 +216,19 @@ def late_rows(order: Sequence[str]):
 def first_copy(order: Sequence[str], out_columns: Sequence[str]):
     """Pass a report the first time it is seen; drop every later copy. State: seen."""
     order = list(order)
+    out_columns = list(out_columns)
 
     def fn(key, pdfs, state):
+        if state.exists:
+            return
         rows = _rows(pdfs)
-        if rows.empty or state.exists:
+        if rows.empty:
             return
-        order_idx = np.lexsort([rows[c].to_numpy() for c in reversed(order)])
         state.update((True,))
-        yield rows.iloc[order_idx[:1]][list(out_columns)]
+        if len(rows) > 1:
+            first = np.lexsort([rows[c].to_numpy() for c in reversed(order)])[0]
+            rows = rows.iloc[[first]]
+        yield rows[out_columns]
 
     return fn
 
