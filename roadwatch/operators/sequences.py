@@ -290,13 +290,18 @@ def equal_value_blocks(
     start = F.col("_v").isNull() | prev.isNull() | (F.col("_v") != prev)
     d = d.withColumn(
         "_lblk", F.sum(start.cast("long")).over(local.rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn(
+        # Position of the row in the key's order, as one long: chunk, then
+        # row number within the chunk.  max_by on it picks a block's last row
+        # inside Spark's hash aggregation.
+        "_at", F.col("_chunk") * F.lit(2**31) + F.row_number().over(local)
     )
-    last_struct = F.struct(*order, *[col.alias(f"_l_{name}") for name, col in last.items()])
     frag = d.groupBy(*keys, "_chunk", "_lblk").agg(
         F.max("_v").alias("value"),
         F.count(F.lit(1)).alias("n_rows"),
         *[_PARTIAL[kind](col).alias(name) for name, kind, col in aggs],
-        F.max(last_struct).alias("_last"),
+        F.max("_at").alias("_last_at"),
+        *[F.max_by(col, F.col("_at")).alias(f"_l_{name}") for name, col in last.items()],
     )
     in_chunk = Window.partitionBy(*keys, "_chunk")
     frag = frag.withColumn(
@@ -304,7 +309,7 @@ def equal_value_blocks(
     )
     out_cols = [
         *keys, "value", "n_rows", *[name for name, _, _ in aggs],
-        *[F.col(f"_last._l_{name}").alias(name) for name in last],
+        *[F.col(f"_l_{name}").alias(name) for name in last],
     ]
     interior = frag.where(~F.col("_edge")).select(*out_cols)
 
@@ -321,7 +326,7 @@ def equal_value_blocks(
         F.max("value").alias("value"),
         F.sum("n_rows").alias("n_rows"),
         *_merges(aggs),
-        F.max("_last").alias("_last"),
+        *[F.max_by(f"_l_{name}", "_last_at").alias(f"_l_{name}") for name in last],
     ).select(*out_cols)
     return interior.unionByName(merged)
 
