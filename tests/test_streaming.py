@@ -193,3 +193,57 @@ def test_traffic_stream_error_modes(spark, mode):
         assert [(r["line_id"], r["reason"]) for r in rejected] == [(3, "Invalid field")]
         fines = spark.read.parquet(f"{root}/out/speedfines").count()
         assert fines == 2
+
+
+def model_arrival_frames(rows, strict):
+    """Accident frames over each (vid, dir)'s reports in the order received."""
+    out = []
+    groups = {}
+    for r in sorted(rows, key=lambda r: (r[9], r[0])):
+        if r[2] is None:
+            continue
+        if not strict and r[3] != 0:
+            continue
+        groups.setdefault((r[2], r[6]), []).append(r)
+        frame = groups[(r[2], r[6])][-4:]
+        vals = [x[8] if x[3] == 0 else None for x in frame]
+        if len(frame) == 4 and vals[-1] is not None and all(v == vals[-1] for v in vals):
+            out.append((frame[0][1], r[1], r[2], r[4], r[7], r[6], r[8]))
+    return sorted(out)
+
+
+def model_arrival_runs(rows):
+    """Zone-run fines over each (vid, dir)'s reports in the order received."""
+    out = []
+    runs_ = {}
+    for r in sorted(rows, key=lambda r: (r[9], r[0])):
+        if r[2] is None or r[3] is None:
+            continue
+        key = (r[2], r[6])
+        if r[7] is not None and 52 <= r[7] <= 56:
+            run = runs_.get(key)
+            runs_[key] = [r[1], 1, r[3]] if run is None else [run[0], run[1] + 1, run[2] + r[3]]
+        else:
+            run = runs_.pop(key, None)
+            if run and run[1] >= 5:
+                mean = abs(run[2]) // run[1] * (1 if run[2] >= 0 else -1)
+                if mean > 60:
+                    out.append((run[0], r[1], r[2], r[4], r[6], mean))
+    return sorted(out)
+
+
+def test_arrival_order_streams_match_a_model(spark, sf0001):
+    reports = spark.read.parquet(f"{sf0001}/position_reports.parquet")
+    data = [tuple(r) for r in reports.orderBy("arrived_at", "seq").collect()]
+    cut = len(data) // 2
+    for build, model in [
+        (lambda s: sj.accidents_stream(s), lambda d: model_arrival_frames(d, False)),
+        (lambda s: sj.accidents_stream(s, strict=True), lambda d: model_arrival_frames(d, True)),
+        (sj.zone_run_fines_stream, model_arrival_runs),
+    ]:
+        f = Feed(spark)
+        f.land(data[:cut])
+        f.run(build)
+        f.land(data[cut:])
+        f.run(build)
+        assert rows(f.output()) == model(data)
