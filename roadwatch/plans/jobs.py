@@ -20,6 +20,7 @@ re-reads the staged table instead of re-parsing text.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -131,6 +132,22 @@ def write_report(df: DataFrame, path: str, single_file: bool = True) -> None:
     out.write.mode("overwrite").option("header", "false").csv(path)
 
 
+def write_reports(reports: dict[str, DataFrame], output_folder: str, single_file: bool = True) -> None:
+    """Write several reports as concurrent Spark jobs.
+
+    The reports share their input but not their work, so their jobs are
+    submitted from separate threads and Spark runs them side by side; an error
+    in any of them is raised here.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(reports))) as pool:
+        futures = [
+            pool.submit(write_report, df, report_folder(output_folder, name), single_file)
+            for name, df in reports.items()
+        ]
+        for future in futures:
+            future.result()
+
+
 def read_report(spark: SparkSession, output_folder: str, report: str) -> DataFrame:
     """A written report read back with its column types."""
     return spark.read.schema(_REPORT_SCHEMAS[report]).csv(report_folder(output_folder, report))
@@ -199,8 +216,7 @@ def run_line_reports(
     try:
         staged = stage_parsed_lines(spark, input_folder, staging)
         valid = validated_reports(staged, output_folder, on_error)
-        for name, df in build_reports(valid, ARRIVAL_ORDER, which, min_avg_mph, limit).items():
-            write_report(df, report_folder(output_folder, name), single_file)
+        write_reports(build_reports(valid, ARRIVAL_ORDER, which, min_avg_mph, limit), output_folder, single_file)
     finally:
         runtime.remove_own_folder(spark, staging)
     return read_fanout(spark, output_folder, which)
@@ -258,8 +274,7 @@ def traffic_reports_from_text(
                 f"{output_folder.rstrip('/')}/{QUARANTINE_FOLDER}"
             )
         valid = select_where(staged, F.col("reason").isNull(), ["line_id", *REPORT_FIELDS])
-        for name, df in build_reports(valid, ("line_id",), which, min_avg_mph).items():
-            write_report(df, report_folder(output_folder, name), single_file)
+        write_reports(build_reports(valid, ("line_id",), which, min_avg_mph), output_folder, single_file)
     finally:
         runtime.remove_own_folder(spark, staged_path)
     return read_fanout(spark, output_folder, which)
@@ -314,15 +329,16 @@ def report_fanout(
 ) -> DataFrame:
     """Write all three reports from typed reports with one scan of the input.
 
-    The columns the reports need are persisted (memory, spilling to disk), so
-    the three writes share one scan; a lost cached block is recomputed from
-    the input.  Returns the written rows read back, with a ``report`` column.
+    The columns the reports need are persisted (memory, spilling to disk) and
+    filled by one scan before the three writes run concurrently from it; a
+    lost cached block is recomputed from the input.  Returns the written rows
+    read back, with a ``report`` column.
     """
     needed = reports.select("seq", *REPORT_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        needed.count()
         built = build_reports(needed, ("seq",), [SPEED_REPORT, AVG_SPEED_REPORT, ACCIDENT_REPORT])
-        for name, df in built.items():
-            write_report(df, report_folder(output_folder, name), single_file)
+        write_reports(built, output_folder, single_file)
     finally:
         needed.unpersist()
     return read_fanout(spark, output_folder, [SPEED_REPORT, AVG_SPEED_REPORT, ACCIDENT_REPORT])
