@@ -42,7 +42,7 @@ AVG_SPEED_LIMIT_MPH = 60
 STOP_REPORTS = 4
 RUN_MIN_REPORTS = 5
 
-# Metres per second to miles per hour, as the reports have always used it.
+# Metres per second to miles per hour, the factor the average-speed report uses.
 MPS_TO_MPH = 2.23694
 
 # Keys: a vehicle's time series is per vehicle and direction; the average-speed
