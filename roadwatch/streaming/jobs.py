@@ -11,8 +11,9 @@ Single-output streams write to a Parquet sink whose commit log, together
 with the checkpoint, makes each micro-batch land exactly once across stops
 and restarts.  Multi-output streams (the fan-out, landing, the main job) read
 their source once and write each output from ``foreachBatch`` into a folder
-per batch id, replacing it if the batch is replayed after a failure, so every
-output also holds each batch exactly once.
+per batch id and records the batches it has committed (its own progress
+record next to the query's checkpoint), so every output holds each batch
+exactly once even when Spark replays a batch after a failure.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from roadwatch import runtime
 from roadwatch.functions.columns import report_time, speed_from_extent
 from roadwatch.plans.accidents import ACCIDENT_COLUMNS
 from roadwatch.plans.landing import LANDED_COLUMNS, QUARANTINE_COLUMNS
@@ -388,14 +390,28 @@ REPORT_OUTPUT_COLUMNS = {
 }
 
 
+def write_batch_once(spark: SparkSession, rows: DataFrame, output: str, batch_id: int) -> None:
+    """Write one micro-batch into an output, keeping the output's own progress.
+
+    Each output records the batches it has committed under ``_committed``
+    (hidden from readers of the output).  A batch that Spark replays after a
+    failure is skipped by outputs that already hold it, and rewritten in
+    place by the others, so every output holds every batch exactly once.
+    """
+    marker = f"{output.rstrip('/')}/_committed/batch_id={int(batch_id)}"
+    if runtime.path_exists(spark, marker):
+        return
+    rows.write.mode("overwrite").parquet(batch_folder(output, batch_id))
+    runtime.touch(spark, marker)
+
+
 def _write_reports(batch: DataFrame, batch_id: int, output_folder: str) -> None:
+    spark = batch.sparkSession
     for report, cols in REPORT_OUTPUT_COLUMNS.items():
         rows = batch.where(F.col("report") == report)
         if report == SPEED_REPORT:
             rows = rows.withColumn("time_s", F.col("time1"))
-        rows.select(*cols).write.mode("overwrite").parquet(
-            batch_folder(f"{output_folder.rstrip('/')}/{report}", batch_id)
-        )
+        write_batch_once(spark, rows.select(*cols), f"{output_folder.rstrip('/')}/{report}", batch_id)
 
 
 def report_fanout_stream(
@@ -465,12 +481,13 @@ def ingest_lines_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            select_where(parsed, F.col("reason").isNull(), LANDED_COLUMNS).write.mode("overwrite").parquet(
-                batch_folder(table_path, batch_id)
+            write_batch_once(
+                spark, select_where(parsed, F.col("reason").isNull(), LANDED_COLUMNS), table_path, batch_id
+            )
+            write_batch_once(
+                spark, select_where(parsed, F.col("reason").isNotNull(), QUARANTINE_COLUMNS),
+                quarantine_path, batch_id,
             )
-            select_where(parsed, F.col("reason").isNotNull(), QUARANTINE_COLUMNS).write.mode(
-                "overwrite"
-            ).parquet(batch_folder(quarantine_path, batch_id))
         finally:
             parsed.unpersist()
 
@@ -517,8 +534,8 @@ def traffic_reports_stream(
                 if first:
                     raise InvalidReportLine(f"{first[0]['reason']}: {first[0]['line']}")
             else:
-                bad.select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
-                    batch_folder(f"{output_folder.rstrip('/')}/rejected_lines", batch_id)
+                write_batch_once(
+                    spark, bad.select(*QUARANTINE_COLUMNS), f"{output_folder.rstrip('/')}/rejected_lines", batch_id
                 )
             _write_reports(batch, batch_id, output_folder)
         finally:

@@ -247,3 +247,15 @@ def test_arrival_order_streams_match_a_model(spark, sf0001):
         f.land(data[cut:])
         f.run(build)
         assert rows(f.output()) == model(data)
+
+
+def test_outputs_keep_their_own_batch_progress(spark):
+    """A replayed micro-batch is skipped by an output that already holds it."""
+    root = tempfile.mkdtemp(prefix="out-", dir=tempfile.gettempdir())
+    first = spark.createDataFrame([(1,)], "x INT")
+    again = spark.createDataFrame([(2,), (3,)], "x INT")
+    sj.write_batch_once(spark, first, f"{root}/speedfines", 0)
+    sj.write_batch_once(spark, again, f"{root}/speedfines", 0)
+    sj.write_batch_once(spark, again, f"{root}/speedfines", 1)
+    got = sorted(r["x"] for r in spark.read.schema("x INT").parquet(f"{root}/speedfines").collect())
+    assert got == [1, 2, 3]
