@@ -1,6 +1,7 @@
 """Command-line entry: write the three reports for an input and an output folder.
 
-    spark-submit -m roadwatch INPUT OUTPUT [--on-error fail|quarantine] [--tables]
+    python -m roadwatch INPUT OUTPUT [--on-error fail|quarantine] [--tables]
+    spark-submit --py-files roadwatch.zip roadwatch/__main__.py INPUT OUTPUT ...
 
 INPUT is delimited report text (a file, folder or glob), or with --tables a
 folder holding the report_lines and report_files tables.
