@@ -3,7 +3,7 @@
 Stateless reports (speed fines) are plain filters.  Reports that follow a
 vehicle's reports in arrival order (accidents, zone runs, late reports) keep a
 small state per key with ``applyInPandasWithState``; the de-duplicated feed
-keeps one flag per distinct report.  Average-speed sessions are built by
+is a streaming aggregate per distinct report in Spark's own state store.  Average-speed sessions are built by
 report time and emitted once the arrival watermark shows that no late report
 can still join them (see :func:`roadwatch.streaming.state.zone_sessions`).
 
@@ -27,7 +27,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from roadwatch import runtime
-from roadwatch.functions.columns import report_time, speed_from_extent
+from roadwatch.functions.columns import (
+    delivery_order,
+    delivery_seq,
+    delivery_time,
+    report_time,
+    speed_from_extent,
+)
 from roadwatch.plans.accidents import ACCIDENT_COLUMNS
 from roadwatch.plans.landing import LANDED_COLUMNS, QUARANTINE_COLUMNS
 from roadwatch.plans.speed import SPEED_FINE_COLUMNS
@@ -136,16 +142,27 @@ def speed_fines_stream(feed: DataFrame, limit: int = SPEED_LIMIT_MPH) -> DataFra
 
 
 def dedup_stream(feed: DataFrame) -> DataFrame:
-    """Each distinct report (eight fields) the first time it is seen."""
+    """Each distinct report (eight fields) the first time it is seen; run with :func:`run_updates`.
+
+    A streaming aggregate per distinct report keeps, in Spark's state store,
+    the timestamp of the micro-batch that first saw it and its earliest
+    delivery (least arrived_at, then seq).  In update mode a batch returns
+    every report it touched; only those whose first batch is this one pass,
+    so later copies are dropped however late they come.  A micro-batch starts
+    after the previous one commits, so batch timestamps never repeat.
+    """
+    first_batch = F.min("_batch").alias("_first_batch")
+    first = F.min(delivery_order(F.col("arrived_at"), F.col("seq"))).alias("_first")
     return (
         feed.where(~is_report_marker())
+        .withColumn("_batch", F.current_timestamp())
         .groupBy(*REPORT_FIELDS)
-        .applyInPandasWithState(
-            st.first_copy(FEED_ARRIVAL, FEED_COLUMNS),
-            FEED_SCHEMA,
-            "seen BOOLEAN",
-            "append",
-            GroupStateTimeout.NoTimeout,
+        .agg(first_batch, first)
+        .where(F.col("_first_batch") == F.current_timestamp())
+        .select(
+            delivery_seq(F.col("_first")).alias("seq"),
+            *REPORT_FIELDS,
+            delivery_time(F.col("_first")).alias("arrived_at"),
         )
     )
 
@@ -318,6 +335,25 @@ def read_batches(spark: SparkSession, output: str, schema: T.StructType) -> Data
     return spark.read.schema(schema).parquet(output).select(*schema.fieldNames())
 
 
+def run_updates(stream: DataFrame, output: str, checkpoint: str):
+    """Run an update-mode stream whose emitted rows are final into per-batch Parquet folders.
+
+    Each micro-batch is written once through :func:`write_batch_once`; read
+    the output back with :func:`read_batches`.
+    """
+    query = (
+        stream.writeStream.foreachBatch(
+            lambda batch, batch_id: write_batch_once(batch.sparkSession, batch, output, batch_id)
+        )
+        .option("checkpointLocation", checkpoint)
+        .outputMode("update")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return query
+
+
 def run_each_batch(
     stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None]
 ):

@@ -208,31 +208,6 @@ def late_rows(order: Sequence[str]):
     return fn
 
 
-# --------------------------------------------------------------------------
-# First copy of each distinct report
-# --------------------------------------------------------------------------
-
-
-def first_copy(order: Sequence[str], out_columns: Sequence[str]):
-    """Pass a report the first time it is seen; drop every later copy. State: seen."""
-    order = list(order)
-    out_columns = list(out_columns)
-
-    def fn(key, pdfs, state):
-        if state.exists:
-            return
-        rows = _rows(pdfs)
-        if rows.empty:
-            return
-        state.update((True,))
-        if len(rows) > 1:
-            first = np.lexsort([rows[c].to_numpy() for c in reversed(order)])[0]
-            rows = rows.iloc[[first]]
-        yield rows[out_columns]
-
-    return fn
-
-
 # --------------------------------------------------------------------------
 # Event-time gap sessions, complete once no late report can still join them
 # --------------------------------------------------------------------------

@@ -44,11 +44,14 @@ class Feed:
         self.n += 1
         time.sleep(0.05)
 
-    def run(self, build):
+    def run(self, build, updates=False):
         stream = build(feeds.read_report_feed(self.spark, self.folder))
-        return sj.run_to_parquet(stream, f"{self.root}/out", f"{self.root}/checkpoint")
+        runner = sj.run_updates if updates else sj.run_to_parquet
+        return runner(stream, f"{self.root}/out", f"{self.root}/checkpoint")
 
-    def output(self):
+    def output(self, updates=False):
+        if updates:
+            return sj.read_batches(self.spark, f"{self.root}/out", FEED_SCHEMA)
         return self.spark.read.parquet(f"{self.root}/out")
 
 
@@ -143,12 +146,31 @@ def test_dedup_stream_keeps_earliest_delivery(spark):
     first = report(10, 0, 3, 50, 7, 900)
     resent = (11, *first[1:-1], first[-1] + timedelta(seconds=60))
     redelivered = first
+    # A report with a null lane; its copies must match it (null equal to null).
+    no_lane = (20, 30, 3, 50, 0, None, 0, 7, 1800, BASE + timedelta(seconds=40))
     f = Feed(spark)
-    f.land([resent, first])
+    f.land([resent, first, no_lane])
     f.land([redelivered])
-    f.run(sj.dedup_stream)
-    got = f.output().collect()
-    assert [(r["seq"], r["time_s"]) for r in got] == [(10, 0)]
+    f.run(sj.dedup_stream, updates=True)
+    # Copies that arrive after a restart, and one new report.
+    f.land([redelivered, (21, *no_lane[1:-1], no_lane[-1] + timedelta(seconds=5)), no_lane])
+    f.land([report(12, 30, 3, 52, 7, 1900)])
+    f.run(sj.dedup_stream, updates=True)
+    got = sorted((r["seq"], r["time_s"], r["lane"]) for r in f.output(updates=True).collect())
+    assert got == [(10, 0, 1), (12, 30, 1), (20, 30, None)]
+
+
+def test_dedup_stream_equals_batch_dedup(spark, sf0001):
+    reports = spark.read.parquet(f"{sf0001}/position_reports.parquet")
+    data = [tuple(r) for r in reports.orderBy("arrived_at", "seq").collect()]
+    cut = len(data) // 2
+    f = Feed(spark)
+    f.land(data[:cut])
+    f.run(sj.dedup_stream, updates=True)
+    f.land(data[cut:])
+    f.run(sj.dedup_stream, updates=True)
+    want = feed_quality.dedup_reports(spark.createDataFrame(data, FEED_SCHEMA))
+    assert rows(f.output(updates=True)) == rows(want)
 
 
 def test_stream_fanout_matches_batch_reports(spark, sf0001):
