@@ -281,3 +281,12 @@ def test_outputs_keep_their_own_batch_progress(spark):
     sj.write_batch_once(spark, again, f"{root}/speedfines", 1)
     got = sorted(r["x"] for r in spark.read.schema("x INT").parquet(f"{root}/speedfines").collect())
     assert got == [1, 2, 3]
+
+
+def test_dedup_stream_keeps_no_python_state(spark):
+    f = Feed(spark)
+    f.land([report(1, 0, 3, 50, 7, 900)])
+    stream = sj.dedup_stream(feeds.read_report_feed(spark, f.folder))
+    plan = stream._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan
+    assert "InPandas" not in plan and "Python" not in plan
