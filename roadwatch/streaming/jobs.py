@@ -3,9 +3,10 @@
 Stateless reports (speed fines) are plain filters.  Reports that follow a
 vehicle's reports in arrival order (accidents, zone runs, late reports) keep a
 small state per key with ``applyInPandasWithState``; the de-duplicated feed
-is a streaming aggregate per distinct report in Spark's own state store.  Average-speed sessions are built by
-report time and emitted once the arrival watermark shows that no late report
-can still join them (see :func:`roadwatch.streaming.state.zone_sessions`).
+is a streaming aggregate per distinct report in Spark's own state store.
+Average-speed sessions are built by report time and emitted once the arrival
+watermark shows that no late report can still join them (see
+:func:`roadwatch.streaming.state.zone_sessions`).
 
 Single-output streams write to a Parquet sink whose commit log, together
 with the checkpoint, makes each micro-batch land exactly once across stops
@@ -43,7 +44,6 @@ from roadwatch.schema import (
     AVG_SPEED_LIMIT_MPH,
     AVG_SPEED_REPORT,
     FANOUT_SCHEMA,
-    FEED_SCHEMA,
     REPORT_FIELDS,
     RUN_MIN_REPORTS,
     SESSION_GAP_S,
@@ -128,7 +128,6 @@ LATE_SCHEMA = T.StructType(
         T.StructField("lateness_s", T.IntegerType()),
     ]
 )
-FEED_COLUMNS = ["seq", *REPORT_FIELDS, "arrived_at"]
 
 
 # --------------------------------------------------------------------------
