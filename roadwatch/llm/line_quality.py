@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -197,6 +198,16 @@ def score_documents(docs: DataFrame, field: QualityField) -> DataFrame:
     return map_batches(documents(docs), score, SCORE_SCHEMA)
 
 
+def with_scores(docs: DataFrame, field: QualityField, name: str) -> DataFrame:
+    """The documents with their scores in a further column."""
+
+    @F.pandas_udf(T.DoubleType())
+    def score(texts: pd.Series) -> pd.Series:
+        return texts.map(field.score)
+
+    return docs.withColumn(name, score("text"))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of all documents, by a field fitted on the folder's labels."""
     docs = read_table(spark, folder, "documents")
