@@ -13,7 +13,9 @@ all that links reach.
 Groups of thousands are not compared pair by pair.  Documents with equal sets
 count once.  In each band every document is first compared with one pivot;
 then only documents that the confirmed links have left apart are compared with
-the rest of their band, in blocks and on sketches alone.
+the rest of their band, in blocks and on sketches alone.  Of the pairs found
+there a spanning forest is confirmed first; where that leaves documents apart,
+more forests follow, until no pair is held back.
 
 Rules for odd rows: null, empty and blank texts have no shingles and are linked
 with nothing.  Rows that share a ``doc_id`` are one document, linked by any of
@@ -164,11 +166,34 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: in
     return staged(map_batches(pairs, check, PAIR_SCHEMA).distinct(), "confirmed")
 
 
-def left_apart(banded: DataFrame, pivots: DataFrame, components: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+class Forests:
+    """Spanning forests of pairs: a pair goes to the first forest that it joins anew."""
+
+    def __init__(self, count: int):
+        self.above: list[dict[int, int]] = [{} for _ in range(count)]
+
+    def takes(self, a: int, b: int) -> bool:
+        for above in self.above:
+            roots = []
+            for node in (a, b):
+                while (over := above.get(node, node)) != node:
+                    above[node] = above.get(over, over)
+                    node = over
+                roots.append(node)
+            if roots[0] != roots[1]:
+                above[roots[0]] = roots[1]
+                return True
+        return False
+
+
+def left_apart(
+    banded: DataFrame, pivots: DataFrame, components: DataFrame, signed: DataFrame, percent: int, forests: int
+) -> DataFrame:
     """Pairs of a band that no link has joined yet and whose sketches allow one.
 
     Documents outside the pivot's component meet all others of their band, in
-    blocks; only pairs that pass are given out.
+    blocks.  Pairs that fit in this many spanning forests of components are
+    given out, the most alike first; a row of nulls says that more were found.
     """
     component = components.select(F.col("id").alias("doc_id"), "component")
     members = (
@@ -193,14 +218,24 @@ def left_apart(banded: DataFrame, pivots: DataFrame, components: DataFrame, sign
         ids, component, size = (group[name].to_numpy() for name in ("doc_id", "component", "n_shingles"))
         apart, here = (group[name].to_numpy(zero_copy_only=False) for name in ("apart", "here"))
         bits = sketches(group["sketch"])
-        firsts, seconds = [], []
+        firsts, seconds, unlike = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for i in np.flatnonzero(apart):
             differing = np.bitwise_count(bits ^ bits[i]).sum(axis=1)
             near = here & (component != component[i]) & (differing <= most_differences(size, size[i], percent))
-            found = ids[near & sizes_fit(size, size[i], percent)]
-            firsts.append(np.minimum(found, ids[i]))
-            seconds.append(np.maximum(found, ids[i]))
-        return pa.table({"a": np.concatenate([np.zeros(0, np.int64), *firsts]), "b": np.concatenate([np.zeros(0, np.int64), *seconds])})
+            found = np.flatnonzero(near & sizes_fit(size, size[i], percent))
+            firsts.append(np.full(len(found), i))
+            seconds.append(found)
+            unlike.append(differing[found].astype(np.int64))
+        first, second = np.concatenate(firsts), np.concatenate(seconds)
+        order = np.argsort(np.concatenate(unlike), kind="stable")
+        kept, chosen = Forests(forests), []
+        for i, j in zip(first[order].tolist(), second[order].tolist(), strict=True):
+            if kept.takes(int(component[i]), int(component[j])):
+                chosen.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
+        # A pair of two documents apart is found from both sides.
+        if len(chosen) < len({(min(i, j), max(i, j)) for i, j in zip(first.tolist(), second.tolist(), strict=True)}):
+            chosen.append((None, None))
+        return pa.table({"a": pa.array([a for a, _ in chosen], pa.int64()), "b": pa.array([b for _, b in chosen], pa.int64())})
 
     return placed.groupBy("band", "block").applyInArrow(compare, PAIR_SCHEMA).distinct()
 
@@ -227,8 +262,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     best = like_sketches(paired, single, percent).groupBy("a").agg(F.min_by("b", "differing").alias("b"))
     links = confirmed(best, docs, shingle_words, percent)
     same = owners.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    more = confirmed(left_apart(banded, pivots, connected_components(links), single, percent), docs, shingle_words, percent)
-    components = connected_components(links.unionByName(more).unionByName(same))
+    forests, held_back = 1, True
+    while held_back:
+        apart = staged(left_apart(banded, pivots, connected_components(links), single, percent, forests), "apart")
+        held_back = not apart.where("a is null").isEmpty()
+        if not apart.isEmpty():
+            links = links.unionByName(confirmed(apart.where("a is not null"), docs, shingle_words, percent))
+        forests *= 64
+    components = connected_components(links.unionByName(same))
     return (
         signed.select("doc_id", "n_shingles")
         .join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
