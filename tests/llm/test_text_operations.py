@@ -187,7 +187,7 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     )
     assert page_text.main_text(page) == "A & B\n\nFirst, long paragraph, with commas, and more.\n\nSecond one, too."
     pages = spark.createDataFrame([(1, "u", None), (2, None, ""), (None, "u", page)], "page_id long, url string, html string")
-    assert {row.page_id: row.n_chars for row in page_text.extract_pages(pages).collect()} == {1: 0, 2: 0, None: 74}
+    assert {row.page_id: row.n_chars for row in page_text.extract_pages(pages).collect()} == {1: 0, 2: 0, None: 70}
 
 
 def test_empty_tables(docs):
