@@ -20,8 +20,9 @@ ASCII_SPACE = r"[ \t\n\x0B\f\r]"
 # A delimiter is a comma or semicolon plus any ASCII whitespace right after it.
 DELIMITER_PATTERN = r"[,;]" + ASCII_SPACE + "*"
 # Delimiters at the very end of a line produce empty trailing fields, which a
-# split drops; removing them first gives the same field list.
-TRAILING_DELIMITERS_PATTERN = r"([,;]" + ASCII_SPACE + r"*)+\z"
+# split drops; removing them first gives the same field list.  The possessive
+# loop needs no stack, however many there are.
+TRAILING_DELIMITERS_PATTERN = r"(?<![,;])[,;][,; \t\n\x0B\f\r]*+\z"
 # One carriage return at the end of a line (files with CRLF endings).
 TRAILING_CR_PATTERN = r"\r\z"
 # A field after digit folding: optional sign, then one or more digits.
@@ -138,11 +139,6 @@ def ntz_epoch_seconds(ts: Column) -> Column:
     return F.timestamp_diff("SECOND", epoch, ts)
 
 
-def epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970 of a TIMESTAMP column (time-zone independent)."""
-    return F.unix_micros(ts)
-
-
 def report_time(time_s: Column, base_epoch_s: int) -> Column:
     """The instant a report time stands for, as a TIMESTAMP; 64-bit, no overflow."""
     return F.timestamp_seconds(time_s.cast("long") + F.lit(base_epoch_s).cast("long"))

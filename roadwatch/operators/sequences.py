@@ -234,6 +234,9 @@ def closed_runs(
         F.count(F.when(~F.col("_in"), 1)).alias("_closed"),
         *[F.max(F.when(~F.col("_in"), col)).alias(f"_c_{name}") for name, col in closing.items()],
     )
+    # An outside row closes nothing unless inside rows come before it in its
+    # chunk or it is the chunk's first closing row, which may end an earlier run.
+    frag = frag.where((F.col("n_inside") > 0) | (F.col("_lrun") == 0))
     # Closing rows per chunk, as a partial aggregate of the input itself: one
     # row per (key, chunk) leaves each map task, instead of a second pass
     # through the windowed fragments.

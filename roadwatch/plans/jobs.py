@@ -37,6 +37,8 @@ from roadwatch.schema import (
     REPORT_FIELDS,
     SPEED_LIMIT_MPH,
     SPEED_REPORT,
+    ZONE_FIRST_SEG,
+    ZONE_LAST_SEG,
 )
 from roadwatch.sources import tables
 from roadwatch.sources.lines import (
@@ -44,7 +46,6 @@ from roadwatch.sources.lines import (
     parse_lines,
     rejected_lines,
     require_valid,
-    select_where,
 )
 from roadwatch.sources.tables import table_path
 
@@ -116,9 +117,9 @@ def validated_reports(
         rejected_lines(staged, ["line_id", "file_id", "line_no"]).write.mode("overwrite").parquet(
             f"{output_folder.rstrip('/')}/{QUARANTINE_FOLDER}"
         )
-    return select_where(
-        staged, F.col("reason").isNull(), ["line_id", "file_id", "line_no", "landed_at", *REPORT_FIELDS]
-    )
+    # The lines are parsed by now, so a plain filter lets the reports' own
+    # filters and columns reach the staged table.
+    return staged.where(F.col("reason").isNull()).select("line_id", "file_id", "line_no", "landed_at", *REPORT_FIELDS)
 
 
 def write_report(df: DataFrame, path: str, single_file: bool = True) -> None:
@@ -222,14 +223,20 @@ def run_line_reports(
     return read_fanout(spark, output_folder, which)
 
 
+# Columns that put the lines of text files in arrival order.
+TEXT_ORDER = ("file_time", "file_name", "block_start", "line_id")
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Delimited report text files as lines: line_id (file order), file_name, line.
+    """Delimited report text files as lines, with their place in arrival order.
 
-    Spark's text source ends lines at LF, CRLF or CR.  ``line_id`` follows the
-    order of files and of lines within each file; it is fixed once the lines
-    are staged.
+    Spark's text source ends lines at LF, CRLF or CR.  Files come in the order
+    in which they were written, then by name; ``line_id`` follows the lines of
+    one block of a file and is fixed once the lines are staged.
     """
     return spark.read.text(path).select(
+        F.col("_metadata.file_modification_time").alias("file_time"),
+        F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("line"),
@@ -263,7 +270,7 @@ def traffic_reports_from_text(
     which = [SPEED_REPORT, AVG_SPEED_REPORT, ACCIDENT_REPORT]
     try:
         parsed.select(
-            "line_id", "file_name", *REPORT_FIELDS, "reason",
+            *TEXT_ORDER, *REPORT_FIELDS, "reason",
             F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
         ).write.mode("overwrite").parquet(staged_path)
         staged = spark.read.parquet(staged_path)
@@ -273,8 +280,8 @@ def traffic_reports_from_text(
             rejected_lines(staged, ["line_id", "file_name"]).write.mode("overwrite").parquet(
                 f"{output_folder.rstrip('/')}/{QUARANTINE_FOLDER}"
             )
-        valid = select_where(staged, F.col("reason").isNull(), ["line_id", *REPORT_FIELDS])
-        write_reports(build_reports(valid, ("line_id",), which, min_avg_mph), output_folder, single_file)
+        valid = staged.where(F.col("reason").isNull()).select(*TEXT_ORDER, *REPORT_FIELDS)
+        write_reports(build_reports(valid, TEXT_ORDER, which, min_avg_mph), output_folder, single_file)
     finally:
         runtime.remove_own_folder(spark, staged_path)
     return read_fanout(spark, output_folder, which)
@@ -286,6 +293,7 @@ def traffic_reports_job(
     output_folder: str,
     on_error: str = "fail",
     min_avg_mph: float | None = None,
+    single_file: bool = True,
 ) -> DataFrame:
     """The main job: speed fines, average speed and accidents from landed lines.
 
@@ -294,7 +302,7 @@ def traffic_reports_job(
     """
     return run_line_reports(
         spark, input_folder, output_folder,
-        [SPEED_REPORT, AVG_SPEED_REPORT, ACCIDENT_REPORT], on_error, min_avg_mph,
+        [SPEED_REPORT, AVG_SPEED_REPORT, ACCIDENT_REPORT], on_error, min_avg_mph, single_file=single_file,
     )
 
 
@@ -334,7 +342,9 @@ def report_fanout(
     lost cached block is recomputed from the input.  Returns the written rows
     read back, with a ``report`` column.
     """
-    needed = reports.select("seq", *REPORT_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
+    # No report looks at moving vehicles under the limit outside the zone.
+    wanted = (F.col("speed") > SPEED_LIMIT_MPH) | (F.col("speed") == 0) | F.col("seg").between(ZONE_FIRST_SEG, ZONE_LAST_SEG)
+    needed = reports.where(wanted).select("seq", *REPORT_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         needed.count()
         built = build_reports(needed, ("seq",), [SPEED_REPORT, AVG_SPEED_REPORT, ACCIDENT_REPORT])

@@ -36,7 +36,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             "before running jobs that stage tables or checkpoint streams"
         )
     local = tempfile.mkdtemp(prefix="roadwatch-")
-    spark.conf.set("spark.checkpoint.dir", local)
     sc.setCheckpointDir(local)
     return local
 

@@ -122,16 +122,3 @@ def require_valid(parsed: DataFrame, order: Column | None = None) -> None:
 def normalized_lines(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """Valid lines rewritten in canonical comma-separated form."""
     return select_where(parsed, F.col("reason").isNull(), [*keep, canonical_line().alias("line")])
-
-
-def strict_lines(parsed: DataFrame) -> DataFrame:
-    """Parsed lines that fail the whole query on the first invalid line.
-
-    The check is a filter, so Catalyst cannot prune it away even when no column
-    of it is selected; the error message carries the reason and the line.
-    """
-    check = F.when(
-        F.col("reason").isNotNull(),
-        F.raise_error(F.concat(F.col("reason"), F.lit(": "), F.col("line"))),
-    ).otherwise(F.lit(True))
-    return parsed.where(check.cast("boolean"))
