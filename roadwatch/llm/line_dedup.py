@@ -19,72 +19,89 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadwatch.llm.text import documents, map_batches, read_table, staged
+from roadwatch.llm.text import documents, map_batches, mix, read_table, staged
 
 MAX_EDITS = 1
 MIN_CHARS = 20
 LAST_ID = (1 << 63) - 1
-KEY_SEED = 42
 # Slots for the lines whose texts are needed; bounds the table sent to all executors.
 KEY_SLOTS = 1 << 20
+# Lines whose characters are laid out at once; bounds a worker's memory.
+SLICE_LINES = 1000
+# An odd factor and its inverse modulo 2**64, for hashes of substrings.
+FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 1 << 64)
 
-LINE_SCHEMA = T.StructType([T.StructField("key", T.LongType()), T.StructField("doc", T.LongType()), T.StructField("place", T.IntegerType())])
 SEGMENT_SCHEMA = T.StructType([T.StructField("segment", T.LongType()), T.StructField("key", T.LongType()), T.StructField("sketch", T.LongType())])
-TEXT_SCHEMA = T.StructType([T.StructField("key", T.LongType()), T.StructField("line", T.StringType())])
 PAIR_SCHEMA = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
 
 
-def signed(value: int) -> int:
-    return value - (1 << 64) if value >> 63 else value
-
-
-def line_key(line: str) -> int:
-    """The hash that Spark's ``xxhash64`` gives the line."""
-    return signed(xxhash.xxh64_intdigest(line.encode(), KEY_SEED))
+class LineBlock:
+    """The characters of several lines, laid out for hashes of any substring.
 
+    A substring's hash is a polynomial of its characters modulo 2**64, the
+    difference of two prefix sums.  Unlike substrings that share a hash only
+    cost a comparison.
+    """
 
-def segment_places(length: int, edits: int) -> list[tuple[int, int]]:
+    def __init__(self, lines: list[str]):
+        codes = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        self.lengths = np.array([len(line) for line in lines], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.codes = codes
+        self.sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(mix(codes + np.uint64(1)) * np.cumprod(np.full(len(codes), FACTOR, np.uint64)), out=self.sums[1:])
+        self.scale = np.ones(len(codes) + 1, np.uint64)
+        np.cumprod(np.full(len(codes), INVERSE, np.uint64), out=self.scale[1:])
+
+    def segment_hashes(self, rows: np.ndarray, at: np.ndarray, size: np.ndarray, length: np.ndarray, number: int) -> np.ndarray:
+        """Hashes of substrings as segment ``number`` of lines of the given lengths."""
+        start = self.starts[rows] + at
+        value = (self.sums[start + size] - self.sums[start]) * self.scale[start]
+        return mix(value + mix((length * 64 + number + 1).astype(np.uint64)))
+
+    def pair_sketches(self) -> np.ndarray:
+        """Parities of how many letter pairs of each line fall on each of 64 bits."""
+        bits = np.zeros(len(self.codes), np.uint64)
+        mixed = (self.codes[:-1] * np.uint64(FACTOR) + self.codes[1:]) * np.uint64(0xD6E8FEB86659FD93)
+        bits[:-1] = np.uint64(1) << (mixed >> np.uint64(58))
+        # The last letter of a line makes no pair with the next line.
+        bits[self.starts + self.lengths - 1] = 0
+        return np.bitwise_xor.reduceat(bits, self.starts)
+
+
+def segment_places(length: np.ndarray, edits: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Start and length of each of the edits + 1 segments, as even as can be."""
     parts = edits + 1
-    short, longer = divmod(length, parts)
-    sizes = [short + (i >= parts - longer) for i in range(parts)]
-    return [(sum(sizes[:i]), size) for i, size in enumerate(sizes)]
-
+    short, longer = np.divmod(length, parts)
+    return [(i * short + np.maximum(0, i - parts + longer), short + (i >= parts - longer)) for i in range(parts)]
 
-def segment_hash(length: int, number: int, segment: str) -> int:
-    return signed(xxhash.xxh64_intdigest(segment.encode(), length * 64 + number))
 
+def own_segments(block: LineBlock, edits: int):
+    """Line numbers and hashes of every line's own segments."""
+    rows = np.arange(len(block.lengths))
+    for i, (at, size) in enumerate(segment_places(block.lengths, edits)):
+        yield rows, block.segment_hashes(rows, at, size, block.lengths, i)
 
-def own_segments(line: str, edits: int) -> list[int]:
-    return [segment_hash(len(line), i, line[at : at + size]) for i, (at, size) in enumerate(segment_places(len(line), edits))]
 
-
-def probed_segments(line: str, edits: int) -> list[int]:
-    """Hashes of the substrings that a line as long or up to ``edits`` shorter could have as a segment.
+def probed_segments(block: LineBlock, edits: int):
+    """Line numbers and hashes of the substrings that a line as long or up to ``edits`` shorter could have as a segment.
 
     Before segment i there can be at most i edits, and behind it at most the
     other segments' number; that bounds how far it can have moved.
     """
-    found = []
-    for less in range(min(edits, len(line) - 1) + 1):
-        length = len(line) - less
+    for less in range(edits + 1):
+        length = block.lengths - less
         for i, (at, size) in enumerate(segment_places(length, edits)):
-            low = max(0, at - i, at + less - (edits - i))
-            high = min(len(line) - size, at + i, at + less + (edits - i))
-            found += [segment_hash(length, i, line[start : start + size]) for start in range(low, high + 1)]
-    return found
-
-
-def pair_sketch(line: str) -> int:
-    """Parities of how many letter pairs fall on each of 64 bits."""
-    codes = np.frombuffer(line.encode("utf-32-le"), np.uint32).astype(np.uint64)
-    mixed = (codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[1:]) * np.uint64(0xD6E8FEB86659FD93)
-    return signed(int(np.bitwise_xor.reduce(np.uint64(1) << (mixed >> np.uint64(58)), initial=np.uint64(0))))
+            low = np.maximum(0, np.maximum(at - i, at + less - (edits - i)))
+            high = np.minimum(block.lengths - size, np.minimum(at + i, at + less + (edits - i)))
+            for step in range(2 * edits + 1):
+                rows = np.flatnonzero((low + step <= high) & (length > 0))
+                yield rows, block.segment_hashes(rows, low[rows] + step, size[rows], length[rows], i)
 
 
 def within_edits(a: str, b: str, edits: int) -> bool:
@@ -121,30 +138,28 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     return bool(states[-1] >> (len(a) - len(b) + edits) & 1)
 
 
-def corpus_lines(batch: pa.RecordBatch):
-    """Every long enough line of a batch of documents with its place."""
-    for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-        for place, line in enumerate((text.as_py() or "").split("\n")):
-            if len(line) >= MIN_CHARS:
-                yield LAST_ID if doc_id is None else doc_id, place, line
-
-
-def in_columns(rows: list[tuple], schema: T.StructType) -> dict:
-    columns = list(zip(*rows, strict=True)) or [[] for _ in schema]
-    return {field.name: list(column) for field, column in zip(schema, columns, strict=True)}
+def corpus_lines(docs: DataFrame) -> DataFrame:
+    """Every long enough line with its document, its place there and its hash."""
+    lines = documents(docs).select(
+        F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"), F.posexplode(F.split("text", "\n", -1)).alias("place", "line")
+    )
+    return lines.where(F.char_length("line") >= MIN_CHARS).withColumn("key", F.xxhash64("line"))
 
 
 def segments(docs: DataFrame, hashes, edits: int) -> DataFrame:
     """The given hashes of every distinct line, grouped by hash."""
 
     def cut(batch: pa.RecordBatch):
-        rows = []
-        for line in {line for *_, line in corpus_lines(batch)}:
-            key, sketch = line_key(line), pair_sketch(line)
-            rows += [(segment, key, sketch) for segment in set(hashes(line, edits))]
-        return in_columns(rows, SEGMENT_SCHEMA)
+        _, first = np.unique(batch["key"].to_numpy(), return_index=True)
+        for start in range(0, len(first), SLICE_LINES):
+            some = batch.take(pa.array(first[start : start + SLICE_LINES]))
+            key, block = some["key"].to_numpy(), LineBlock(some["line"].to_pylist())
+            sketch = block.pair_sketches().view(np.int64)
+            rows, found = (np.concatenate(part) for part in zip(*hashes(block, edits), strict=True))
+            yield {"segment": found.view(np.int64), "key": key[rows], "sketch": sketch[rows]}
 
-    return map_batches(docs, cut, SEGMENT_SCHEMA).repartition("segment").dropDuplicates(["segment", "key"])
+    lines = corpus_lines(docs).select("key", "line")
+    return map_batches(lines, cut, SEGMENT_SCHEMA).repartition("segment").dropDuplicates(["segment", "key"])
 
 
 def similar_lines(docs: DataFrame, edits: int) -> DataFrame:
@@ -157,11 +172,7 @@ def similar_lines(docs: DataFrame, edits: int) -> DataFrame:
     # At most KEY_SLOTS numbers; they keep most other lines out of the shuffle.
     keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b"))
     slots = F.broadcast(keys.select(F.pmod("key", F.lit(KEY_SLOTS)).alias("slot")).distinct())
-
-    def spell(batch: pa.RecordBatch):
-        return in_columns([(line_key(line), line) for line in {line for *_, line in corpus_lines(batch)}], TEXT_SCHEMA)
-
-    texts = map_batches(docs, spell, TEXT_SCHEMA).withColumn("slot", F.pmod("key", F.lit(KEY_SLOTS)))
+    texts = corpus_lines(docs).select("key", "line", F.pmod("key", F.lit(KEY_SLOTS)).alias("slot"))
     texts = texts.join(slots, "slot", "left_semi").groupBy("key").agg(F.first("line").alias("line"))
     for name in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("key").alias(name), F.col("line").alias(f"line_{name}")), name)
@@ -175,12 +186,7 @@ def similar_lines(docs: DataFrame, edits: int) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """Places of the lines that an earlier line repeats: ``doc``, ``place`` and ``key``."""
-    docs = documents(docs)
-
-    def place(batch: pa.RecordBatch):
-        return in_columns([(line_key(line), doc, at) for doc, at, line in corpus_lines(batch)], LINE_SCHEMA)
-
-    lines = staged(map_batches(docs, place, LINE_SCHEMA), "lines")
+    lines = staged(corpus_lines(docs).select("doc", "place", "key"), "lines")
     firsts = staged(lines.groupBy("key").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("copies")), "first-lines")
     pairs = similar_lines(docs, edits)
     for name in ("a", "b"):
@@ -204,10 +210,14 @@ def without_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame
     gone = repeated_lines(docs, edits).groupBy("doc").agg(F.collect_list(F.struct("place", "key")).alias("gone"))
     # One struct holds the document's own columns, so that no name can clash.
     held = docs.select(F.struct("*").alias("document"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc"))
-    lines = F.split("document.text", "\n", -1)
-    kept = F.filter(lines, lambda line, i: ~F.array_contains("gone", F.struct(i.alias("place"), F.xxhash64(line).alias("key"))))
-    cut = held.join(gone, "doc", "left").select(
-        "document", F.when(F.col("gone").isNull(), lines).otherwise(kept).alias("kept"), F.size(lines).alias("n_lines")
+    split = held.join(gone, "doc", "left").select("document", "gone", F.split("document.text", "\n", -1).alias("lines"))
+    here = F.filter("gone", lambda line: F.xxhash64(F.get("lines", line["place"])) == line["key"])
+    places = F.sequence(F.lit(0), F.size("lines") - 1)
+    # Sets of places, unlike a search for each line, take time in proportion to the lines.
+    left = F.array_except(places, F.transform(here, lambda line: line["place"]))
+    kept = F.transform(left, lambda place: F.get("lines", place))
+    cut = split.select(
+        "document", F.when(F.col("gone").isNull() | F.col("lines").isNull(), F.col("lines")).otherwise(kept).alias("kept"), F.size("lines").alias("n_lines")
     )
     columns = [
         F.array_join("kept", "\n").alias(name) if name == "text" else F.col("document")[name].alias(name)

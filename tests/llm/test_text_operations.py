@@ -32,6 +32,11 @@ from roadwatch.llm import (
 ODD = [(1, None), (2, ""), (3, " \n\t "), (4, "Word"), (4, "Word"), (None, "no id here"), (5, "é ▁ 日本 \x00 🎉\n\n x"), (6, "long " * 30_000)]
 
 
+def line_hashes(hashes, block: line_dedup.LineBlock, edits: int) -> set[int]:
+    """What the second line of a block gives."""
+    return {int(value) for rows, found in hashes(block, edits) for value in found[rows == 1]}
+
+
 def prose(seed: int, count: int) -> str:
     draw = random.Random(seed)
     return " ".join("".join(draw.choice("abcdefgh") for _ in range(draw.randint(2, 7))) for _ in range(count))
@@ -80,8 +85,10 @@ def test_edit_distance_and_segments_agree_with_the_plain_distance():
             assert line_dedup.within_edits(a, b, edits) == near
             if near:
                 short, long = sorted((a, b), key=len)
-                assert set(line_dedup.own_segments(short, edits)) & set(line_dedup.probed_segments(long, edits))
-                assert (line_dedup.pair_sketch(a) ^ line_dedup.pair_sketch(b)).bit_count() <= 4 * edits
+                # The lines before and after must not change what is found for the one between.
+                short, long = (line_dedup.LineBlock(["before", line, "after it"]) for line in (short, long))
+                assert line_hashes(line_dedup.own_segments, short, edits) & line_hashes(line_dedup.probed_segments, long, edits)
+                assert int(short.pair_sketches()[1] ^ long.pair_sketches()[1]).bit_count() <= 4 * edits
 
 
 def test_only_the_first_of_like_lines_stays(docs):
