@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch import runtime
+from roadwatch.operators.sequences import DEFAULT_CHUNK_SECONDS
 from roadwatch.plans.accidents import ACCIDENT_COLUMNS, accidents
 from roadwatch.plans.speed import SPEED_FINE_COLUMNS, speed_fines
 from roadwatch.plans.zone import AVG_SPEED_COLUMNS, avg_speed
@@ -127,9 +128,9 @@ def write_report(df: DataFrame, path: str, single_file: bool = True) -> None:
 
     ``single_file`` gathers the report into one part file with a final
     ``repartition(1)`` of the result only, so the work before it keeps its
-    parallelism.
+    parallelism.  Its rows are sorted, so that a rerun writes the same file.
     """
-    out = df.repartition(1) if single_file else df
+    out = df.repartition(1).sortWithinPartitions(*df.columns) if single_file else df
     out.write.mode("overwrite").option("header", "false").csv(path)
 
 
@@ -189,13 +190,14 @@ def build_reports(
     which: Iterable[str],
     min_avg_mph: float | None = None,
     limit: int = SPEED_LIMIT_MPH,
+    chunk_width_s: int = DEFAULT_CHUNK_SECONDS,
 ) -> dict[str, DataFrame]:
     """The requested reports over typed reports, ties in time broken by ``tie``."""
     tie = tuple(tie)
     builders = {
         SPEED_REPORT: lambda: speed_fines(reports, limit),
-        AVG_SPEED_REPORT: lambda: avg_speed(reports, min_avg_mph=min_avg_mph),
-        ACCIDENT_REPORT: lambda: accidents(reports, tie=tie),
+        AVG_SPEED_REPORT: lambda: avg_speed(reports, min_avg_mph=min_avg_mph, chunk_width_s=chunk_width_s),
+        ACCIDENT_REPORT: lambda: accidents(reports, tie=tie, chunk_width_s=chunk_width_s),
     }
     return {name: builders[name]().select(*_REPORT_COLUMNS[name]) for name in which}
 
@@ -209,6 +211,7 @@ def run_line_reports(
     min_avg_mph: float | None = None,
     limit: int = SPEED_LIMIT_MPH,
     single_file: bool = True,
+    chunk_width_s: int = DEFAULT_CHUNK_SECONDS,
 ) -> DataFrame:
     """Validate landed lines and write the requested reports; return what was written."""
     which = list(which)
@@ -217,7 +220,7 @@ def run_line_reports(
     try:
         staged = stage_parsed_lines(spark, input_folder, staging)
         valid = validated_reports(staged, output_folder, on_error)
-        write_reports(build_reports(valid, ARRIVAL_ORDER, which, min_avg_mph, limit), output_folder, single_file)
+        write_reports(build_reports(valid, ARRIVAL_ORDER, which, min_avg_mph, limit, chunk_width_s), output_folder, single_file)
     finally:
         runtime.remove_own_folder(spark, staging)
     return read_fanout(spark, output_folder, which)
@@ -250,6 +253,7 @@ def traffic_reports_from_text(
     on_error: str = "fail",
     min_avg_mph: float | None = None,
     single_file: bool = True,
+    chunk_width_s: int = DEFAULT_CHUNK_SECONDS,
 ) -> DataFrame:
     """The main job over delimited text files (a file, a folder or a glob).
 
@@ -281,7 +285,7 @@ def traffic_reports_from_text(
                 f"{output_folder.rstrip('/')}/{QUARANTINE_FOLDER}"
             )
         valid = staged.where(F.col("reason").isNull()).select(*TEXT_ORDER, *REPORT_FIELDS)
-        write_reports(build_reports(valid, TEXT_ORDER, which, min_avg_mph), output_folder, single_file)
+        write_reports(build_reports(valid, TEXT_ORDER, which, min_avg_mph, chunk_width_s=chunk_width_s), output_folder, single_file)
     finally:
         runtime.remove_own_folder(spark, staged_path)
     return read_fanout(spark, output_folder, which)
@@ -294,6 +298,7 @@ def traffic_reports_job(
     on_error: str = "fail",
     min_avg_mph: float | None = None,
     single_file: bool = True,
+    chunk_width_s: int = DEFAULT_CHUNK_SECONDS,
 ) -> DataFrame:
     """The main job: speed fines, average speed and accidents from landed lines.
 
@@ -302,38 +307,40 @@ def traffic_reports_job(
     """
     return run_line_reports(
         spark, input_folder, output_folder,
-        [SPEED_REPORT, AVG_SPEED_REPORT, ACCIDENT_REPORT], on_error, min_avg_mph, single_file=single_file,
+        [SPEED_REPORT, AVG_SPEED_REPORT, ACCIDENT_REPORT], on_error, min_avg_mph, single_file=single_file, chunk_width_s=chunk_width_s,
     )
 
 
 def speed_fines_job(
     spark: SparkSession, input_folder: str, output_folder: str, on_error: str = "fail",
-    limit: int = SPEED_LIMIT_MPH,
+    limit: int = SPEED_LIMIT_MPH, single_file: bool = True,
 ) -> DataFrame:
     """Speed fines alone: validated lines in, ``speedfines.csv`` out."""
-    run_line_reports(spark, input_folder, output_folder, [SPEED_REPORT], on_error, limit=limit)
+    run_line_reports(spark, input_folder, output_folder, [SPEED_REPORT], on_error, limit=limit, single_file=single_file)
     return read_report(spark, output_folder, SPEED_REPORT)
 
 
 def avg_speed_job(
     spark: SparkSession, input_folder: str, output_folder: str, on_error: str = "fail",
-    min_avg_mph: float | None = None,
+    min_avg_mph: float | None = None, single_file: bool = True, chunk_width_s: int = DEFAULT_CHUNK_SECONDS,
 ) -> DataFrame:
     """Average speed alone: every covering pass (or only faster than ``min_avg_mph``)."""
-    run_line_reports(spark, input_folder, output_folder, [AVG_SPEED_REPORT], on_error, min_avg_mph)
+    run_line_reports(spark, input_folder, output_folder, [AVG_SPEED_REPORT], on_error, min_avg_mph, single_file=single_file, chunk_width_s=chunk_width_s)
     return read_report(spark, output_folder, AVG_SPEED_REPORT)
 
 
 def accidents_job(
-    spark: SparkSession, input_folder: str, output_folder: str, on_error: str = "fail"
+    spark: SparkSession, input_folder: str, output_folder: str, on_error: str = "fail",
+    single_file: bool = True, chunk_width_s: int = DEFAULT_CHUNK_SECONDS,
 ) -> DataFrame:
     """Accidents alone: validated lines in, ``accidents.csv`` out."""
-    run_line_reports(spark, input_folder, output_folder, [ACCIDENT_REPORT], on_error)
+    run_line_reports(spark, input_folder, output_folder, [ACCIDENT_REPORT], on_error, single_file=single_file, chunk_width_s=chunk_width_s)
     return read_report(spark, output_folder, ACCIDENT_REPORT)
 
 
 def report_fanout(
-    spark: SparkSession, reports: DataFrame, output_folder: str, single_file: bool = True
+    spark: SparkSession, reports: DataFrame, output_folder: str, single_file: bool = True,
+    chunk_width_s: int = DEFAULT_CHUNK_SECONDS,
 ) -> DataFrame:
     """Write all three reports from typed reports with one scan of the input.
 
@@ -347,7 +354,7 @@ def report_fanout(
     needed = reports.where(wanted).select("seq", *REPORT_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         needed.count()
-        built = build_reports(needed, ("seq",), [SPEED_REPORT, AVG_SPEED_REPORT, ACCIDENT_REPORT])
+        built = build_reports(needed, ("seq",), [SPEED_REPORT, AVG_SPEED_REPORT, ACCIDENT_REPORT], chunk_width_s=chunk_width_s)
         write_reports(built, output_folder, single_file)
     finally:
         needed.unpersist()

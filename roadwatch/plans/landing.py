@@ -13,7 +13,7 @@ later landing).  These jobs:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadwatch import runtime
@@ -92,7 +92,8 @@ def merge_report_files(
     only the buckets touched by the batch are rewritten, through Spark's
     dynamic partition overwrite.  A touched bucket that ends up empty keeps
     one placeholder row with a null file name, which :func:`read_merged_table`
-    drops.  Returns the table after the merge.
+    drops.  The manifest records the number of buckets, and a merge with another
+    number is refused.  Returns the table after the merge.
     """
     spark = lines.sparkSession
     manifest_path = f"{table_path.rstrip('/')}/_landings"
@@ -105,9 +106,12 @@ def merge_report_files(
     latest = batch.groupBy("file_name", "bucket").agg(F.max(landing).alias("_l")).select(
         "file_name", "bucket", F.col("_l.landed_at").alias("landed_at"), F.col("_l.file_id").alias("file_id")
     )
-    manifest_schema = "file_name STRING, landed_at TIMESTAMP, file_id BIGINT, bucket INT"
+    manifest_schema = "file_name STRING, landed_at TIMESTAMP, file_id BIGINT, n_buckets INT, bucket INT"
     has_table = runtime.path_exists(spark, manifest_path)
     if has_table:
+        other = spark.read.schema(manifest_schema).parquet(manifest_path).where(F.col("n_buckets") != n_buckets).first()
+        if other:
+            raise ValueError(f"the table has {other.n_buckets} buckets, not {n_buckets}: {table_path}")
         old = spark.read.schema(manifest_schema).parquet(manifest_path).select(
             "file_name", F.struct("landed_at", "file_id").alias("_old")
         )
@@ -143,7 +147,7 @@ def merge_report_files(
         *[F.lit(None).cast(t).alias(c) for c, t in _merged_types(new_rows)], "bucket"
     )
     table_rows = table_rows.unionByName(placeholders)
-    manifest_rows = winners.select("file_name", "landed_at", "file_id", "bucket")
+    manifest_rows = winners.select("file_name", "landed_at", "file_id", F.lit(n_buckets).alias("n_buckets"), "bucket")
     if kept_manifest is not None:
         manifest_rows = kept_manifest.select(*manifest_rows.columns).unionByName(manifest_rows)
 
@@ -191,9 +195,10 @@ def read_merged_table(spark: SparkSession, table_path: str) -> DataFrame:
 def relanded_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     """File names that landed more than once, and whether the copies agree.
 
-    same_lines is true when every landing holds the same line texts at the
-    same line numbers.  Compared exactly and without collecting any file: per
-    (file_name, line_no), the line must occur once per landing with one text.
+    same_lines is true when every landing holds the same line texts in the
+    order of line_no.  Compared exactly and without collecting any file: per
+    file name and place in that order, the line must occur once per landing
+    with one text.
     """
     landing = F.struct("landed_at", "file_id")
     repeated = (
@@ -209,20 +214,25 @@ def relanded_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     copies = files.select("file_id", "file_name").join(
         repeated.select("file_name", "n_landings"), "file_name", "left_semi"
     )
+    in_order = Window.partitionBy("file_id").orderBy("line_no", "line")
     per_line = (
         lines.select("file_id", "line_no", "line")
+        .join(copies, "file_id", "left_semi")
+        .withColumn("_place", F.row_number().over(in_order))
         .join(copies, "file_id")
-        .groupBy("file_name", "line_no")
+        .groupBy("file_name", "_place")
         .agg(
             F.count(F.lit(1)).alias("_n"),
+            F.count("line").alias("_texts"),
             F.min("line").alias("_lo"),
             F.max("line").alias("_hi"),
         )
     )
+    one_text = (F.col("_texts") == 0) | ((F.col("_texts") == F.col("_n")) & (F.col("_lo") == F.col("_hi")))
     agree = (
         per_line.join(repeated.select("file_name", "n_landings"), "file_name")
         .groupBy("file_name")
-        .agg(F.bool_and((F.col("_n") == F.col("n_landings")) & (F.col("_lo") == F.col("_hi"))).alias("_same"))
+        .agg(F.bool_and((F.col("_n") == F.col("n_landings")) & one_text).alias("_same"))
     )
     return repeated.join(agree, "file_name", "left").select(
         "file_name",
@@ -302,12 +312,11 @@ WITH r AS (
   FROM report_files GROUP BY file_name HAVING count(*) >= 2
 ), c AS (
   SELECT f.file_name, f.file_id,
-         coalesce((SELECT list(line ORDER BY line_no) FROM report_lines l WHERE l.file_id = f.file_id), []) AS lines,
-         coalesce((SELECT list(line_no ORDER BY line_no) FROM report_lines l WHERE l.file_id = f.file_id), []) AS nos
+         coalesce((SELECT list(line ORDER BY line_no, line) FROM report_lines l WHERE l.file_id = f.file_id), []) AS lines
   FROM report_files f WHERE f.file_name IN (SELECT file_name FROM r)
 )
 SELECT r.file_name, r.n_landings, r.first_file_id, r.first_landed_at, r.last_landed_at,
-       (SELECT count(DISTINCT (lines, nos)) = 1 FROM c WHERE c.file_name = r.file_name) AS same_lines
+       (SELECT count(DISTINCT lines) = 1 FROM c WHERE c.file_name = r.file_name) AS same_lines
 FROM r
 """
 

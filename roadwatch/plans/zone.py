@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.columns import segment_bit, speed_from_extent
-from roadwatch.operators.sequences import DEFAULT_CHUNK_SECONDS, gap_sessions
+from roadwatch.operators.sequences import DEFAULT_CHUNK_SECONDS, gap_sessions, greatest_before, time_chunk
 from roadwatch.schema import (
     AVG_SPEED_LIMIT_MPH,
     SESSION_GAP_S,
@@ -22,6 +22,9 @@ from roadwatch.schema import (
 )
 from roadwatch.sources import tables
 
+# Segments in one mask; wider zones use several.
+MASK_BITS = 64
+
 AVG_SPEED_COLUMNS = ("time1", "time2", "vid", "xway", "dir", "avg_speed")
 
 
@@ -29,6 +32,14 @@ def _time_micros(time_s):
     return time_s.cast("long") * F.lit(1_000_000)
 
 
+def _segment_mask(first_seg: int, one_of_several: bool):
+    """The bit of a report's segment in the mask that starts at ``first_seg``."""
+    bit = segment_bit(F.col("seg"), first_seg)
+    if not one_of_several:
+        return bit
+    return F.when(F.col("seg").between(first_seg, first_seg + MASK_BITS - 1), bit).otherwise(F.lit(0).cast("long"))
+
+
 def zone_sessions(
     reports: DataFrame,
     first_seg: int = ZONE_FIRST_SEG,
@@ -46,6 +57,7 @@ def zone_sessions(
     zone = reports.where(
         F.col("seg").between(first_seg, last_seg) & F.col("pos").isNotNull()
     )
+    masks = {f"seg_mask_{k}": _segment_mask(first_seg + k, n_segs > MASK_BITS) for k in range(0, n_segs, MASK_BITS)}
     s = gap_sessions(
         zone,
         ZONE_KEY,
@@ -55,13 +67,13 @@ def zone_sessions(
             ("time1", "min", F.col("time_s")),
             ("time2", "max", F.col("time_s")),
             ("n_reports", "count", F.lit(1)),
-            ("seg_mask", "bit_or", segment_bit(F.col("seg"), first_seg)),
+            *((name, "bit_or", mask) for name, mask in masks.items()),
             ("min_pos", "min", F.col("pos")),
             ("max_pos", "max", F.col("pos")),
         ],
         chunk_width_s=chunk_width_s,
     )
-    n_segments = F.bit_count(F.col("seg_mask")).cast("int")
+    n_segments = sum((F.bit_count(name) for name in masks), F.lit(0)).cast("int")
     return s.select(
         "time1",
         "time2",
@@ -154,6 +166,40 @@ def vehicle_trips(
     )
 
 
+def zone_reports_with_lateness(
+    reports: DataFrame, gap_s: int = SESSION_GAP_S, chunk_width_s: int = DEFAULT_CHUNK_SECONDS
+) -> DataFrame:
+    """The zone's reports, each with ``late``: received once its session was over.
+
+    The clock of the feed is the greatest time_s received before a report, from
+    any vehicle in the zone (by arrived_at, then seq).  A report is late if the
+    clock has moved ``gap_s`` or more past it.
+    """
+    zone = reports.where(F.col("seg").between(ZONE_FIRST_SEG, ZONE_LAST_SEG) & F.col("pos").isNotNull())
+    received = time_chunk(F.unix_seconds("arrived_at"), chunk_width_s)
+    marked = greatest_before(zone, [], [F.col("arrived_at"), F.col("seq")], F.col("time_s"), received, "_clock")
+    late = F.col("time_s").cast("long") + gap_s <= F.col("_clock")
+    return marked.withColumn("late", F.coalesce(late, F.lit(False))).drop("_clock")
+
+
+def avg_speed_without_late(reports: DataFrame) -> DataFrame:
+    """Average speed of covering passes when late reports are dropped."""
+    return avg_speed(zone_reports_with_lateness(reports).where("not late"))
+
+
+def late_report_count(reports: DataFrame) -> DataFrame:
+    """How many of the zone's reports come too late for their session: ``late_rows``."""
+    return zone_reports_with_lateness(reports).agg(F.count_if("late").alias("late_rows"))
+
+
+def avg_speed_without_late_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return avg_speed_without_late(tables.position_reports(spark, folder))
+
+
+def late_report_count_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return late_report_count(tables.position_reports(spark, folder))
+
+
 def zone_sessions_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return zone_sessions(tables.position_reports(spark, folder))
 

@@ -4,9 +4,11 @@ Stateless reports (speed fines) are plain filters.  Reports that follow a
 vehicle's reports in arrival order (accidents, zone runs, late reports) keep a
 small state per key with ``applyInPandasWithState``; the de-duplicated feed
 is a streaming aggregate per distinct report in Spark's own state store.
-Average-speed sessions are built by report time and emitted once the arrival
-watermark shows that no late report can still join them (see
-:func:`roadwatch.streaming.state.zone_sessions`).
+Average-speed sessions are built by report time and stay open until the
+end-of-feed marker, so that no report comes too late for its session.  A feed
+that never ends needs ``allowed_lateness_s``: sessions are then emitted that
+long after they could last grow, a report that comes later starts a session of
+its own, and one that arrives behind the arrival watermark is left out.
 
 Single-output streams write to a Parquet sink whose commit log, together
 with the checkpoint, makes each micro-batch land exactly once across stops
@@ -22,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -56,19 +58,12 @@ from roadwatch.schema import (
 )
 from roadwatch.sources.lines import InvalidReportLine, parse_lines, select_where
 from roadwatch.streaming import state as st
-from roadwatch.streaming.feed import is_line_marker, is_report_marker
+from roadwatch.streaming.feed import END_OF_FEED_AT, is_line_marker, is_report_marker
 
 # Arrival order of the typed feed and of landed lines.
 FEED_ARRIVAL = ("arrived_at", "seq")
 LINE_ARRIVAL = ("landed_at", "file_id", "line_no")
 
-# How late a report may arrive after its report time and still join its
-# session.  Sessions are emitted this long after they could last grow.  The
-# typed feed delivers reports within hours; a landed file can hold reports
-# weeks old, so line streams allow more than the whole span of report times.
-DEFAULT_ALLOWED_LATENESS_S = 3 * 24 * 3600
-LINE_ALLOWED_LATENESS_S = 35 * 24 * 3600
-
 # Delay of the arrival-time watermark behind the latest arrival seen.
 ARRIVAL_WATERMARK_DELAY = "1 second"
 
@@ -178,6 +173,11 @@ def late_reports_stream(feed: DataFrame) -> DataFrame:
     )
 
 
+def _exact_position() -> list[Column]:
+    """``pos`` without nulls, which pandas would turn into floats, and ``has_pos``."""
+    return [F.coalesce("pos", F.lit(0).cast("long")).alias("pos"), F.col("pos").isNotNull().alias("has_pos")]
+
+
 def accidents_stream(
     reports: DataFrame, strict: bool = False, order: Sequence[str] = FEED_ARRIVAL, n: int = STOP_REPORTS
 ) -> DataFrame:
@@ -189,7 +189,7 @@ def accidents_stream(
     rows = reports.where(F.col("vid").isNotNull())
     if not strict:
         rows = rows.where(F.col("speed") == 0)
-    rows = rows.select("vid", "dir", "time_s", "speed", "pos", "xway", "seg", *order)
+    rows = rows.select("vid", "dir", "time_s", "speed", *_exact_position(), "xway", "seg", *order)
     return rows.groupBy("vid", "dir").applyInPandasWithState(
         st.stop_frames(n, strict, order, ACCIDENT_COLUMNS),
         ACCIDENT_SCHEMA,
@@ -219,19 +219,32 @@ def zone_run_fines_stream(
     )
 
 
+def _with_clock(reports: DataFrame, arrival_col: str, allowed_lateness_s: int | None) -> DataFrame:
+    """The reports with the watermark that completes sessions, on ``_clock``.
+
+    Without an allowed lateness the clock stands still until the end-of-feed
+    marker, so Spark never takes a report for late.
+    """
+    clock = F.col(arrival_col)
+    if allowed_lateness_s is None:
+        ended = F.col("vid").isNull() & (clock >= F.lit(END_OF_FEED_AT))
+        clock = F.when(ended, clock).otherwise(F.timestamp_seconds(F.lit(24 * 3600)))
+    return reports.withColumn("_clock", clock).withWatermark("_clock", ARRIVAL_WATERMARK_DELAY)
+
+
 def _zone_session_stream(
     reports: DataFrame,
     arrival_col: str,
     only_covering: bool,
     min_avg_mph: float | None,
     schema: T.StructType,
-    allowed_lateness_s: int,
+    allowed_lateness_s: int | None,
 ) -> DataFrame:
     zone = F.col("seg").between(ZONE_FIRST_SEG, ZONE_LAST_SEG) & F.col("pos").isNotNull()
     rows = (
-        reports.withWatermark(arrival_col, ARRIVAL_WATERMARK_DELAY)
+        _with_clock(reports, arrival_col, allowed_lateness_s)
         .where(zone | F.col("vid").isNull())
-        .select("vid", "xway", "dir", "time_s", "seg", "pos", arrival_col)
+        .select("vid", "xway", "dir", "time_s", "seg", "pos", "_clock")
     )
     fn = st.zone_sessions(
         ZONE_FIRST_SEG,
@@ -249,7 +262,7 @@ def _zone_session_stream(
 
 
 def zone_sessions_stream(
-    reports: DataFrame, arrival_col: str = "arrived_at", allowed_lateness_s: int = DEFAULT_ALLOWED_LATENESS_S
+    reports: DataFrame, arrival_col: str = "arrived_at", allowed_lateness_s: int | None = None
 ) -> DataFrame:
     """Every zone gap session, once complete (by report time, no report dropped)."""
     return _zone_session_stream(reports, arrival_col, False, None, ZONE_SESSION_SCHEMA, allowed_lateness_s)
@@ -259,7 +272,7 @@ def avg_speed_stream(
     reports: DataFrame,
     min_avg_mph: float | None = None,
     arrival_col: str = "arrived_at",
-    allowed_lateness_s: int = DEFAULT_ALLOWED_LATENESS_S,
+    allowed_lateness_s: int | None = None,
 ) -> DataFrame:
     """Covering passes with their average speed, once complete (optionally fines only)."""
     return _zone_session_stream(reports, arrival_col, True, min_avg_mph, AVG_SPEED_SCHEMA, allowed_lateness_s)
@@ -389,7 +402,7 @@ def _tag(report: str, df: DataFrame, extra: Sequence[T.StructField] = ()) -> Dat
 
 
 def _report_streams(
-    typed: DataFrame, order: Sequence[str], arrival_col: str, allowed_lateness_s: int,
+    typed: DataFrame, order: Sequence[str], arrival_col: str, allowed_lateness_s: int | None,
     extra: Sequence[T.StructField] = (),
 ) -> DataFrame:
     """The three reports of one typed stream, tagged and unioned.
@@ -400,9 +413,9 @@ def _report_streams(
     out_schema = T.StructType([*FANOUT_SCHEMA.fields, *extra])
     zone = F.col("seg").between(ZONE_FIRST_SEG, ZONE_LAST_SEG) & F.col("pos").isNotNull()
     stateful = (
-        typed.withWatermark(arrival_col, ARRIVAL_WATERMARK_DELAY)
+        _with_clock(typed, arrival_col, allowed_lateness_s)
         .where(zone | (F.col("speed") == 0) | F.col("vid").isNull())
-        .select("vid", "dir", "xway", "seg", "time_s", "speed", "pos", *dict.fromkeys([*order, arrival_col]))
+        .select("vid", "dir", "xway", "seg", "time_s", "speed", *_exact_position(), *order, "_clock")
         .groupBy("vid", "dir")
         .applyInPandasWithState(
             st.vehicle_reports(
@@ -454,7 +467,7 @@ def report_fanout_stream(
     feed: DataFrame,
     output_folder: str,
     checkpoint_root: str,
-    allowed_lateness_s: int = DEFAULT_ALLOWED_LATENESS_S,
+    allowed_lateness_s: int | None = None,
 ):
     """One read of the typed feed feeds speedfines, avgspeedfines and accidents.
 
@@ -544,7 +557,7 @@ def traffic_reports_stream(
     output_folder: str,
     checkpoint_root: str,
     on_error: str = "fail",
-    allowed_lateness_s: int = LINE_ALLOWED_LATENESS_S,
+    allowed_lateness_s: int | None = None,
 ):
     """The main job as a stream over landed lines.
 

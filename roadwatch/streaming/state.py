@@ -17,6 +17,10 @@ import numpy as np
 import pandas as pd
 
 from roadwatch.schema import MPS_TO_MPH
+from roadwatch.streaming.feed import END_OF_FEED_AT
+
+# Only the end-of-feed marker moves the watermark past this moment.
+END_OF_FEED_MS = int(END_OF_FEED_AT.timestamp() * 1000) - 60_000
 
 
 def _rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -30,11 +34,6 @@ def _is_marker(key) -> bool:
     return key[0] is None or (isinstance(key[0], float) and np.isnan(key[0]))
 
 
-def _nullable(values: pd.Series) -> np.ndarray:
-    """A column as float64 with NaN for null (exact for |values| < 2**53)."""
-    return pd.to_numeric(values, errors="coerce").astype("float64").to_numpy()
-
-
 # --------------------------------------------------------------------------
 # Last-N frames in arrival order (stopped vehicles)
 # --------------------------------------------------------------------------
@@ -44,7 +43,8 @@ def stop_frames(n: int, strict: bool, order: Sequence[str], out_columns: Sequenc
     """Rows that complete ``n`` received reports stopped at one position.
 
     Not strict: only zero-speed reports enter the frame.  Strict: every report
-    enters, and a moving or null-speed one breaks it.  State: the (time_s,
+    enters, and a moving or null-speed one breaks it.  ``has_pos`` tells a
+    missing position, so that ``pos`` stays an exact integer.  State: the (time_s,
     pos) of the last n - 1 reports that entered, as JSON.
     """
     order = list(order)
@@ -64,26 +64,26 @@ def stop_frames(n: int, strict: bool, order: Sequence[str], out_columns: Sequenc
         order_idx = np.lexsort([rows[c].to_numpy() for c in reversed(order)])
         rows = rows.iloc[order_idx].reset_index(drop=True)
         stopped = stopped[order_idx]
-        pos = _nullable(rows["pos"])
-        value = np.where(stopped, pos, np.nan)
+        pos = rows["pos"].to_numpy(dtype="int64")
+        placed = stopped & rows["has_pos"].to_numpy(dtype=bool)
         times = rows["time_s"].to_numpy(dtype="int64")
 
         prev = json.loads(state.get[0]) if state.exists else []
         p_times = np.array([p[0] for p in prev], dtype="int64")
-        p_vals = np.array([np.nan if p[1] is None else p[1] for p in prev], dtype="float64")
-        all_vals = np.concatenate([p_vals, value])
+        all_vals = np.concatenate([np.array([p[1] or 0 for p in prev], dtype="int64"), pos])
+        all_placed = np.concatenate([np.array([p[1] is not None for p in prev], dtype=bool), placed])
         all_times = np.concatenate([p_times, times])
         m = len(prev)
         idx = np.arange(m, len(all_vals))
-        ok = ~np.isnan(all_vals[idx]) & (idx >= n - 1)
+        ok = all_placed[idx] & (idx >= n - 1)
         for k in range(1, n):
             back = np.clip(idx - k, 0, None)
-            ok &= all_vals[back] == all_vals[idx]
+            ok &= all_placed[back] & (all_vals[back] == all_vals[idx])
         hits = idx[ok]
         keep = min(n - 1, len(all_vals))
         tail = [
-            [int(t), None if np.isnan(v) else int(v)]
-            for t, v in zip(all_times[len(all_vals) - keep:], all_vals[len(all_vals) - keep:])
+            [int(all_times[i]), int(all_vals[i]) if all_placed[i] else None]
+            for i in range(len(all_vals) - keep, len(all_vals))
         ]
         state.update((json.dumps(tail),))
         if len(hits) == 0:
@@ -236,7 +236,7 @@ def zone_sessions(
     first_seg: int,
     n_segments: int,
     gap_s: int,
-    allowed_lateness_s: int,
+    allowed_lateness_s: int | None,
     base_epoch_s: int,
     only_covering: bool,
     min_avg_mph: float | None,
@@ -246,13 +246,15 @@ def zone_sessions(
 
     A session is complete when the arrival watermark is past its last report
     time plus the gap plus ``allowed_lateness_s``: no report that arrives
-    later than that can still fall within the gap of it.  The end-of-feed
-    marker completes every session.  State: the key's open sessions as JSON
+    later than that can still fall within the gap of it.  Without an allowed
+    lateness only the end-of-feed marker completes sessions.  State: the key's open sessions as JSON
     lists [time1, time2, n_reports, seg_mask, min_pos, max_pos].
     """
     full_mask = (1 << n_segments) - 1
 
     def done_at_ms(session) -> int:
+        if allowed_lateness_s is None:
+            return END_OF_FEED_MS
         return (base_epoch_s + session[1] + gap_s + allowed_lateness_s) * 1000
 
     def emit(key, sessions):
@@ -357,7 +359,7 @@ def vehicle_reports(
     zone_first_seg: int,
     zone_last_seg: int,
     gap_s: int,
-    allowed_lateness_s: int,
+    allowed_lateness_s: int | None,
     base_epoch_s: int,
     stop_reports: int,
     out_columns: Sequence[str],
@@ -405,7 +407,7 @@ def vehicle_reports(
         zone_rows = rows
         if not rows.empty:
             seg = pd.to_numeric(rows["seg"], errors="coerce")
-            inside = seg.between(zone_first_seg, zone_last_seg) & rows["pos"].notna()
+            inside = seg.between(zone_first_seg, zone_last_seg) & rows["has_pos"]
             zone_rows = rows[inside.fillna(False).to_numpy(dtype=bool)]
         xways = set(stored["zone"].keys())
         if not zone_rows.empty:
