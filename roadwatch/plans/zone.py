@@ -250,6 +250,21 @@ SELECT time1, time2, vid, xway, dir,
 FROM ({ZONE_SESSIONS_SQL}) WHERE covered
 """
 
+# The zone's reports with the greatest time received before each.
+_CLOCK_SQL = """
+SELECT *, max(time_s) OVER (ORDER BY arrived_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+FROM position_reports WHERE seg BETWEEN 52 AND 56 AND pos IS NOT NULL
+"""
+
+LATE_REPORT_COUNT_SQL = f"""
+SELECT count(*) FILTER (WHERE CAST(time_s AS BIGINT) + 180 <= clock) AS late_rows FROM ({_CLOCK_SQL})
+"""
+
+AVG_SPEED_WITHOUT_LATE_SQL = AVG_SPEED_SQL.replace(
+    "FROM position_reports",
+    f"FROM (SELECT * FROM ({_CLOCK_SQL}) WHERE coalesce(CAST(time_s AS BIGINT) + 180 > clock, true))",
+)
+
 AVG_SPEED_FINES_SQL = f"SELECT * FROM ({AVG_SPEED_SQL}) WHERE avg_speed > 60"
 
 ZONE_SUMMARY_SQL = f"""

@@ -54,6 +54,8 @@ CASES = {
     "export_lines": (ingest.export_lines_from_tables, ingest.EXPORT_LINES_SQL),
     "land_reports_table": (landing.land_reports_table_from_tables, landing.LAND_REPORTS_TABLE_SQL),
     "merge_report_files": (landing.merge_report_files_from_tables, landing.MERGE_REPORT_FILES_SQL),
+    "avg_speed_without_late": (zone.avg_speed_without_late_from_tables, zone.AVG_SPEED_WITHOUT_LATE_SQL),
+    "late_report_count": (zone.late_report_count_from_tables, zone.LATE_REPORT_COUNT_SQL),
     "relanded_files": (landing.relanded_files_from_tables, landing.RELANDED_FILES_SQL),
     "file_landing_delay": (landing.file_landing_delay_from_tables, landing.FILE_LANDING_DELAY_SQL),
     "report_fanout": (jobs.report_fanout_from_tables, jobs.REPORT_FANOUT_SQL),
