@@ -1,13 +1,23 @@
-"""Lines that repeat over a corpus, found by a segment-partition edit join.
+"""Lines that repeat over a corpus, found by segment-partition edit joins.
 
 Of lines that are equal but for a few edits only the first stays, in the order
-of ``doc_id`` and place.  A line within t edits of another must hold one of the
-other's t+1 segments unchanged and nearly in place.  So every distinct line
-gives the hashes of its segments, and looks up the substrings that could be a
-segment of a line of its own or a slightly smaller length.  A parity sketch of
-the letter pairs, where one edit turns at most four bits, keeps unlike lines
-that share a segment from being paired; the rest is verified by a bit-parallel
-edit distance along a band of diagonals.
+of ``doc_id`` and place.  Two lines are alike within one edit of a character, or
+within one edit of a word for every ten words of the shorter line.
+
+* A line within t edits of another must hold one of the other's t+1 segments
+  unchanged.  So every distinct line gives the hashes of its segments, and looks
+  up the substrings that could be a segment of a line like it.
+* For characters the segments are also nearly in place.  For words every run as
+  long as a segment is looked up, whatever its place, which takes time in
+  proportion to the line; a table of bits drops nearly all runs that are
+  nobody's segment.
+* A parity sketch of the letter pairs or words, where one edit turns only a few
+  bits, keeps unlike lines that share a segment from being paired; the rest is
+  verified by the edit distance.
+* Lines that share a segment of words are first compared with the earliest of
+  them; only those that it does not explain meet the others.
+
+Characters of scripts written without spaces count as words.
 
 Rules for odd rows: null texts stay null and empty texts empty.  Lines of under
 ``MIN_CHARS`` characters are left alone, since so short lines repeat by chance.
@@ -17,15 +27,22 @@ that share an id share its places, and equal rows all stay.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadwatch.llm.text import documents, map_batches, mix, read_table, staged
+from roadwatch.llm.text import WordHashes, documents, map_batches, mix, read_table, staged
 
 MAX_EDITS = 1
+# A line of this many words can have one of them exchanged, one of twice as many two.
+WORDS_PER_EDIT = 10
+# From here on the edits of words cover every edit of one character.
+LONG_LINE_WORDS = 33
 MIN_CHARS = 20
 LAST_ID = (1 << 63) - 1
 # Slots for the lines whose texts are needed; bounds the table sent to all executors.
@@ -35,8 +52,23 @@ SLICE_LINES = 1000
 # An odd factor and its inverse modulo 2**64, for hashes of substrings.
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
+# Words in a segment, by the tens of words in a line, from one on.
+SEGMENT_WORDS = np.array([5, 6, 7, 8])
+# The table of bits for segments of words; bounds what is sent to all executors.
+BIT_TABLE = 27
+# A word, or one character of a script that is written without spaces.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
 
 SEGMENT_SCHEMA = T.StructType([T.StructField("segment", T.LongType()), T.StructField("key", T.LongType()), T.StructField("sketch", T.LongType())])
+WORD_SEGMENT_SCHEMA = T.StructType(
+    [
+        *SEGMENT_SCHEMA,
+        T.StructField("n_words", T.IntegerType()),
+        T.StructField("doc", T.LongType()),
+        T.StructField("place", T.IntegerType()),
+    ]
+)
 PAIR_SCHEMA = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
 
 
@@ -104,38 +136,93 @@ def probed_segments(block: LineBlock, edits: int):
                 yield rows, block.segment_hashes(rows, low[rows] + step, size[rows], length[rows], i)
 
 
-def within_edits(a: str, b: str, edits: int) -> bool:
-    """Whether two texts are at most ``edits`` insertions, deletions or exchanges apart.
+def within_edits(a: Sequence, b: Sequence, edits: int) -> bool:
+    """Whether two texts or lists are at most ``edits`` insertions, deletions or exchanges apart.
 
-    Bit k of a state stands for the diagonal k - edits: so many more characters
-    of ``a`` than of ``b`` are used up.  There is a state for each number of
-    errors, and all diagonals of the band move on at once.
+    Diagonal k pairs a[i] with b[i + k].  For each number of edits it is known how
+    much of ``a`` every diagonal can use up; equal items lead on for free.
     """
-    if abs(len(a) - len(b)) > edits:
-        return False
-    start = 0
-    while start < min(len(a), len(b)) and a[start] == b[start]:
-        start += 1
-    a, b = a[start:], b[start:]
-    band = (1 << (2 * edits + 1)) - 1
-    # With e errors up to e characters of ``a`` can be left out at once.
-    states = [((1 << (e + 1)) - 1) << edits & band for e in range(edits + 1)]
-    for i, letter in enumerate(b):
-        equal = 0
-        for k in range(2 * edits + 1):
-            at = i + k - edits
-            if 0 <= at < len(a) and a[at] == letter:
-                equal |= 1 << k
-        last = before = 0
-        for e, state in enumerate(states):
-            moved = state & equal
-            if e:
-                moved |= last | last >> 1 | before << 1
-            last, before = state, moved & band
-            states[e] = before
-        if not states[-1]:
-            return False
-    return bool(states[-1] >> (len(a) - len(b) + edits) & 1)
+    goal = len(b) - len(a)
+    reach = {0: 0}
+    for used in range(edits + 1):
+        last, reach = reach, {}
+        # Diagonals from which the edits left over do not lead to the end are left out.
+        for k in range(max(-used, goal - edits + used), min(used, goal + edits - used) + 1):
+            at = max(last.get(k, -2) + 1, last.get(k + 1, -2) + 1, last.get(k - 1, -2)) if used else 0
+            if at < 0:
+                continue
+            end = min(len(a), len(b) - k)
+            at = min(at, end)
+            while at < end and a[at] == b[at + k]:
+                at += 1
+            if k == goal and at == len(a):
+                return True
+            reach[k] = at
+    return False
+
+
+def line_words(line: str) -> list[str]:
+    return line.split() if line.isascii() else WORD.findall(line)
+
+
+def within_word_edits(a: str, b: str) -> bool:
+    """Whether the lines are alike but for one word in ``WORDS_PER_EDIT`` of the shorter one."""
+    found = line_words(a), line_words(b)
+    return within_edits(*found, min(map(len, found)) // WORDS_PER_EDIT)
+
+
+class WordRuns:
+    """Hashes of the runs of words of several lines, each of ``WORDS_PER_EDIT`` words at least."""
+
+    def __init__(self, hashes: np.ndarray, lengths: np.ndarray):
+        self.lengths, self.starts = lengths, np.cumsum(lengths) - lengths
+        self.hashes = hashes
+        self.runs = np.zeros((len(SEGMENT_WORDS), len(hashes)), np.uint64)
+        total = np.zeros(len(hashes), np.uint64)
+        for i in range(SEGMENT_WORDS[-1]):
+            # An odd factor for each place keeps the order of the words.
+            total[: len(hashes) - i] += hashes[i:] * np.uint64(FACTOR * (2 * i + 1) % 2**64)
+            if i + 1 >= SEGMENT_WORDS[0]:
+                self.runs[i + 1 - SEGMENT_WORDS[0]] = total
+
+    @staticmethod
+    def kind(length: np.ndarray) -> np.ndarray:
+        """Which of the segment sizes lines of this length have."""
+        return np.minimum(length // WORDS_PER_EDIT, len(SEGMENT_WORDS)) - 1
+
+    @staticmethod
+    def length_class(length: np.ndarray) -> np.ndarray:
+        """Lines of like length share a class or have neighbouring ones."""
+        return np.floor(3 * np.log2(length)).astype(np.int64)
+
+    def tagged(self, at: np.ndarray, kind: np.ndarray, length_class: np.ndarray) -> np.ndarray:
+        return mix(self.runs[kind, at] + mix((length_class * 8 + kind + 1).astype(np.uint64)))
+
+    def sketches(self) -> np.ndarray:
+        """Parities of how many words of each line fall on each of 64 bits."""
+        return np.bitwise_xor.reduceat(np.uint64(1) << (mix(self.hashes) >> np.uint64(58)), self.starts)
+
+    def own(self) -> tuple[np.ndarray, np.ndarray]:
+        """Line numbers and hashes of every line's own segments, one more than its edits."""
+        count = self.lengths // WORDS_PER_EDIT + 1
+        rows = np.repeat(np.arange(len(count)), count)
+        number = np.arange(len(rows)) - np.repeat(np.cumsum(count) - count, count)
+        kind = self.kind(self.lengths)[rows]
+        return rows, self.tagged(self.starts[rows] + number * SEGMENT_WORDS[kind], kind, self.length_class(self.lengths)[rows])
+
+    def probed(self):
+        """Line numbers and hashes of all runs that a line as long or shorter could have as a segment."""
+        # The shortest line whose edits allow for the difference in length.
+        least = np.maximum(WORDS_PER_EDIT, self.lengths * WORDS_PER_EDIT // (WORDS_PER_EDIT + 1))
+        rows = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        left = np.repeat(self.starts + self.lengths, self.lengths) - np.arange(len(rows))
+        kinds, classes = ([of(least), of(self.lengths)] for of in (self.kind, self.length_class))
+        for i in (0, 1):
+            for j in (0, 1):
+                # Where both lengths have the same kind or class it is taken once.
+                new = ((i == 1) | (kinds[0] != kinds[1])) & ((j == 1) | (classes[0] != classes[1]))
+                at = np.flatnonzero(new[rows] & (left >= SEGMENT_WORDS[kinds[i]][rows]))
+                yield rows[at], self.tagged(at, kinds[i][rows[at]], classes[j][rows[at]])
 
 
 def corpus_lines(docs: DataFrame) -> DataFrame:
@@ -147,12 +234,15 @@ def corpus_lines(docs: DataFrame) -> DataFrame:
 
 
 def segments(docs: DataFrame, hashes, edits: int) -> DataFrame:
-    """The given hashes of every distinct line, grouped by hash."""
+    """The given hashes of every distinct line that is not long, grouped by hash."""
 
     def cut(batch: pa.RecordBatch):
         _, first = np.unique(batch["key"].to_numpy(), return_index=True)
         for start in range(0, len(first), SLICE_LINES):
             some = batch.take(pa.array(first[start : start + SLICE_LINES]))
+            some = some.filter(pa.array([len(line_words(line)) < LONG_LINE_WORDS for line in some["line"].to_pylist()], pa.bool_()))
+            if some.num_rows == 0:
+                continue
             key, block = some["key"].to_numpy(), LineBlock(some["line"].to_pylist())
             sketch = block.pair_sketches().view(np.int64)
             rows, found = (np.concatenate(part) for part in zip(*hashes(block, edits), strict=True))
@@ -163,12 +253,17 @@ def segments(docs: DataFrame, hashes, edits: int) -> DataFrame:
 
 
 def similar_lines(docs: DataFrame, edits: int) -> DataFrame:
-    """Pairs of keys of different lines within so many edits."""
+    """Pairs of keys of different lines within so many edits of characters; long lines are left out."""
     index = segments(docs, own_segments, edits).alias("i")
     probes = segments(docs, probed_segments, edits).alias("p")
     differing = F.bit_count(F.col("i.sketch").bitwiseXOR(F.col("p.sketch")))
     joined = index.join(probes, (F.col("i.segment") == F.col("p.segment")) & (F.col("i.key") != F.col("p.key")) & (differing <= 4 * edits))
-    pairs = staged(joined.select(F.least("i.key", "p.key").alias("a"), F.greatest("i.key", "p.key").alias("b")).distinct(), "line-pairs")
+    return verified(joined.select(F.least("i.key", "p.key").alias("a"), F.greatest("i.key", "p.key").alias("b")), docs, lambda a, b: within_edits(a, b, edits))
+
+
+def verified(pairs: DataFrame, docs: DataFrame, alike: Callable[[str, str], bool]) -> DataFrame:
+    """The pairs of keys whose lines are alike."""
+    pairs = staged(pairs.distinct(), "line-pairs")
     # At most KEY_SLOTS numbers; they keep most other lines out of the shuffle.
     keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b"))
     slots = F.broadcast(keys.select(F.pmod("key", F.lit(KEY_SLOTS)).alias("slot")).distinct())
@@ -178,17 +273,86 @@ def similar_lines(docs: DataFrame, edits: int) -> DataFrame:
         pairs = pairs.join(texts.select(F.col("key").alias(name), F.col("line").alias(f"line_{name}")), name)
 
     def verify(batch: pa.RecordBatch):
-        near = pa.array([within_edits(a.as_py(), b.as_py(), edits) for a, b in zip(batch["line_a"], batch["line_b"], strict=True)], pa.bool_())
+        near = pa.array([alike(a.as_py(), b.as_py()) for a, b in zip(batch["line_a"], batch["line_b"], strict=True)], pa.bool_())
         return {"a": batch["a"].filter(near), "b": batch["b"].filter(near)}
 
     return map_batches(pairs, verify, PAIR_SCHEMA)
 
 
+def word_segments(docs: DataFrame, hashes: Callable) -> DataFrame:
+    """The given hashes of every line with enough words, with the line's first place."""
+
+    def cut(batch: pa.RecordBatch):
+        order = np.lexsort((batch["place"].to_numpy(), batch["doc"].to_numpy()))
+        first = order[np.unique(batch["key"].to_numpy()[order], return_index=True)[1]]
+        known = WordHashes()
+        for start in range(0, len(first), SLICE_LINES):
+            some = batch.take(pa.array(first[start : start + SLICE_LINES]))
+            found = [line_words(line) for line in some["line"].to_pylist()]
+            enough = np.array([len(one) >= WORDS_PER_EDIT for one in found])
+            if not enough.any():
+                continue
+            found = [one for one in found if len(one) >= WORDS_PER_EDIT]
+            lengths = np.array([len(one) for one in found])
+            block = WordRuns(known.of([word for one in found for word in one]), lengths)
+            columns = {name: some[name].to_numpy()[enough] for name in ("key", "doc", "place")}
+            columns |= {"sketch": block.sketches().view(np.int64), "n_words": lengths.astype(np.int32)}
+            rows, segment = hashes(block)
+            yield {"segment": segment.view(np.int64)} | {name: column[rows] for name, column in columns.items()}
+
+    return map_batches(corpus_lines(docs).select("key", "line", "doc", "place"), cut, WORD_SEGMENT_SCHEMA)
+
+
+def bit_table(segments: DataFrame) -> np.ndarray:
+    """A bit for every slot that a segment falls on, in 64-bit words."""
+    slot = F.shiftrightunsigned("segment", 64 - BIT_TABLE)
+    bits = segments.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.expr(f"bit_or(shiftleft(1L, cast(shiftrightunsigned(segment, {64 - BIT_TABLE}) & 63 as int)))").alias("bits"))
+    found, table = bits.toArrow(), np.zeros(1 << (BIT_TABLE - 6), np.int64)
+    table[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return table.view(np.uint64)
+
+
+def may_be_alike(a: str, b: str) -> Column:
+    """Whether lengths and sketches of two lines allow so few edits of words."""
+    edits = F.floor(F.least(f"{a}.n_words", f"{b}.n_words") / WORDS_PER_EDIT)
+    differing = F.bit_count(F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch")))
+    return (F.abs(F.col(f"{a}.n_words") - F.col(f"{b}.n_words")) <= edits) & (differing <= 2 * edits)
+
+
+def lines_with_like_words(docs: DataFrame) -> DataFrame:
+    """Pairs of keys of lines that are alike but for a few words; each line that an earlier one is like is in a pair with such a one."""
+    own = staged(word_segments(docs, WordRuns.own), "word-segments")
+    table = docs.sparkSession.sparkContext.broadcast(bit_table(own))
+
+    def probed(block: WordRuns):
+        kept = []
+        for rows, found in block.probed():
+            slot = found >> np.uint64(64 - BIT_TABLE)
+            here = (table.value[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+            kept.append((rows[here], found[here]))
+        return tuple(np.concatenate(part) for part in zip(*kept, strict=True))
+
+    line = F.struct("doc", "place", "key", "sketch", "n_words")
+    every = own.withColumn("own", F.lit(True)).unionByName(word_segments(docs, probed).withColumn("own", F.lit(False)))
+    every = every.repartition("segment").groupBy("segment", "key").agg(F.min(line).alias("line"), F.bool_or("own").alias("own"))
+    group = Window.partitionBy("segment")
+    shared = every.withColumn("first", F.min(F.when(F.col("own"), F.col("line"))).over(group)).withColumn("size", F.count("*").over(group))
+    shared = staged(shared.where("size > 1 and first is not null").drop("size"), "shared-segments")
+    # The later line of a pair comes first.
+    to_first = shared.where((F.col("key") != F.col("first.key")) & may_be_alike("line", "first"))
+    pairs = to_first.select(F.greatest("line", "first")["key"].alias("a"), F.least("line", "first")["key"].alias("b"))
+    explained = staged(verified(pairs, docs, within_word_edits), "like-lines")
+    later = shared.join(explained.select(F.col("a").alias("key")).distinct(), "key", "left_anti").select("segment", F.col("line").alias("later"), "own")
+    earlier = shared.where(F.col("key") != F.col("first.key")).select("segment", F.col("line").alias("earlier"), F.col("own").alias("own_too"))
+    others = later.join(earlier, "segment").where((F.col("later") > F.col("earlier")) & (F.col("own") | F.col("own_too")) & may_be_alike("later", "earlier"))
+    return explained.unionByName(verified(others.select(F.col("later.key").alias("a"), F.col("earlier.key").alias("b")), docs, within_word_edits))
+
+
 def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """Places of the lines that an earlier line repeats: ``doc``, ``place`` and ``key``."""
     lines = staged(corpus_lines(docs).select("doc", "place", "key"), "lines")
     firsts = staged(lines.groupBy("key").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("copies")), "first-lines")
-    pairs = similar_lines(docs, edits)
+    pairs = similar_lines(docs, edits).unionByName(lines_with_like_words(docs))
     for name in ("a", "b"):
         pairs = pairs.join(firsts.select(F.col("key").alias(name), F.col("first").alias(f"first_{name}")), name)
     later = pairs.select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("key")).distinct()

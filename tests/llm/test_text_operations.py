@@ -101,6 +101,33 @@ def test_only_the_first_of_like_lines_stays(docs):
     assert odd.columns == ["doc_id", "text", "lang", "score", "n_lines_removed"]
 
 
+def test_long_lines_with_a_few_exchanged_words_repeat(docs):
+    rows, expected = [], {}
+    for n_words in (10, 19, 20, 23, 39, 44, 60, 101, 400):
+        base = prose(n_words, n_words).split()
+        for edits in (n_words // 10, n_words // 10 + 1):
+            draw = random.Random(edits)
+            first = [f"{edits}{word}" for word in base]
+            changed = list(first)
+            for count, at in enumerate(sorted(draw.sample(range(n_words), edits), reverse=True)):
+                # Exchanged words, but one put in where there are several edits.
+                changed[at : at + (count != 1)] = ["exchanged"]
+            rows += [(len(rows), " ".join(first)), (len(rows) + 1, " ".join(changed))]
+            expected |= {len(rows) - 2: 0, len(rows) - 1: int(edits == n_words // 10)}
+    unspaced = "".join(chr(0x4E00 + 7 * i) for i in range(60))
+    rows += [(100, unspaced), (101, unspaced.replace(unspaced[20:24], "一二三四"))]
+    found = {row.doc_id: row.n_lines_removed for row in line_dedup.without_repeated_lines(docs(*rows)).collect()}
+    assert found == expected | {100: 0, 101: 1}
+
+
+def test_lines_unlike_the_first_of_their_group_meet_the_others(docs):
+    passage = prose(1, 12)
+    second = f"{prose(3, 12)} {passage} {prose(4, 12)}"
+    rows = [(1, f"{prose(5, 12)} {passage} {prose(6, 12)}"), (2, second), (3, second.replace(second.split()[0], "exchanged", 1).replace(second.split()[30], "too"))]
+    found = {row.doc_id: row.n_lines_removed for row in line_dedup.without_repeated_lines(docs(*rows)).collect()}
+    assert found == {1: 0, 2: 0, 3: 1}
+
+
 def test_components_equal_those_of_all_pairs(docs):
     draw, rows = random.Random(2), []
     for base in range(4):
