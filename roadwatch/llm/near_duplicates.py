@@ -191,53 +191,52 @@ def left_apart(
 ) -> DataFrame:
     """Pairs of a band that no link has joined yet and whose sketches allow one.
 
-    Documents outside the pivot's component meet all others of their band, in
-    blocks.  Pairs that fit in this many spanning forests of components are
+    Documents outside the pivot's component meet all others of their band, a block
+    of these and a block of those at a time.  Pairs that fit in this many spanning forests of components are
     given out, the most alike first; a row of nulls says that more were found.
     """
     component = components.select(F.col("id").alias("doc_id"), "component")
     members = (
-        banded.join(pivots.where("size > 2"), "band")
+        banded.join(pivots, "band")
         .join(component, "doc_id", "left")
         .select("band", "doc_id", "size", "pivot", F.coalesce("component", "doc_id").alias("component"))
         .join(component.select(F.col("doc_id").alias("pivot"), F.col("component").alias("main")), "pivot", "left")
         .withColumn("apart", F.col("component") != F.coalesce("main", "pivot"))
     )
     open_bands = members.groupBy("band").agg(F.bool_or("apart").alias("open"), F.sum(F.col("apart").cast("int")).alias("n_apart"))
-    n_blocks = F.ceil(F.col("size") / BLOCK_DOCUMENTS).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), n_blocks).cast("int")
-    placed = (
-        members.join(open_bands.where("open"), "band")
-        .withColumn("own", own)
-        .withColumn("block", F.explode(F.when(F.col("apart"), F.sequence(F.lit(0), n_blocks - 1)).otherwise(F.array("own"))))
-        .join(signed.select("doc_id", "n_shingles", "sketch"), "doc_id")
-        .select("band", "block", "doc_id", "component", "apart", (F.col("own") == F.col("block")).alias("here"), "n_shingles", "sketch")
-    )
+    own = [F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(size) / BLOCK_DOCUMENTS)).cast("int") for size in ("n_apart", "size")]
+    each = [F.explode(F.sequence(F.lit(0), F.ceil(F.col(size) / BLOCK_DOCUMENTS).cast("int") - 1)) for size in ("n_apart", "size")]
+    opened = members.join(open_bands.where("open"), "band").join(signed.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    columns = ["band", "doc_id", "component", "n_shingles", "sketch"]
+    outside = opened.where("apart").select(*columns, own[0].alias("block"), each[1].alias("other_block"), F.lit(True).alias("apart"))
+    placed = outside.unionByName(opened.select(*columns, each[0].alias("block"), own[1].alias("other_block"), F.lit(False).alias("apart")))
 
     def compare(group: pa.Table) -> pa.Table:
         ids, component, size = (group[name].to_numpy() for name in ("doc_id", "component", "n_shingles"))
-        apart, here = (group[name].to_numpy(zero_copy_only=False) for name in ("apart", "here"))
+        apart = group["apart"].to_numpy(zero_copy_only=False)
         bits = sketches(group["sketch"])
         firsts, seconds, unlike = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for i in np.flatnonzero(apart):
             differing = np.bitwise_count(bits ^ bits[i]).sum(axis=1)
-            near = here & (component != component[i]) & (differing <= most_differences(size, size[i], percent))
+            near = ~apart & (component != component[i]) & (differing <= most_differences(size, size[i], percent))
             found = np.flatnonzero(near & sizes_fit(size, size[i], percent))
             firsts.append(np.full(len(found), i))
             seconds.append(found)
             unlike.append(differing[found].astype(np.int64))
         first, second = np.concatenate(firsts), np.concatenate(seconds)
         order = np.argsort(np.concatenate(unlike), kind="stable")
-        kept, chosen = Forests(forests), []
+        kept, chosen, met = Forests(forests), [], set()
         for i, j in zip(first[order].tolist(), second[order].tolist(), strict=True):
-            if kept.takes(int(component[i]), int(component[j])):
-                chosen.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
-        # A pair of two documents apart is found from both sides.
-        if len(chosen) < len({(min(i, j), max(i, j)) for i, j in zip(first.tolist(), second.tolist(), strict=True)}):
+            pair = min(ids[i], ids[j]), max(ids[i], ids[j])
+            # A pair of two documents apart can be found from both sides.
+            if pair not in met and kept.takes(int(component[i]), int(component[j])):
+                chosen.append(pair)
+            met.add(pair)
+        if len(chosen) < len(met):
             chosen.append((None, None))
         return pa.table({"a": pa.array([a for a, _ in chosen], pa.int64()), "b": pa.array([b for _, b in chosen], pa.int64())})
 
-    return placed.groupBy("band", "block").applyInArrow(compare, PAIR_SCHEMA).distinct()
+    return placed.groupBy("band", "block", "other_block").applyInArrow(compare, PAIR_SCHEMA).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

@@ -10,7 +10,7 @@ import os
 import random
 import zlib
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -150,6 +150,18 @@ def test_components_equal_those_of_all_pairs(docs):
     assert {row.doc_id: row.n_shingles for row in found} == {i: len(s) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("size", [2, 7])
+def test_all_documents_of_a_band_that_no_link_joins_meet(spark, monkeypatch, size):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 2)
+    sketch = near_duplicates.odd_sketch(np.arange(50, dtype=np.uint64))
+    signed = spark.createDataFrame([(i, 50, bytearray(sketch)) for i in range(size)], "doc_id long, n_shingles long, sketch binary")
+    banded = spark.createDataFrame([(i, 1) for i in range(size)], "doc_id long, band long")
+    pivots = spark.createDataFrame([(1, size, 0)], "band long, size long, pivot long")
+    linked = spark.createDataFrame([], "id long, component long")
+    found = near_duplicates.left_apart(banded, pivots, linked, signed, 80, 64).collect()
+    assert {(row.a, row.b) for row in found} == {(a, b) for a, b in combinations(range(size), 2)}
+
+
 def test_near_duplicates_of_odd_rows(docs):
     found = near_duplicates.near_duplicates(docs(*ODD)).collect()
     assert Counter((row.doc_id, row.component_id, row.kept) for row in found) == Counter((i, i, True) for i, _ in ODD)
