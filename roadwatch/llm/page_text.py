@@ -2,8 +2,10 @@
 
 Every block of text passes points for its length and commas to the elements
 that hold it, fewer the further away they are.  A container's points are
-discounted by the share of its text that is links.  The best container is kept
-with those of its siblings that score well too; menus, page headers and
+discounted by the share of its text that is links.  If the best container lies in
+an article or in the page's main element, all of that is kept, however its text
+is dealt over sections; else the container is kept with those of its siblings
+that score well too.  Menus, page headers and
 footers, sidebars, notices, adverts, forms, scripts and reader comments never
 count.
 
@@ -145,6 +147,15 @@ class Page:
             node = self.parents[node]
         return node > 0
 
+    def whole(self, node: int) -> int:
+        """The outermost article around an element, else the main element, else the element itself."""
+        found = {}
+        above = node
+        while above:
+            found[self.tags[above]] = above
+            above = self.parents[above]
+        return found.get("article", found.get("main", node))
+
     def container(self, node: int) -> int:
         """The element that holds a paragraph, or the element itself if it is one that holds several."""
         return self.parents[node] if self.tags[node] in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre", "dt", "dd") else node
@@ -174,9 +185,9 @@ class Page:
         if not self.blocks:
             return ""
         scores = self.scores()
-        best = max(range(len(scores)), key=lambda i: (scores[i], -i))
+        best = self.whole(max(range(len(scores)), key=lambda i: (scores[i], -i)))
         kept = {best}
-        if best and self.tags[best] != "article":
+        if best and self.tags[best] not in ("article", "main"):
             bar = max(10.0, SIBLING_SHARE * scores[best])
             for node in range(1, len(scores)):
                 if self.parents[node] == self.parents[best] and (scores[node] >= bar or self.tags[node] in ("p", "h1")):

@@ -241,3 +241,12 @@ def test_empty_tables(docs):
     assert line_dedup.without_repeated_lines(empty).count() == 0
     assert license_scan.scan_licenses(empty).count() == 0
     assert context_mixing.score_documents(empty, context_mixing.is_held_out()).count() == 0
+def test_long_articles_keep_their_short_sections():
+    paragraphs = [f"Paragraph {i}, with commas, and more, {prose(i, 60)}" for i in range(15)]
+    sections = [["A short opening."], paragraphs, ["A short end."]]
+    for tag in ("article", "main"):
+        body = "".join(f"<section>{''.join(f'<p>{text}</p>' for text in section)}</section>" for section in sections)
+        page = f"<body><div><p>Outside</p></div><{tag}>{body}<aside><p>Beside it</p></aside></{tag}></body>"
+        assert page_text.main_text(page) == "\n\n".join(text for section in sections for text in section)
+
+
