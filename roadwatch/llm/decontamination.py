@@ -1,17 +1,17 @@
 """Benchmark passages in training documents, found by spaced seeds.
 
-A seed hashes the words at fixed places of a short window and ignores the words
-between them, so it still matches where single words were exchanged.  Seeds of
-the benchmark and of the documents are joined; around every hit the two texts
-are laid side by side, and the longest stretch on which at least four words in
-five agree decides.
+A seed hashes four words at fixed places of a short window, in a row or with a gap
+before the last.  Wherever at least four words in five agree over nine words or
+more, one of the two seeds matches.  Seeds of the benchmark and of the documents
+are joined; around every hit the two texts are laid side by side, and the longest
+stretch on which at least four words in five agree decides.
 
 The benchmark is taken in blocks of bounded size, each against all documents,
 so neither side has to be small.
 
 Rules for odd rows: null and empty texts match nothing; a null ``item_id`` or
 ``doc_id`` is reported as it is; equal items are each reported.  Items shorter
-than a window must match in full, and items of under five words are too common
+than nine words must match in full, and items of under five words are too common
 to prove anything.
 """
 
@@ -27,11 +27,14 @@ from pyspark.sql import types as T
 
 from roadwatch.llm.text import WordHashes, documents, map_batches, mix, read_table, words
 
-# Places of a window that a seed reads; each set leaves out different words.
-SEEDS = ((0, 1, 2, 4, 5, 7), (0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 8), (0, 1, 2, 3, 4, 5))
+# Places of a window that a seed reads.
+SEEDS = ((0, 1, 2, 3), (0, 1, 2, 4))
+# Shorter items must match in full.
+TOLERANT_ITEM = 9
 SHORTEST_ITEM = 5
 MIN_WORDS = 13
-MIN_AGREEMENT = 0.8
+# Equal words that make up for a different one: at least four in five agree.
+EQUAL_PER_DIFFERENT = 4
 # Characters of benchmark text that one pass over the documents takes.
 BLOCK_CHARS = 16_000_000
 TABLE_BITS = 22
@@ -68,10 +71,9 @@ class SeedIndex:
         self.items = [(item_id, known.of(words(text))) for item_id, text in items]
         self.places: dict[tuple[int, ...], dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
         for number, (_, hashes) in enumerate(self.items):
-            window = max(places[-1] for places in SEEDS) + 1
             if len(hashes) < SHORTEST_ITEM:
                 continue
-            used = SEEDS if len(hashes) >= window else (tuple(range(len(hashes))),)
+            used = SEEDS if len(hashes) >= TOLERANT_ITEM else (tuple(range(len(hashes))),)
             for places in used:
                 for at, seed in enumerate(seed_hashes(hashes, places).tolist()):
                     self.places[places][seed].append((number, at))
@@ -102,15 +104,22 @@ class SeedIndex:
 
 
 def agreeing_stretch(equal: np.ndarray) -> tuple[int, int, int]:
-    """Start, end and equal words of the stretch with most words that agree over the limit.
+    """Start, end and equal words of the longest stretch that agrees in enough of its words.
 
-    A match earns what the limit leaves for errors and a difference costs the
-    rest, so the stretch with the highest sum agrees in at least that share.
+    The stretch starts and ends with an equal word, unless all of the words given
+    agree well enough.
     """
-    total = np.concatenate([[0], np.cumsum(np.where(equal, 1 - MIN_AGREEMENT, -MIN_AGREEMENT))])
-    lowest = np.minimum.accumulate(total)
-    end = int(np.argmax(total - lowest))
-    start = int(np.argmin(total[: end + 1]))
+    total = np.concatenate([[0], np.cumsum(np.where(equal, 1, -EQUAL_PER_DIFFERENT))])
+    if total[-1] >= 0:
+        return 0, len(equal), int(equal.sum())
+    ends = np.flatnonzero(equal) + 1
+    if not len(ends):
+        return 0, 0, 0
+    # For every end the first start from which the sum does not fall.
+    lowest = np.minimum.accumulate(np.where(equal, total[:-1], len(equal)))
+    starts = np.searchsorted(-lowest, -total[ends])
+    longest = int(np.argmax(ends - starts))
+    start, end = int(starts[longest]), int(ends[longest])
     return start, end, int(equal[start:end].sum())
 
 

@@ -178,6 +178,17 @@ def test_benchmark_passages_with_exchanged_words(spark, docs):
         assert {(row.doc_id, row.item_id, row.n_words, row.n_equal) for row in found} == {(7, 1, 30, 28), (7, 5, 30, 28), (9, 4, 6, 6)}
 
 
+def test_a_passage_is_found_wherever_a_fifth_of_its_words_was_exchanged():
+    around = [f"around{i}".encode() for i in range(20)]
+    for n_words in (9, 10, 13, 15, 16):
+        item = prose(n_words, n_words)
+        index = decontamination.SeedIndex([(1, item)])
+        for places in combinations(range(n_words), n_words // 5):
+            text = [b"exchanged" if i in places else word.encode() for i, word in enumerate(item.split())]
+            found = index.overlaps(decontamination.WordHashes().of([*around, *text, *around]))
+            assert [(one[1], one[2], one[3]) for one in found] == [(20, n_words, n_words - len(places))]
+
+
 def test_ledger_measures_and_policies(docs):
     text = "a b c d e f g h " * 3 + "# tail\nsame\nsame"
     row = rule_ledger.rule_ledger(docs((1, text))).first()
