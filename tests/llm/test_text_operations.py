@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import textwrap
 import zlib
 from collections import Counter
 from itertools import combinations, pairwise
@@ -236,6 +237,20 @@ def test_licenses_are_told_apart(docs):
     assert found == {1: ("CC-BY-NC-4.0", 6), 2: ("MIT", 0), 3: (None, 0)}
 
 
+def test_wrapped_license_texts_are_recognised_in_full():
+    for name, wordings in license_scan.FULL_WORDINGS.items():
+        for wording in wordings:
+            for prefix in ("", " * "):
+                text = f"Some program.\n\n{textwrap.indent(textwrap.fill(wording, 76), prefix)}\n\nOther text."
+                (start, block), = license_scan.notice_blocks(text)
+                assert license_scan.license_of(block)[::2] == (name, []), (name, block)
+    clauses = "\n\n".join(f"{i}. {part}" for i, part in enumerate(license_scan.BSD_OPENING.split(": ")[1].split(". ")[:2], 1))
+    text = f"{license_scan.BSD_OPENING.split(': ')[0]}:\n\n{clauses}.\n\n3. {license_scan.BSD_NAMES}\n\n{license_scan.BSD_DISCLAIMER}"
+    assert [license_scan.license_of(block)[0] for _, block in license_scan.notice_blocks(text)] == ["BSD-3-Clause"]
+    two = "Licensed under CC BY 4.0.\nLicensed under the MIT License."
+    assert [license_scan.license_of(block)[0] for _, block in license_scan.notice_blocks(two)] == ["CC-BY-4.0", "MIT"]
+
+
 def test_main_text_leaves_out_what_surrounds_it(spark):
     page = (
         "<html><head><title>T</title></head><body><nav><a href=x>Menu</a></nav><div class='cookie-notice'>We use cookies</div>"
@@ -247,11 +262,6 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert {row.page_id: row.n_chars for row in page_text.extract_pages(pages).collect()} == {1: 0, 2: 0, None: 70}
 
 
-def test_empty_tables(docs):
-    empty = docs().where(F.lit(True))
-    assert line_dedup.without_repeated_lines(empty).count() == 0
-    assert license_scan.scan_licenses(empty).count() == 0
-    assert context_mixing.score_documents(empty, context_mixing.is_held_out()).count() == 0
 def test_long_articles_keep_their_short_sections():
     paragraphs = [f"Paragraph {i}, with commas, and more, {prose(i, 60)}" for i in range(15)]
     sections = [["A short opening."], paragraphs, ["A short end."]]
@@ -261,3 +271,8 @@ def test_long_articles_keep_their_short_sections():
         assert page_text.main_text(page) == "\n\n".join(text for section in sections for text in section)
 
 
+def test_empty_tables(docs):
+    empty = docs().where(F.lit(True))
+    assert line_dedup.without_repeated_lines(empty).count() == 0
+    assert license_scan.scan_licenses(empty).count() == 0
+    assert context_mixing.score_documents(empty, context_mixing.is_held_out()).count() == 0
