@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -92,26 +93,34 @@ class WordEncoder:
     def look_up(self, found: list[str]) -> None:
         encoded = self.tokenizer.encode_batch_fast(found, add_special_tokens=False)
         for word, one in zip(found, encoded, strict=True):
-            self.known[word] = np.array(one.ids, "<u4").tobytes()
+            self.known[word] = array("I", one.ids).tobytes()
+
+    def learn(self, missing: set[str]) -> None:
+        """Encode new words.
+
+        A letter run and the marks after it are separate pieces to the
+        tokenizer, and it lower-cases ASCII letters.  A run of lower-case ASCII
+        letters is one piece as it stands, so its model alone can encode it.
+        """
+        known, parts = self.known, {}
+        for word in missing:
+            core = word.rstrip(".,")
+            if core.isascii() and core.isalpha():
+                parts[word] = (core.lower(), word[len(core) :])
+        marks = {ending for _, ending in parts.values()}
+        self.look_up([word for word in marks | (missing - parts.keys()) if word not in known])
+        split = self.tokenizer.model.tokenize
+        for core in {core for core, _ in parts.values()} - known.keys():
+            known[core] = array("I", [token.id for token in split(core)]).tobytes()
+        for word, (core, ending) in parts.items():
+            known[word] = known[core] + known[ending]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        known = self.known
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        missing = {word for found in split for word in found if word not in known}
-        # A letter run and the marks after it are separate pieces to the
-        # tokenizer, and it lower-cases ASCII letters.
-        parts = {}
-        for word in missing:
-            core = word.rstrip(".,")
-            if core and core.isascii() and core.isalpha():
-                parts[word] = (core.lower(), word[len(core) :])
-        plain = {part for pair in parts.values() for part in pair} | (missing - parts.keys())
-        self.look_up([word for word in plain if word not in known])
-        for word, (core, marks) in parts.items():
-            known[word] = known[core] + known[marks]
-        return [b"".join(map(known.__getitem__, found)) for found in split]
+        self.learn(set().union(*split).difference(self.known))
+        return [b"".join(map(self.known.__getitem__, found)) for found in split]
 
 
 @lru_cache(maxsize=2)
