@@ -73,7 +73,7 @@ def _merges(aggs: Sequence[Agg]) -> list[Column]:
 # --------------------------------------------------------------------------
 
 
-def gap_sessions(
+def session_fragments(
     df: DataFrame,
     keys: Sequence[str],
     micros: Column,
@@ -81,52 +81,114 @@ def gap_sessions(
     aggs: Sequence[Agg] = (),
     chunk_width_s: int = DEFAULT_CHUNK_SECONDS,
 ) -> DataFrame:
-    """Sessions of each key: consecutive times at most ``gap_s`` apart.
+    """The sessions of each (key, chunk), as if nothing lay outside the chunk.
 
-    ``micros`` is the event time as microseconds since 1970 (a long).  A new
-    session starts where the time since the previous row of the key exceeds
-    ``gap_s`` seconds; a gap of exactly ``gap_s`` stays in the session.  Rows
-    with a null time are ignored.  Returns one row per session with ``keys``
-    and every aggregate of ``aggs``: tuples ``(name, kind, column)`` where kind
-    is min, max, sum, count or bit_or.
-
-    Plan: Spark's ``session_window`` sessionizes each (key, chunk) with a
-    partial aggregate before the shuffle.  A session that crosses a chunk edge
-    is then the first or last fragment of its chunks, so only those edge
-    fragments (at most two per chunk) are merged per key.
+    Returns ``keys``, ``_chunk``, the first and last time ``_t1`` and ``_t2``, and
+    the ``aggs``.  See :func:`gap_sessions` for the arguments.
     """
     keys = list(keys)
-    gap_us = int(gap_s) * 1_000_000
     cols = [F.col(k) for k in keys] + [micros.cast("long").alias("_t")]
     cols += [col.alias(name) for name, _, col in aggs]
     d = df.select(*cols).where(F.col("_t").isNotNull())
     d = d.withColumn("_chunk", F.floor(F.col("_t") / F.lit(int(chunk_width_s) * 1_000_000)).cast("long"))
     window = F.session_window(F.timestamp_micros(F.col("_t")), f"{int(gap_s)} seconds")
-    frag = d.groupBy(*keys, "_chunk", window.alias("_sw")).agg(
+    return d.groupBy(*keys, "_chunk", window.alias("_sw")).agg(
         F.min("_t").alias("_t1"),
         F.max("_t").alias("_t2"),
         *[_PARTIAL[kind](F.col(name)).alias(name) for name, kind, _ in aggs],
     ).drop("_sw")
+
+
+def merged_fragments(fragments: DataFrame, keys: Sequence[str], gap_s: int, aggs: Sequence[Agg]) -> DataFrame:
+    """Fragments of several inputs as if they had been one.
+
+    Within each (key, chunk), fragments that overlap or lie at most ``gap_s``
+    seconds apart become one.
+    """
+    by_chunk = [*keys, "_chunk"]
+    in_order = Window.partitionBy(*by_chunk).orderBy("_t1", "_t2")
+    reached = F.max("_t2").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("_t1") - reached > F.lit(int(gap_s) * 1_000_000), F.lit(True))
+    numbered = fragments.withColumn("_new", apart.cast("long")).withColumn(
+        "_n", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    return (
+        numbered.groupBy(*by_chunk, "_n")
+        .agg(F.min("_t1").alias("_t1"), F.max("_t2").alias("_t2"), *_merges(aggs))
+        .drop("_n")
+    )
+
+
+def linked_fragments(fragments: DataFrame, keys: Sequence[str], gap_s: int) -> tuple[DataFrame, DataFrame]:
+    """Fragments that are sessions of their own, and those that may go on in another chunk.
+
+    Only the first and last fragment of a chunk can go on.  These get the number
+    ``_sid`` of their session within the key.
+    """
     in_chunk = Window.partitionBy(*keys, "_chunk")
-    frag = frag.withColumn(
+    frag = fragments.withColumn(
         "_edge",
         (F.col("_t1") == F.min("_t1").over(in_chunk))
         | (F.col("_t2") == F.max("_t2").over(in_chunk)),
     )
-    out_cols = [*keys, *[name for name, _, _ in aggs]]
-    interior = frag.where(~F.col("_edge")).select(*out_cols)
-
     by_key = Window.partitionBy(*keys).orderBy("_t1", "_t2")
-    edge = frag.where(F.col("_edge"))
     new_session = F.coalesce(
-        (F.col("_t1") - F.lag("_t2").over(by_key)) > F.lit(gap_us), F.lit(True)
+        (F.col("_t1") - F.lag("_t2").over(by_key)) > F.lit(int(gap_s) * 1_000_000), F.lit(True)
     )
-    edge = edge.withColumn("_new", new_session.cast("long"))
+    edge = frag.where(F.col("_edge")).withColumn("_new", new_session.cast("long"))
     edge = edge.withColumn(
         "_sid", F.sum("_new").over(by_key.rowsBetween(Window.unboundedPreceding, 0))
     )
+    return frag.where(~F.col("_edge")), edge
+
+
+def gap_sessions(
+    df: DataFrame,
+    keys: Sequence[str],
+    micros: Column,
+    gap_s: int,
+    aggs: Sequence[Agg] = (),
+    chunk_width_s: int = DEFAULT_CHUNK_SECONDS,
+) -> DataFrame:
+    """Sessions of each key: consecutive times at most ``gap_s`` apart.
+
+    ``micros`` is the event time as microseconds since 1970 (a long).  A new
+    session starts where the time since the previous row of the key exceeds
+    ``gap_s`` seconds; a gap of exactly ``gap_s`` stays in the session.  Rows
+    with a null time are ignored.  Returns one row per session with ``keys``
+    and every aggregate of ``aggs``: tuples ``(name, kind, column)`` where kind
+    is min, max, sum, count or bit_or.
+
+    Plan: Spark's ``session_window`` sessionizes each (key, chunk) with a
+    partial aggregate before the shuffle.  A session that crosses a chunk edge
+    is then the first or last fragment of its chunks, so only those edge
+    fragments (at most two per chunk) are merged per key.
+    """
+    return joined_sessions(session_fragments(df, keys, micros, gap_s, aggs, chunk_width_s), keys, gap_s, aggs)
+
+
+def joined_sessions(fragments: DataFrame, keys: Sequence[str], gap_s: int, aggs: Sequence[Agg]) -> DataFrame:
+    """Whole sessions from the fragments of all chunks."""
+    return _sessions(*linked_fragments(fragments, keys, gap_s), keys, aggs)
+
+
+def _sessions(interior: DataFrame, edge: DataFrame, keys: Sequence[str], aggs: Sequence[Agg]) -> DataFrame:
+    out_cols = [*keys, *[name for name, _, _ in aggs]]
     merged = edge.groupBy(*keys, "_sid").agg(*_merges(aggs)).select(*out_cols)
-    return interior.unionByName(merged)
+    return interior.select(*out_cols).unionByName(merged)
+
+
+def sessions_ended_by(
+    fragments: DataFrame, keys: Sequence[str], gap_s: int, aggs: Sequence[Agg], last_us: int
+) -> tuple[DataFrame, DataFrame]:
+    """The sessions whose last time is at most ``last_us``, and the fragments of all others."""
+    interior, edge = linked_fragments(fragments, keys, gap_s)
+    edge = edge.withColumn("_last", F.max("_t2").over(Window.partitionBy(*keys, "_sid")))
+    ended = _sessions(interior.where(F.col("_t2") <= last_us), edge.where(F.col("_last") <= last_us), keys, aggs)
+    still_open = interior.where(F.col("_t2") > last_us).select(*fragments.columns).unionByName(
+        edge.where(F.col("_last") > last_us).select(*fragments.columns)
+    )
+    return ended, still_open
 
 
 # --------------------------------------------------------------------------
@@ -203,6 +265,7 @@ def closed_runs(
     chunk: Column,
     aggs: Sequence[Agg],
     closing: dict[str, Column],
+    with_open: bool = False,
 ) -> DataFrame:
     """Totals of each maximal run of inside rows, with the row that closed it.
 
@@ -210,7 +273,8 @@ def closed_runs(
     for which ``inside`` is true; the next row for which it is false or null
     closes the run.  Runs with no closing row give nothing.  Returns ``keys``,
     ``n_inside`` (rows in the run), the ``aggs`` over the run's rows and the
-    ``closing`` columns taken from the closing row.
+    ``closing`` columns taken from the closing row.  ``with_open`` also returns
+    each key's last run if no row has closed it yet, and adds ``closed``.
 
     Plan: each row's run number is the count of closing rows before it.  That
     count is found per (key, chunk) with a window and offset by the closing
@@ -255,8 +319,11 @@ def closed_runs(
         F.sum("_closed").alias("_closed"),
         *[F.max(f"_c_{name}").alias(name) for name in closing],
     )
-    runs = runs.where((F.col("_closed") > 0) & (F.col("n_inside") > 0))
-    return runs.select(*keys, "n_inside", *[name for name, _, _ in aggs], *closing)
+    runs = runs.where(F.col("n_inside") > 0)
+    out_cols = [*keys, "n_inside", *[name for name, _, _ in aggs], *closing]
+    if with_open:
+        return runs.select(*out_cols, (F.col("_closed") > 0).alias("closed"))
+    return runs.where(F.col("_closed") > 0).select(*out_cols)
 
 
 # --------------------------------------------------------------------------

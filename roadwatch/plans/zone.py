@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.columns import segment_bit, speed_from_extent
-from roadwatch.operators.sequences import DEFAULT_CHUNK_SECONDS, gap_sessions, greatest_before, time_chunk
+from roadwatch.operators.sequences import DEFAULT_CHUNK_SECONDS, Agg, gap_sessions, greatest_before, time_chunk
 from roadwatch.schema import (
     AVG_SPEED_LIMIT_MPH,
     SESSION_GAP_S,
@@ -28,7 +28,7 @@ MASK_BITS = 64
 AVG_SPEED_COLUMNS = ("time1", "time2", "vid", "xway", "dir", "avg_speed")
 
 
-def _time_micros(time_s):
+def time_micros(time_s):
     return time_s.cast("long") * F.lit(1_000_000)
 
 
@@ -53,28 +53,36 @@ def zone_sessions(
     Columns: time1, time2, vid, xway, dir, n_reports, n_segments, min_pos,
     max_pos, covered (all zone segments seen).  Speed plays no part.
     """
+    aggs = session_totals(first_seg, last_seg)
+    zone = in_zone(reports, first_seg, last_seg)
+    s = gap_sessions(zone, ZONE_KEY, time_micros(F.col("time_s")), gap_s, aggs, chunk_width_s)
+    return described_sessions(s, last_seg - first_seg + 1)
+
+
+def in_zone(reports: DataFrame, first_seg: int = ZONE_FIRST_SEG, last_seg: int = ZONE_LAST_SEG) -> DataFrame:
+    """The reports that take part in zone sessions."""
+    return reports.where(F.col("seg").between(first_seg, last_seg) & F.col("pos").isNotNull())
+
+
+def session_totals(first_seg: int = ZONE_FIRST_SEG, last_seg: int = ZONE_LAST_SEG) -> list[Agg]:
+    """What a zone session sums up of its reports."""
     n_segs = last_seg - first_seg + 1
-    zone = reports.where(
-        F.col("seg").between(first_seg, last_seg) & F.col("pos").isNotNull()
-    )
     masks = {f"seg_mask_{k}": _segment_mask(first_seg + k, n_segs > MASK_BITS) for k in range(0, n_segs, MASK_BITS)}
-    s = gap_sessions(
-        zone,
-        ZONE_KEY,
-        _time_micros(F.col("time_s")),
-        gap_s,
-        aggs=[
-            ("time1", "min", F.col("time_s")),
-            ("time2", "max", F.col("time_s")),
-            ("n_reports", "count", F.lit(1)),
-            *((name, "bit_or", mask) for name, mask in masks.items()),
-            ("min_pos", "min", F.col("pos")),
-            ("max_pos", "max", F.col("pos")),
-        ],
-        chunk_width_s=chunk_width_s,
-    )
+    return [
+        ("time1", "min", F.col("time_s")),
+        ("time2", "max", F.col("time_s")),
+        ("n_reports", "count", F.lit(1)),
+        *((name, "bit_or", mask) for name, mask in masks.items()),
+        ("min_pos", "min", F.col("pos")),
+        ("max_pos", "max", F.col("pos")),
+    ]
+
+
+def described_sessions(sessions: DataFrame, n_segs: int = ZONE_LAST_SEG - ZONE_FIRST_SEG + 1) -> DataFrame:
+    """Sessions with their number of segments and whether they saw all ``n_segs``."""
+    masks = [name for name in sessions.columns if name.startswith("seg_mask_")]
     n_segments = sum((F.bit_count(name) for name in masks), F.lit(0)).cast("int")
-    return s.select(
+    return sessions.select(
         "time1",
         "time2",
         "vid",
@@ -109,8 +117,12 @@ def avg_speed(
     set it (60 for fines) to keep only passes strictly faster.  A pass of zero
     duration has a null speed and is never fined.
     """
-    s = zone_sessions(reports, first_seg, last_seg, gap_s, chunk_width_s)
-    out = _with_avg_speed(s.where(F.col("covered")))
+    return covering_passes(zone_sessions(reports, first_seg, last_seg, gap_s, chunk_width_s), min_avg_mph)
+
+
+def covering_passes(sessions: DataFrame, min_avg_mph: float | None = None) -> DataFrame:
+    """The sessions that saw the whole zone, with their average speed."""
+    out = _with_avg_speed(sessions.where(F.col("covered")))
     if min_avg_mph is not None:
         out = out.where(F.col("avg_speed") > F.lit(float(min_avg_mph)))
     return out.select(*AVG_SPEED_COLUMNS)
@@ -148,7 +160,7 @@ def vehicle_trips(
     s = gap_sessions(
         rows,
         ZONE_KEY,
-        _time_micros(F.col("time_s")),
+        time_micros(F.col("time_s")),
         gap_s,
         aggs=[
             ("time1", "min", F.col("time_s")),

@@ -1,129 +1,35 @@
-"""Stream forms of the reports, and runners that write them exactly once.
-
-Stateless reports (speed fines) are plain filters.  Reports that follow a
-vehicle's reports in arrival order (accidents, zone runs, late reports) keep a
-small state per key with ``applyInPandasWithState``; the de-duplicated feed
-is a streaming aggregate per distinct report in Spark's own state store.
-Average-speed sessions are built by report time and stay open until the
-end-of-feed marker, so that no report comes too late for its session.  A feed
-that never ends needs ``allowed_lateness_s``: sessions are then emitted that
-long after they could last grow, a report that comes later starts a session of
-its own, and one that arrives behind the arrival watermark is left out.
-
-Single-output streams write to a Parquet sink whose commit log, together
-with the checkpoint, makes each micro-batch land exactly once across stops
-and restarts.  Multi-output streams (the fan-out, landing, the main job) read
-their source once and write each output from ``foreachBatch`` into a folder
-per batch id and records the batches it has committed (its own progress
-record next to the query's checkpoint), so every output holds each batch
-exactly once even when Spark replays a batch after a failure.
+"""Stream jobs over the typed report feed and over landed lines.
+
+Speed fines are a plain filter and the de-duplicated feed is a streaming
+aggregate in Spark's own state store.  All other jobs run as outputs of a shared
+micro-batch (:mod:`roadwatch.streaming.batches`): the source is read once, each
+output appends to its own folder and keeps its own checkpoint, and a restart
+neither loses nor repeats a row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from roadwatch import runtime
-from roadwatch.functions.columns import (
-    delivery_order,
-    delivery_seq,
-    delivery_time,
-    report_time,
-    speed_from_extent,
-)
-from roadwatch.plans.accidents import ACCIDENT_COLUMNS
+from roadwatch.functions.columns import delivery_order, delivery_seq, delivery_time
+from roadwatch.plans.jobs import as_fanout
 from roadwatch.plans.landing import LANDED_COLUMNS, QUARANTINE_COLUMNS
 from roadwatch.plans.speed import SPEED_FINE_COLUMNS
-from roadwatch.plans.zone import AVG_SPEED_COLUMNS
 from roadwatch.schema import (
     ACCIDENT_REPORT,
     AVG_SPEED_LIMIT_MPH,
     AVG_SPEED_REPORT,
-    FANOUT_SCHEMA,
     REPORT_FIELDS,
-    RUN_MIN_REPORTS,
-    SESSION_GAP_S,
     SPEED_LIMIT_MPH,
     SPEED_REPORT,
-    STOP_REPORTS,
-    TIME_BASE_EPOCH_S,
-    ZONE_FIRST_SEG,
-    ZONE_LAST_SEG,
-)
-from roadwatch.sources.lines import InvalidReportLine, parse_lines, select_where
-from roadwatch.streaming import state as st
-from roadwatch.streaming.feed import END_OF_FEED_AT, is_line_marker, is_report_marker
-
-# Arrival order of the typed feed and of landed lines.
-FEED_ARRIVAL = ("arrived_at", "seq")
-LINE_ARRIVAL = ("landed_at", "file_id", "line_no")
-
-# Delay of the arrival-time watermark behind the latest arrival seen.
-ARRIVAL_WATERMARK_DELAY = "1 second"
-
-ZONE_SESSION_SCHEMA = T.StructType(
-    [
-        T.StructField("time1", T.IntegerType()),
-        T.StructField("time2", T.IntegerType()),
-        T.StructField("vid", T.IntegerType()),
-        T.StructField("xway", T.IntegerType()),
-        T.StructField("dir", T.IntegerType()),
-        T.StructField("n_reports", T.LongType()),
-        T.StructField("n_segments", T.IntegerType()),
-        T.StructField("min_pos", T.LongType()),
-        T.StructField("max_pos", T.LongType()),
-        T.StructField("covered", T.BooleanType()),
-    ]
-)
-AVG_SPEED_SCHEMA = T.StructType(
-    [
-        T.StructField("time1", T.IntegerType()),
-        T.StructField("time2", T.IntegerType()),
-        T.StructField("vid", T.IntegerType()),
-        T.StructField("xway", T.IntegerType()),
-        T.StructField("dir", T.IntegerType()),
-        T.StructField("avg_speed", T.DoubleType()),
-    ]
-)
-ACCIDENT_SCHEMA = T.StructType(
-    [
-        T.StructField("time1", T.IntegerType()),
-        T.StructField("time2", T.IntegerType()),
-        T.StructField("vid", T.IntegerType()),
-        T.StructField("xway", T.IntegerType()),
-        T.StructField("seg", T.IntegerType()),
-        T.StructField("dir", T.IntegerType()),
-        T.StructField("pos", T.LongType()),
-    ]
 )
-RUN_FINE_SCHEMA = T.StructType(
-    [
-        T.StructField("time1", T.IntegerType()),
-        T.StructField("time2", T.IntegerType()),
-        T.StructField("vid", T.IntegerType()),
-        T.StructField("xway", T.IntegerType()),
-        T.StructField("dir", T.IntegerType()),
-        T.StructField("avg_speed", T.IntegerType()),
-    ]
-)
-LATE_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("vid", T.IntegerType()),
-        T.StructField("dir", T.IntegerType()),
-        T.StructField("time_s", T.IntegerType()),
-        T.StructField("arrived_at", T.TimestampType()),
-        T.StructField("lead_time_s", T.IntegerType()),
-        T.StructField("lateness_s", T.IntegerType()),
-    ]
-)
-
+from roadwatch.sources.lines import parse_lines, require_valid
+from roadwatch.streaming import outputs
+from roadwatch.streaming.batches import Output, Step, batch_folder, current_rows, run_outputs
+from roadwatch.streaming.feed import is_line_marker, is_report_marker
 
 # --------------------------------------------------------------------------
 # Stream builders over the typed feed
@@ -141,18 +47,17 @@ def dedup_stream(feed: DataFrame) -> DataFrame:
     A streaming aggregate per distinct report keeps, in Spark's state store,
     the timestamp of the micro-batch that first saw it and its earliest
     delivery (least arrived_at, then seq).  In update mode a batch returns
-    every report it touched; only those whose first batch is this one pass,
-    so later copies are dropped however late they come.  A micro-batch starts
-    after the previous one commits, so batch timestamps never repeat.
+    every report it touched; only those seen in no other batch pass, so later
+    copies are dropped however late they come, and also if the clock steps back.
     """
-    first_batch = F.min("_batch").alias("_first_batch")
+    seen = [F.min("_batch").alias("_first_batch"), F.max("_batch").alias("_last_batch")]
     first = F.min(delivery_order(F.col("arrived_at"), F.col("seq"))).alias("_first")
     return (
         feed.where(~is_report_marker())
         .withColumn("_batch", F.current_timestamp())
         .groupBy(*REPORT_FIELDS)
-        .agg(first_batch, first)
-        .where(F.col("_first_batch") == F.current_timestamp())
+        .agg(*seen, first)
+        .where((F.col("_first_batch") == F.current_timestamp()) & (F.col("_last_batch") == F.current_timestamp()))
         .select(
             delivery_seq(F.col("_first")).alias("seq"),
             *REPORT_FIELDS,
@@ -161,148 +66,6 @@ def dedup_stream(feed: DataFrame) -> DataFrame:
     )
 
 
-def late_reports_stream(feed: DataFrame) -> DataFrame:
-    """Reports received after a later-timed report of their (vid, dir)."""
-    return (
-        feed.where(~is_report_marker())
-        .select("seq", "vid", "dir", "time_s", "arrived_at")
-        .groupBy("vid", "dir")
-        .applyInPandasWithState(
-            st.late_rows(FEED_ARRIVAL), LATE_SCHEMA, "max_time LONG", "append", GroupStateTimeout.NoTimeout
-        )
-    )
-
-
-def _exact_position() -> list[Column]:
-    """``pos`` without nulls, which pandas would turn into floats, and ``has_pos``."""
-    return [F.coalesce("pos", F.lit(0).cast("long")).alias("pos"), F.col("pos").isNotNull().alias("has_pos")]
-
-
-def accidents_stream(
-    reports: DataFrame, strict: bool = False, order: Sequence[str] = FEED_ARRIVAL, n: int = STOP_REPORTS
-) -> DataFrame:
-    """Frames of the last ``n`` stopped reports received per (vid, dir) at one position.
-
-    Only stopped reports reach the state unless ``strict``, in which case a
-    moving report must be seen to break the frame.
-    """
-    rows = reports.where(F.col("vid").isNotNull())
-    if not strict:
-        rows = rows.where(F.col("speed") == 0)
-    rows = rows.select("vid", "dir", "time_s", "speed", *_exact_position(), "xway", "seg", *order)
-    return rows.groupBy("vid", "dir").applyInPandasWithState(
-        st.stop_frames(n, strict, order, ACCIDENT_COLUMNS),
-        ACCIDENT_SCHEMA,
-        "tail STRING",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
-
-def zone_run_fines_stream(
-    reports: DataFrame,
-    order: Sequence[str] = FEED_ARRIVAL,
-    min_reports: int = RUN_MIN_REPORTS,
-    min_avg_mph: int = AVG_SPEED_LIMIT_MPH,
-) -> DataFrame:
-    """Run-based fines, judged when a vehicle's next report outside the zone arrives."""
-    rows = reports.where(F.col("vid").isNotNull() & F.col("speed").isNotNull()).select(
-        "vid", "dir", "time_s", "speed", "seg", "xway", *order
-    )
-    zone = list(range(ZONE_FIRST_SEG, ZONE_LAST_SEG + 1))
-    return rows.groupBy("vid", "dir").applyInPandasWithState(
-        st.zone_run_fines(zone, min_reports, min_avg_mph, order),
-        RUN_FINE_SCHEMA,
-        "run STRING",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
-
-def _with_clock(reports: DataFrame, arrival_col: str, allowed_lateness_s: int | None) -> DataFrame:
-    """The reports with the watermark that completes sessions, on ``_clock``.
-
-    Without an allowed lateness the clock stands still until the end-of-feed
-    marker, so Spark never takes a report for late.
-    """
-    clock = F.col(arrival_col)
-    if allowed_lateness_s is None:
-        ended = F.col("vid").isNull() & (clock >= F.lit(END_OF_FEED_AT))
-        clock = F.when(ended, clock).otherwise(F.timestamp_seconds(F.lit(24 * 3600)))
-    return reports.withColumn("_clock", clock).withWatermark("_clock", ARRIVAL_WATERMARK_DELAY)
-
-
-def _zone_session_stream(
-    reports: DataFrame,
-    arrival_col: str,
-    only_covering: bool,
-    min_avg_mph: float | None,
-    schema: T.StructType,
-    allowed_lateness_s: int | None,
-) -> DataFrame:
-    zone = F.col("seg").between(ZONE_FIRST_SEG, ZONE_LAST_SEG) & F.col("pos").isNotNull()
-    rows = (
-        _with_clock(reports, arrival_col, allowed_lateness_s)
-        .where(zone | F.col("vid").isNull())
-        .select("vid", "xway", "dir", "time_s", "seg", "pos", "_clock")
-    )
-    fn = st.zone_sessions(
-        ZONE_FIRST_SEG,
-        ZONE_LAST_SEG - ZONE_FIRST_SEG + 1,
-        SESSION_GAP_S,
-        allowed_lateness_s,
-        TIME_BASE_EPOCH_S,
-        only_covering,
-        min_avg_mph,
-        schema.fieldNames(),
-    )
-    return rows.groupBy("vid", "xway", "dir").applyInPandasWithState(
-        fn, schema, "sessions STRING", "append", GroupStateTimeout.EventTimeTimeout
-    )
-
-
-def zone_sessions_stream(
-    reports: DataFrame, arrival_col: str = "arrived_at", allowed_lateness_s: int | None = None
-) -> DataFrame:
-    """Every zone gap session, once complete (by report time, no report dropped)."""
-    return _zone_session_stream(reports, arrival_col, False, None, ZONE_SESSION_SCHEMA, allowed_lateness_s)
-
-
-def avg_speed_stream(
-    reports: DataFrame,
-    min_avg_mph: float | None = None,
-    arrival_col: str = "arrived_at",
-    allowed_lateness_s: int | None = None,
-) -> DataFrame:
-    """Covering passes with their average speed, once complete (optionally fines only)."""
-    return _zone_session_stream(reports, arrival_col, True, min_avg_mph, AVG_SPEED_SCHEMA, allowed_lateness_s)
-
-
-def avg_speed_late_drop_stream(feed: DataFrame, delay: str = "1 second") -> DataFrame:
-    """Average speed with an ascending report-time watermark: late reports are dropped.
-
-    Spark's own session windows over report time, in append mode.  Reports
-    behind the watermark never reach a session (Spark counts them as
-    ``numRowsDroppedByWatermark``).  The end-of-feed marker carries its
-    arrival time as its report time, so it closes every session.
-    """
-    ts = F.coalesce(report_time(F.col("time_s"), TIME_BASE_EPOCH_S), F.col("arrived_at"))
-    zone = F.col("seg").between(ZONE_FIRST_SEG, ZONE_LAST_SEG) & F.col("pos").isNotNull()
-    n_segs = ZONE_LAST_SEG - ZONE_FIRST_SEG + 1
-    rows = feed.withColumn("ts", ts).withWatermark("ts", delay).where(zone | is_report_marker())
-    sessions = rows.groupBy("vid", "xway", "dir", F.session_window("ts", f"{SESSION_GAP_S} seconds")).agg(
-        F.min("time_s").alias("time1"),
-        F.max("time_s").alias("time2"),
-        F.min("pos").alias("min_pos"),
-        F.max("pos").alias("max_pos"),
-        F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("seg") - F.lit(ZONE_FIRST_SEG))).alias("mask"),
-    )
-    avg = speed_from_extent(F.col("min_pos"), F.col("max_pos"), F.col("time1"), F.col("time2"))
-    return sessions.where(F.col("vid").isNotNull() & (F.col("mask") == (1 << n_segs) - 1)).select(
-        "time1", "time2", "vid", "xway", "dir", avg.alias("avg_speed")
-    )
-
-
 # --------------------------------------------------------------------------
 # Runners
 # --------------------------------------------------------------------------
@@ -338,15 +101,6 @@ def run_to_parquet(stream: DataFrame, output: str, checkpoint: str, query_name:
     return run_to_files(stream, output, checkpoint, "parquet", query_name)
 
 
-def batch_folder(output: str, batch_id: int) -> str:
-    return f"{output.rstrip('/')}/batch_id={int(batch_id)}"
-
-
-def read_batches(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
-    """Everything a per-batch output holds (the batch_id folders)."""
-    return spark.read.schema(schema).parquet(output).select(*schema.fieldNames())
-
-
 def run_updates(stream: DataFrame, output: str, checkpoint: str):
     """Run an update-mode stream whose emitted rows are final into per-batch Parquet folders.
 
@@ -366,78 +120,11 @@ def run_updates(stream: DataFrame, output: str, checkpoint: str):
     return query
 
 
-def run_each_batch(
-    stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None]
-):
-    """Run a stream over everything available now, handing each micro-batch to ``handler``."""
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
-
-
 # --------------------------------------------------------------------------
-# Multi-output streams
+# Outputs that share a micro-batch
 # --------------------------------------------------------------------------
 
 
-def _tag(report: str, df: DataFrame, extra: Sequence[T.StructField] = ()) -> DataFrame:
-    cols = set(df.columns)
-    out = []
-    for field in [*FANOUT_SCHEMA.fields, *extra]:
-        if field.name == "report":
-            out.append(F.lit(report).alias("report"))
-        elif report == SPEED_REPORT and field.name == "time1":
-            out.append(F.col("time_s").cast(field.dataType).alias("time1"))
-        elif field.name in cols:
-            out.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            out.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*out)
-
-
-def _report_streams(
-    typed: DataFrame, order: Sequence[str], arrival_col: str, allowed_lateness_s: int | None,
-    extra: Sequence[T.StructField] = (),
-) -> DataFrame:
-    """The three reports of one typed stream, tagged and unioned.
-
-    Speed fines are a filter; average speed and accidents share one state
-    operator keyed by (vid, dir), since a stream may hold only one.
-    """
-    out_schema = T.StructType([*FANOUT_SCHEMA.fields, *extra])
-    zone = F.col("seg").between(ZONE_FIRST_SEG, ZONE_LAST_SEG) & F.col("pos").isNotNull()
-    stateful = (
-        _with_clock(typed, arrival_col, allowed_lateness_s)
-        .where(zone | (F.col("speed") == 0) | F.col("vid").isNull())
-        .select("vid", "dir", "xway", "seg", "time_s", "speed", *_exact_position(), *order, "_clock")
-        .groupBy("vid", "dir")
-        .applyInPandasWithState(
-            st.vehicle_reports(
-                order, ZONE_FIRST_SEG, ZONE_LAST_SEG, SESSION_GAP_S, allowed_lateness_s,
-                TIME_BASE_EPOCH_S, STOP_REPORTS, out_schema.fieldNames(),
-            ),
-            out_schema,
-            "reports STRING",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-    return _tag(SPEED_REPORT, speed_fines_stream(typed), extra).unionByName(stateful)
-
-
-REPORT_OUTPUT_COLUMNS = {
-    SPEED_REPORT: SPEED_FINE_COLUMNS,
-    AVG_SPEED_REPORT: AVG_SPEED_COLUMNS,
-    ACCIDENT_REPORT: ACCIDENT_COLUMNS,
-}
-
-
 def write_batch_once(spark: SparkSession, rows: DataFrame, output: str, batch_id: int) -> None:
     """Write one micro-batch into an output, keeping the output's own progress.
 
@@ -453,43 +140,55 @@ def write_batch_once(spark: SparkSession, rows: DataFrame, output: str, batch_id
     runtime.touch(spark, marker)
 
 
-def _write_reports(batch: DataFrame, batch_id: int, output_folder: str) -> None:
-    spark = batch.sparkSession
-    for report, cols in REPORT_OUTPUT_COLUMNS.items():
-        rows = batch.where(F.col("report") == report)
-        if report == SPEED_REPORT:
-            rows = rows.withColumn("time_s", F.col("time1"))
-        write_batch_once(spark, rows.select(*cols), f"{output_folder.rstrip('/')}/{report}", batch_id)
+def run_feed_outputs(
+    feed: DataFrame, feed_outputs: dict[str, Output], output_folder: str, checkpoint: str
+) -> StreamingQuery:
+    """Run outputs over the typed feed; each appends to ``<output_folder>/<name>``."""
+    return run_outputs(feed, feed_outputs, output_folder, checkpoint, "arrived_at", is_report_marker())
+
+
+def report_outputs(order=outputs.FEED_ARRIVAL, allowed_lateness_s: int | None = None) -> dict[str, Output]:
+    """The three reports; accidents follow the order in which reports are received."""
+    return {
+        SPEED_REPORT: outputs.speed_fine_output(),
+        AVG_SPEED_REPORT: outputs.zone_session_output(allowed_lateness_s, only_covering=True),
+        ACCIDENT_REPORT: outputs.accident_output(order=order),
+    }
 
 
 def report_fanout_stream(
-    spark: SparkSession,
-    feed: DataFrame,
-    output_folder: str,
-    checkpoint_root: str,
-    allowed_lateness_s: int | None = None,
-):
-    """One read of the typed feed feeds speedfines, avgspeedfines and accidents.
+    feed: DataFrame, output_folder: str, checkpoint: str, allowed_lateness_s: int | None = None
+) -> StreamingQuery:
+    """One read of the typed feed feeds speedfines, avgspeedfines and accidents."""
+    return run_feed_outputs(feed, report_outputs(allowed_lateness_s=allowed_lateness_s), output_folder, checkpoint)
 
-    Each output lives under ``<output_folder>/<report>`` as one folder per
-    micro-batch; replaying a batch after a failure replaces its folders.
+
+OFFENCES = "vehicle_offences"
+
+
+def vehicle_offences_stream(
+    feed: DataFrame, output_folder: str, checkpoint: str, allowed_lateness_s: int | None = None
+) -> StreamingQuery:
+    """Keep each vehicle's counts of speed fines, average-speed fines and accidents up to date.
+
+    :func:`vehicle_offence_counts` reads them at any time.
     """
-    stream = _report_streams(feed, FEED_ARRIVAL, "arrived_at", allowed_lateness_s)
+    fines = outputs.zone_session_output(allowed_lateness_s, only_covering=True, min_avg_mph=AVG_SPEED_LIMIT_MPH)
+    counted = report_outputs() | {AVG_SPEED_REPORT: fines, OFFENCES: outputs.offence_count_output()}
+    return run_feed_outputs(feed, counted, output_folder, checkpoint)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            _write_reports(batch, batch_id, output_folder)
-        finally:
-            batch.unpersist()
 
-    return run_each_batch(stream, f"{checkpoint_root.rstrip('/')}/fanout", handle)
+def vehicle_offence_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The counts as of the last finished micro-batch: vid and three counts."""
+    counts = current_rows(spark, checkpoint, OFFENCES)
+    names = list(outputs.OFFENCE_COUNTS.values())
+    if counts is None:
+        return spark.createDataFrame([], f"vid INT, {', '.join(f'{name} BIGINT' for name in names)}")
+    return counts.select("vid", *names)
 
 
 def read_report_outputs(spark: SparkSession, output_folder: str) -> DataFrame:
     """Every row the report outputs hold, in the combined layout."""
-    from roadwatch.plans.jobs import as_fanout
-
     schemas = {
         SPEED_REPORT: "time_s INT, vid INT, xway INT, seg INT, dir INT, speed INT",
         AVG_SPEED_REPORT: "time1 INT, time2 INT, vid INT, xway INT, dir INT, avg_speed DOUBLE",
@@ -497,96 +196,55 @@ def read_report_outputs(spark: SparkSession, output_folder: str) -> DataFrame:
     }
     result = None
     for report, schema in schemas.items():
-        rows = spark.read.schema(schema).parquet(f"{output_folder.rstrip('/')}/{report}")
-        part = as_fanout(report, rows)
-        result = part if result is None else result.unionByName(part)
+        folder = f"{output_folder.rstrip('/')}/{report}"
+        if runtime.path_exists(spark, folder):
+            part = as_fanout(report, spark.read.schema(schema).parquet(folder))
+            result = part if result is None else result.unionByName(part)
     return result
 
 
-def _typed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse a landed-line stream: (valid typed rows plus the marker, rejected lines)."""
-    real = lines.where(~is_line_marker())
-    parsed = parse_lines(real)
-    typed = select_where(
-        parsed, F.col("reason").isNull(), [*LANDED_COLUMNS]
-    )
-    marker = lines.where(is_line_marker()).select(
-        *[
-            (F.col(c) if c == "landed_at" else F.lit(None)).cast(dict(typed.dtypes)[c]).alias(c)
-            for c in LANDED_COLUMNS
-        ]
-    )
-    rejected = select_where(parsed, F.col("reason").isNotNull(), QUARANTINE_COLUMNS)
-    return typed.unionByName(marker), rejected
+REJECTED_LINES = "rejected_lines"
+LANDED_REPORTS = "reports"
 
 
-def ingest_lines_stream(
-    spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str, checkpoint: str
-):
-    """Land files as they arrive: valid lines to the typed table, bad ones to quarantine."""
-    real = lines.where(~is_line_marker())
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_batch_once(
-                spark, select_where(parsed, F.col("reason").isNull(), LANDED_COLUMNS), table_path, batch_id
-            )
-            write_batch_once(
-                spark, select_where(parsed, F.col("reason").isNotNull(), QUARANTINE_COLUMNS),
-                quarantine_path, batch_id,
-            )
-        finally:
-            parsed.unpersist()
-
-    return run_each_batch(real, checkpoint, handle)
-
-
-REJECT_FIELDS = (
-    T.StructField("line_id", T.LongType()),
-    T.StructField("file_id", T.LongType()),
-    T.StructField("line_no", T.IntegerType()),
-    T.StructField("line", T.StringType()),
-    T.StructField("reason", T.StringType()),
-)
+def rejected_line_output() -> Output:
+    """The invalid lines with the reason."""
+    return lambda batch, carried: Step(rows=batch.rows.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS))
+
+
+def _run_line_outputs(lines: DataFrame, line_outputs, output_folder: str, checkpoint: str, check=None) -> StreamingQuery:
+    """Parse landed lines once and run outputs over them."""
+    return run_outputs(parse_lines(lines), line_outputs, output_folder, checkpoint, "landed_at", is_line_marker(), check)
+
+
+def ingest_lines_stream(lines: DataFrame, output_folder: str, checkpoint: str) -> StreamingQuery:
+    """Land files as they arrive: valid lines under ``reports``, bad ones under ``rejected_lines``."""
+    landed = outputs.of_valid_lines(lambda batch, carried: Step(rows=batch.rows.select(*LANDED_COLUMNS)))
+    return _run_line_outputs(
+        lines, {LANDED_REPORTS: landed, REJECTED_LINES: rejected_line_output()}, output_folder, checkpoint
+    )
 
 
 def traffic_reports_stream(
-    spark: SparkSession,
     lines: DataFrame,
     output_folder: str,
-    checkpoint_root: str,
+    checkpoint: str,
     on_error: str = "fail",
     allowed_lateness_s: int | None = None,
-):
+) -> StreamingQuery:
     """The main job as a stream over landed lines.
 
     With 'fail' the stream stops with :class:`InvalidReportLine` at the first
-    micro-batch holding an invalid line, before writing that batch; with
+    micro-batch that holds an invalid line, before writing any of it; with
     'quarantine' invalid lines go to ``<output_folder>/rejected_lines``.
     Accidents follow arrival order (landing time, file, line number).
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError(f"on_error must be 'fail' or 'quarantine', not {on_error!r}")
-    typed, rejected = _typed_lines(lines)
-    reports = _report_streams(typed, LINE_ARRIVAL, "landed_at", allowed_lateness_s, REJECT_FIELDS)
-    rejects = _tag("rejected", rejected, REJECT_FIELDS)
-    stream = reports.unionByName(rejects)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            bad = batch.where(F.col("report") == "rejected")
-            if on_error == "fail":
-                first = bad.orderBy("line_id").select("reason", "line").limit(1).collect()
-                if first:
-                    raise InvalidReportLine(f"{first[0]['reason']}: {first[0]['line']}")
-            else:
-                write_batch_once(
-                    spark, bad.select(*QUARANTINE_COLUMNS), f"{output_folder.rstrip('/')}/rejected_lines", batch_id
-                )
-            _write_reports(batch, batch_id, output_folder)
-        finally:
-            batch.unpersist()
-
-    return run_each_batch(stream, f"{checkpoint_root.rstrip('/')}/reports", handle)
+    reports = {
+        name: outputs.of_valid_lines(output)
+        for name, output in report_outputs(outputs.LINE_ARRIVAL, allowed_lateness_s).items()
+    }
+    if on_error == "quarantine":
+        reports[REJECTED_LINES] = rejected_line_output()
+    return _run_line_outputs(lines, reports, output_folder, checkpoint, require_valid if on_error == "fail" else None)

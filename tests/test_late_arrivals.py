@@ -8,7 +8,7 @@ import pytest
 
 from roadwatch.plans import landing, zone
 from roadwatch.schema import FEED_SCHEMA
-from roadwatch.streaming import feed
+from roadwatch.streaming import feed, outputs
 from roadwatch.streaming import jobs as stream_jobs
 
 START = datetime(2026, 11, 2, tzinfo=timezone.utc)
@@ -56,8 +56,8 @@ def test_streams_keep_reports_that_arrive_behind_others(spark, tmp_path):
             feed_rows(spark, rows).write.parquet(f"{folder}/{i}")
         else:
             feed.write_end_of_feed(feed.end_of_report_feed(spark), folder)
-        for name, stream in (("sessions", stream_jobs.zone_sessions_stream), ("accidents", stream_jobs.accidents_stream)):
-            stream_jobs.run_to_parquet(stream(feed.read_report_feed(spark, folder)), f"{tmp_path}/{name}", f"{tmp_path}/{name}-state")
+        wanted = {"sessions": outputs.zone_session_output(), "accidents": outputs.accident_output()}
+        stream_jobs.run_feed_outputs(feed.read_report_feed(spark, folder), wanted, str(tmp_path), f"{tmp_path}/checkpoint")
     found = spark.read.parquet(f"{tmp_path}/sessions").collect()
     assert sorted((r.vid, r.time1, r.time2, r.n_reports) for r in found) == [(1, 0, 60, 2), (3, 9000, 9000, 1)]
     assert spark.read.parquet(f"{tmp_path}/accidents").count() == 0
