@@ -34,6 +34,7 @@ def accidents(
     n: int = STOP_REPORTS,
     strict: bool = False,
     chunk_width_s: int = DEFAULT_CHUNK_SECONDS,
+    versions: Sequence[str] = (),
 ) -> DataFrame:
     """One row each time a vehicle's last ``n`` zero-speed reports share a position.
 
@@ -42,7 +43,8 @@ def accidents(
     ``strict`` every report counts and a moving or null-speed report breaks
     the run.  A stop of m reports gives m - n + 1 overlapping rows; repeated
     reports count separately.  time1 is the time of the oldest of the n
-    reports; xway, seg come from the newest.
+    reports; xway, seg come from the newest.  Reports that differ in the
+    ``versions`` columns never meet; these columns are returned too.
     """
     stopped = F.col("speed") == 0
     if strict:
@@ -51,7 +53,7 @@ def accidents(
         rows, value = reports.where(stopped), F.col("pos")
     out = repeated_values(
         rows,
-        VEHICLE_KEY,
+        [*VEHICLE_KEY, *versions],
         _order(tie),
         value,
         n,
@@ -59,7 +61,8 @@ def accidents(
         oldest={"time1": F.col("time_s")},
     )
     return out.select(
-        F.col("time1").cast("int"), F.col("time_s").alias("time2"), "vid", "xway", "seg", "dir", "pos"
+        F.col("time1").cast("int"), F.col("time_s").alias("time2"), "vid", "xway", "seg", "dir", "pos",
+        *versions,
     )
 
 

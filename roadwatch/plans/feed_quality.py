@@ -8,11 +8,11 @@ feed for jobs that must not count repeats.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions.columns import delivery_order, delivery_seq, delivery_time
-from roadwatch.operators.sequences import greatest_before, time_chunk
+from roadwatch.operators.sequences import DEFAULT_CHUNK_SECONDS, greatest_before, time_chunk
 from roadwatch.schema import REPORT_FIELDS, VEHICLE_KEY
 from roadwatch.sources import tables
 
@@ -102,6 +102,23 @@ def late_reports_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return late_reports(tables.position_reports(spark, folder))
 
 
+def hot_key_chunk_stats(reports: DataFrame, chunk_width_s: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Rows per vehicle and direction in each time chunk, to size ``chunk_width_s`` for the hottest key.
+
+    Columns: vid, dir, chunk_start_s (a multiple of the width), n_rows, and
+    key_rows, the key's rows in all chunks.  Every report counts.
+    """
+    if not isinstance(chunk_width_s, int) or chunk_width_s <= 0:
+        raise ValueError(f"chunk_width_s must be a positive whole number, not {chunk_width_s!r}")
+    start = (time_chunk(F.col("time_s"), chunk_width_s) * F.lit(chunk_width_s)).alias("chunk_start_s")
+    chunks = reports.groupBy(*VEHICLE_KEY, start).agg(F.count(F.lit(1)).alias("n_rows"))
+    return chunks.withColumn("key_rows", F.sum("n_rows").over(Window.partitionBy(*VEHICLE_KEY)))
+
+
+def hot_key_chunk_stats_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return hot_key_chunk_stats(tables.position_reports(spark, folder))
+
+
 # The same jobs stated in SQL over a ``position_reports`` view, for tests.
 DEDUP_REPORTS_SQL = """
 SELECT arg_min(seq, (arrived_at, seq)) AS seq, time_s, vid, speed, xway, lane, dir, seg, pos,
@@ -142,3 +159,9 @@ WITH n AS (
 SELECT seq, vid, dir, time_s, arrived_at, lead_time_s, lead_time_s - time_s AS lateness_s
 FROM n WHERE time_s < lead_time_s
 """
+
+HOT_KEY_CHUNK_STATS_SQL = """
+SELECT vid, dir, CAST(floor(time_s / 3600.0) AS BIGINT) * 3600 AS chunk_start_s, count(*) AS n_rows,
+       CAST(sum(count(*)) OVER (PARTITION BY vid, dir) AS BIGINT) AS key_rows
+FROM position_reports GROUP BY ALL
+"""

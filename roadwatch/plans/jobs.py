@@ -58,7 +58,7 @@ _REPORT_SCHEMAS = {
     AVG_SPEED_REPORT: "time1 INT, time2 INT, vid INT, xway INT, dir INT, avg_speed DOUBLE",
     ACCIDENT_REPORT: "time1 INT, time2 INT, vid INT, xway INT, seg INT, dir INT, pos BIGINT",
 }
-_REPORT_COLUMNS = {
+REPORT_COLUMNS = {
     SPEED_REPORT: SPEED_FINE_COLUMNS,
     AVG_SPEED_REPORT: AVG_SPEED_COLUMNS,
     ACCIDENT_REPORT: ACCIDENT_COLUMNS,
@@ -155,8 +155,8 @@ def read_report(spark: SparkSession, output_folder: str, report: str) -> DataFra
     return spark.read.schema(_REPORT_SCHEMAS[report]).csv(report_folder(output_folder, report))
 
 
-def as_fanout(report: str, df: DataFrame) -> DataFrame:
-    """A report's rows in the shared layout of the combined result."""
+def as_fanout(report: str, df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """A report's rows in the shared layout of the combined result, with columns to ``keep``."""
     cols = set(df.columns)
     if report == SPEED_REPORT:
         mapping = {"time1": F.col("time_s")}
@@ -172,7 +172,7 @@ def as_fanout(report: str, df: DataFrame) -> DataFrame:
             out.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             out.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*out)
+    return df.select(*out, *keep)
 
 
 def read_fanout(spark: SparkSession, output_folder: str, reports: Iterable[str]) -> DataFrame:
@@ -199,7 +199,7 @@ def build_reports(
         AVG_SPEED_REPORT: lambda: avg_speed(reports, min_avg_mph=min_avg_mph, chunk_width_s=chunk_width_s),
         ACCIDENT_REPORT: lambda: accidents(reports, tie=tie, chunk_width_s=chunk_width_s),
     }
-    return {name: builders[name]().select(*_REPORT_COLUMNS[name]) for name in which}
+    return {name: builders[name]().select(*REPORT_COLUMNS[name]) for name in which}
 
 
 def run_line_reports(
@@ -226,22 +226,22 @@ def run_line_reports(
     return read_fanout(spark, output_folder, which)
 
 
-# Columns that put the lines of text files in arrival order.
-TEXT_ORDER = ("file_time", "file_name", "block_start", "line_id")
+# Columns that order the lines of text files: by file name, then place in the file.
+TEXT_ORDER = ("file_name", "block_start", "line_id")
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Delimited report text files as lines, with their place in arrival order.
+    """Delimited report text files as lines, with their place.
 
-    Spark's text source ends lines at LF, CRLF or CR.  Files come in the order
-    in which they were written, then by name; ``line_id`` follows the lines of
-    one block of a file and is fixed once the lines are staged.
+    Only a line feed ends a line.  Spark may read a large file in several blocks:
+    ``block_start`` is the byte at which a line's block starts, and ``line_id``
+    rises within a block, so the order does not depend on the blocks.  It is
+    fixed once the lines are staged.
     """
-    return spark.read.text(path).select(
-        F.col("_metadata.file_modification_time").alias("file_time"),
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("line"),
     )
 
@@ -258,7 +258,7 @@ def traffic_reports_from_text(
     """The main job over delimited text files (a file, a folder or a glob).
 
     Lines are parsed once and staged with their file order, which then breaks
-    ties in report time.  Invalid lines fail the job or go to
+    ties in report time: file name, then place.  Invalid lines fail the job or go to
     ``<output_folder>/rejected_lines`` (with line_id, file_name, line, reason).
     """
     if input_path is None or not str(input_path).strip():
@@ -395,14 +395,14 @@ SELECT 'accidents', time1, time2, vid, xway, seg, dir, NULL, NULL, pos FROM ({ac
 """
 
 
-def _over_lines(sql: str) -> str:
-    """A report's SQL over parsed valid lines, ties broken by arrival order."""
+def _over_lines(sql: str, order: str = "landed_at, file_id, line_no") -> str:
+    """A report's SQL over parsed valid lines, ties broken by ``order``."""
     from roadwatch.plans.ingest import PARSED_LINES_SQL
 
     lines = f"""(SELECT p.*, f.landed_at FROM ({PARSED_LINES_SQL}) p
                 JOIN report_files f USING (file_id) WHERE p.reason IS NULL)"""
     return sql.replace("FROM position_reports", f"FROM {lines}").replace(
-        "ORDER BY time_s, seq", "ORDER BY time_s, landed_at, file_id, line_no"
+        "ORDER BY time_s, seq", f"ORDER BY time_s, {order}"
     )
 
 
@@ -417,6 +417,7 @@ def _job_sql():
         _over_lines(SPEED_FINES_SQL),
         _over_lines(AVG_SPEED_SQL),
         _over_lines(ACCIDENTS_SQL),
+        _fanout_sql(*(_over_lines(sql, "file_id, line_no, line_id").replace("p.*, f.landed_at", "p.*").replace("JOIN report_files f USING (file_id)", "") for sql in (SPEED_FINES_SQL, AVG_SPEED_SQL, ACCIDENTS_SQL))),
     )
 
 
@@ -428,4 +429,5 @@ def _job_sql():
     SPEED_FINES_JOB_SQL,
     AVG_SPEED_JOB_SQL,
     ACCIDENTS_JOB_SQL,
+    TRAFFIC_REPORTS_FROM_TEXT_SQL,
 ) = _job_sql()

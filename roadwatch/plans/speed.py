@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +13,13 @@ from roadwatch.sources import tables
 SPEED_FINE_COLUMNS = ("time_s", "vid", "xway", "seg", "dir", "speed")
 
 
-def speed_fines(reports: DataFrame, limit: int = SPEED_LIMIT_MPH) -> DataFrame:
+def speed_fines(reports: DataFrame, limit: int = SPEED_LIMIT_MPH, keep: Sequence[str] = ()) -> DataFrame:
     """One row per report faster than ``limit`` (91 is fined at 90, 90 is not).
 
     A null speed is never fined; repeated reports each give their own row.
     Plan: a pushed-down Parquet filter and a projection, no shuffle.
     """
-    return reports.where(F.col("speed") > F.lit(limit)).select(*SPEED_FINE_COLUMNS)
+    return reports.where(F.col("speed") > F.lit(limit)).select(*SPEED_FINE_COLUMNS, *keep)
 
 
 def speed_fine_counts(reports: DataFrame, limit: int = SPEED_LIMIT_MPH) -> DataFrame:

@@ -8,11 +8,13 @@ distance between its extreme positions over its duration.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.columns import segment_bit, speed_from_extent
-from roadwatch.operators.sequences import DEFAULT_CHUNK_SECONDS, Agg, gap_sessions, greatest_before, time_chunk
+from roadwatch.operators.sequences import DEFAULT_CHUNK_SECONDS, Agg, gap_sessions
 from roadwatch.schema import (
     AVG_SPEED_LIMIT_MPH,
     SESSION_GAP_S,
@@ -78,7 +80,9 @@ def session_totals(first_seg: int = ZONE_FIRST_SEG, last_seg: int = ZONE_LAST_SE
     ]
 
 
-def described_sessions(sessions: DataFrame, n_segs: int = ZONE_LAST_SEG - ZONE_FIRST_SEG + 1) -> DataFrame:
+def described_sessions(
+    sessions: DataFrame, n_segs: int = ZONE_LAST_SEG - ZONE_FIRST_SEG + 1, keep: Sequence[str] = ()
+) -> DataFrame:
     """Sessions with their number of segments and whether they saw all ``n_segs``."""
     masks = [name for name in sessions.columns if name.startswith("seg_mask_")]
     n_segments = sum((F.bit_count(name) for name in masks), F.lit(0)).cast("int")
@@ -93,6 +97,7 @@ def described_sessions(sessions: DataFrame, n_segs: int = ZONE_LAST_SEG - ZONE_F
         "min_pos",
         "max_pos",
         (n_segments == n_segs).alias("covered"),
+        *keep,
     )
 
 
@@ -120,12 +125,12 @@ def avg_speed(
     return covering_passes(zone_sessions(reports, first_seg, last_seg, gap_s, chunk_width_s), min_avg_mph)
 
 
-def covering_passes(sessions: DataFrame, min_avg_mph: float | None = None) -> DataFrame:
+def covering_passes(sessions: DataFrame, min_avg_mph: float | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """The sessions that saw the whole zone, with their average speed."""
     out = _with_avg_speed(sessions.where(F.col("covered")))
     if min_avg_mph is not None:
         out = out.where(F.col("avg_speed") > F.lit(float(min_avg_mph)))
-    return out.select(*AVG_SPEED_COLUMNS)
+    return out.select(*AVG_SPEED_COLUMNS, *keep)
 
 
 def avg_speed_fines(reports: DataFrame, min_avg_mph: float = AVG_SPEED_LIMIT_MPH) -> DataFrame:
@@ -178,40 +183,6 @@ def vehicle_trips(
     )
 
 
-def zone_reports_with_lateness(
-    reports: DataFrame, gap_s: int = SESSION_GAP_S, chunk_width_s: int = DEFAULT_CHUNK_SECONDS
-) -> DataFrame:
-    """The zone's reports, each with ``late``: received once its session was over.
-
-    The clock of the feed is the greatest time_s received before a report, from
-    any vehicle in the zone (by arrived_at, then seq).  A report is late if the
-    clock has moved ``gap_s`` or more past it.
-    """
-    zone = reports.where(F.col("seg").between(ZONE_FIRST_SEG, ZONE_LAST_SEG) & F.col("pos").isNotNull())
-    received = time_chunk(F.unix_seconds("arrived_at"), chunk_width_s)
-    marked = greatest_before(zone, [], [F.col("arrived_at"), F.col("seq")], F.col("time_s"), received, "_clock")
-    late = F.col("time_s").cast("long") + gap_s <= F.col("_clock")
-    return marked.withColumn("late", F.coalesce(late, F.lit(False))).drop("_clock")
-
-
-def avg_speed_without_late(reports: DataFrame) -> DataFrame:
-    """Average speed of covering passes when late reports are dropped."""
-    return avg_speed(zone_reports_with_lateness(reports).where("not late"))
-
-
-def late_report_count(reports: DataFrame) -> DataFrame:
-    """How many of the zone's reports come too late for their session: ``late_rows``."""
-    return zone_reports_with_lateness(reports).agg(F.count_if("late").alias("late_rows"))
-
-
-def avg_speed_without_late_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return avg_speed_without_late(tables.position_reports(spark, folder))
-
-
-def late_report_count_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return late_report_count(tables.position_reports(spark, folder))
-
-
 def zone_sessions_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return zone_sessions(tables.position_reports(spark, folder))
 
@@ -262,21 +233,6 @@ SELECT time1, time2, vid, xway, dir,
 FROM ({ZONE_SESSIONS_SQL}) WHERE covered
 """
 
-# The zone's reports with the greatest time received before each.
-_CLOCK_SQL = """
-SELECT *, max(time_s) OVER (ORDER BY arrived_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
-FROM position_reports WHERE seg BETWEEN 52 AND 56 AND pos IS NOT NULL
-"""
-
-LATE_REPORT_COUNT_SQL = f"""
-SELECT count(*) FILTER (WHERE CAST(time_s AS BIGINT) + 180 <= clock) AS late_rows FROM ({_CLOCK_SQL})
-"""
-
-AVG_SPEED_WITHOUT_LATE_SQL = AVG_SPEED_SQL.replace(
-    "FROM position_reports",
-    f"FROM (SELECT * FROM ({_CLOCK_SQL}) WHERE coalesce(CAST(time_s AS BIGINT) + 180 > clock, true))",
-)
-
 AVG_SPEED_FINES_SQL = f"SELECT * FROM ({AVG_SPEED_SQL}) WHERE avg_speed > 60"
 
 ZONE_SUMMARY_SQL = f"""

@@ -30,6 +30,7 @@ from roadwatch.operators.sequences import (
     sessions_ended_by,
     time_chunk,
 )
+from roadwatch.plans import late_drop
 from roadwatch.plans.accidents import ACCIDENT_COLUMNS
 from roadwatch.plans.runs import RUN_FINE_COLUMNS
 from roadwatch.plans.speed import speed_fines
@@ -195,6 +196,36 @@ def zone_session_output(
     return step
 
 
+def late_drop_output(dropped: bool = False, chunk_width_s: int = DEFAULT_CHUNK_SECONDS) -> Output:
+    """Average speed of covering passes where late reports are dropped; or the dropped reports.
+
+    Sessions are written once the clock of the feed has passed their end.  Carried
+    are the open ones, at most one for each vehicle, highway and direction; the
+    latest of them also tells the clock.
+    """
+
+    def step(batch: MicroBatch, carried: DataFrame | None) -> Step:
+        clock_s = None if carried is None else carried.agg(F.max("time2")).first()[0]
+        rows = late_drop.with_clock(late_drop.received_reports(batch.rows, batch.number, chunk_width_s), clock_s)
+        if carried is not None:
+            rows = rows.unionByName(carried, allowMissingColumns=True)
+        rows = late_drop.judged(rows)
+        latest = batch.rows.transform(in_zone).agg(F.max("time_s")).first()[0]
+        clock_s = max((time for time in (clock_s, latest) if time is not None), default=0)
+        sessions = late_drop.sessions_of(rows)
+        still_open = ~F.lit(batch.ended) & (F.col("time2").cast("long") + SESSION_GAP_S > clock_s)
+        carry = sessions.where(still_open).select(
+            *ZONE_KEY, F.col("time2").alias("time_s"), F.col("session.received").alias("received"),
+            F.struct(F.col("session.received.batch").alias("batch"), time_chunk(F.unix_seconds("session.received.arrived_at"), chunk_width_s).alias("part")).alias("chunk"),
+            *(name for name, _, _ in session_totals()), F.lit(True).alias("carried"),
+        )
+        if dropped:
+            return Step(rows.where("dropped").select(*late_drop.DROPPED_COLUMNS), carry)
+        return Step(covering_passes(described_sessions(sessions.where(~still_open))), carry)
+
+    return step
+
+
 # Outputs whose rows count as offences, and the column that counts them.
 OFFENCE_COUNTS = {SPEED_REPORT: "n_speed_fines", AVG_SPEED_REPORT: "n_avg_speed_fines", ACCIDENT_REPORT: "n_accidents"}
 

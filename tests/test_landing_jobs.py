@@ -149,3 +149,22 @@ def test_job_over_text_files(spark):
     assert [r["reason"] for r in rejected] == ["Invalid field"]
     with pytest.raises(InvalidReportLine):
         jobs.traffic_reports_from_text(spark, f"{root}/traffic.csv", f"{root}/out2")
+
+
+def test_text_lines_end_at_line_feeds_and_keep_their_place(spark, tmp_path):
+    """A carriage return inside a line doesn't end it, and small read blocks change nothing."""
+    stops = [f"{30 if i < 3 else 60},1,0,{i},1,0,5,8000" for i in range(6)]
+    for name, lines in (("b.csv", stops[3:]), ("a.csv", ["7,1,99\r,0,1,0,5,9", *stops[:3]])):
+        (tmp_path / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
+    found = []
+    for size in ("128m", "20"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            out = f"{tmp_path}-out-{size}"
+            rows = jobs.traffic_reports_from_text(spark, str(tmp_path), out, on_error="quarantine").collect()
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        found.append(sorted(tuple(row) for row in rows))
+        assert [row["line"] for row in spark.read.parquet(f"{out}/rejected_lines").collect()] == ["7,1,99\r,0,1,0,5,9"]
+    # Highways show the order: ties at 60 s follow the lines of b.csv.
+    assert found[0] == found[1] and [(row[1], row[2], row[4]) for row in found[0]] == [(30, 60, 3), (30, 60, 4), (30, 60, 5)]

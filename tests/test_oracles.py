@@ -44,6 +44,7 @@ CASES = {
     "repeated_reports": (feed_quality.repeated_reports_from_tables, feed_quality.REPEATED_REPORTS_SQL),
     "incomplete_reports": (feed_quality.incomplete_reports_from_tables, feed_quality.INCOMPLETE_REPORTS_SQL),
     "late_reports": (feed_quality.late_reports_from_tables, feed_quality.LATE_REPORTS_SQL),
+    "hot_key_chunk_stats": (feed_quality.hot_key_chunk_stats_from_tables, feed_quality.HOT_KEY_CHUNK_STATS_SQL),
     "vehicle_offences": (offences.vehicle_offences_from_tables, offences.VEHICLE_OFFENCES_SQL),
     "event_covering_sessions": (events.event_covering_sessions_from_tables, events.EVENT_COVERING_SESSIONS_SQL),
     "event_repeats": (events.event_repeats_from_tables, events.EVENT_REPEATS_SQL),
@@ -54,8 +55,6 @@ CASES = {
     "export_lines": (ingest.export_lines_from_tables, ingest.EXPORT_LINES_SQL),
     "land_reports_table": (landing.land_reports_table_from_tables, landing.LAND_REPORTS_TABLE_SQL),
     "merge_report_files": (landing.merge_report_files_from_tables, landing.MERGE_REPORT_FILES_SQL),
-    "avg_speed_without_late": (zone.avg_speed_without_late_from_tables, zone.AVG_SPEED_WITHOUT_LATE_SQL),
-    "late_report_count": (zone.late_report_count_from_tables, zone.LATE_REPORT_COUNT_SQL),
     "relanded_files": (landing.relanded_files_from_tables, landing.RELANDED_FILES_SQL),
     "file_landing_delay": (landing.file_landing_delay_from_tables, landing.FILE_LANDING_DELAY_SQL),
     "report_fanout": (jobs.report_fanout_from_tables, jobs.REPORT_FANOUT_SQL),
