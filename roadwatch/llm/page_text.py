@@ -4,10 +4,13 @@ Every block of text passes points for its length and commas to the elements
 that hold it, fewer the further away they are.  A container's points are
 discounted by the share of its text that is links.  If the best container lies in
 an article or in the page's main element, all of that is kept, however its text
-is dealt over sections; else the container is kept with those of its siblings
-that score well too.  Menus, page headers and
-footers, sidebars, notices, adverts, forms, scripts and reader comments never
-count.
+is dealt over sections; else the container is kept with the text beside it.
+Menus, page headers and footers, sidebars, notices, adverts, forms, scripts and
+reader comments never count.
+
+Some of these are told by a class or id.  Such a name counts if nothing in it says
+otherwise ("sidebar-left", but not "has-sidebar"), and only while there is text
+outside the element: a form or banner around a whole page is the page.
 
 Rules for odd rows: a null, empty or text-free page gives an empty text; markup
 that is cut short or never closed is read as far as it goes.  Repeated pages
@@ -18,6 +21,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +42,7 @@ PAGE_SCHEMA = T.StructType(
 # Elements whose content is not text of the page.
 RAW_ELEMENTS = "script|style|noscript|template|textarea|title|svg|math|iframe|object"
 # Elements that never hold the main text.
-UNWANTED_ELEMENTS = frozenset(["nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"])
+UNWANTED_ELEMENTS = frozenset(["nav", "footer", "aside", "button", "select", "dialog", "menu", "head"])
 # Words in a class or id that mark an element as something beside the main text.
 UNWANTED_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie
@@ -46,6 +50,18 @@ UNWANTED_WORDS = frozenset(
     promo promoted promotion related replies respond share sharing sidebar signup social sponsor sponsored subscribe
     subscription toolbar widget""".split()
 )
+# Words that leave the meaning of such a name as it is.
+NEUTRAL_WORDS = frozenset(
+    """area bar block body bottom box btn button buttons col column container content entry footer form global group
+    header holder inner item items js left link links list main message outer overlay page panel post posts primary
+    region right row secondary section site slot text thread top unit user view wp wrap wrapper""".split()
+)
+# A named element goes if there is at least this share of its text outside it, a form if it has under half of all text.
+OUTSIDE_SHARE = 0.1
+# Elements beside the best one stay if less than this share of their text is links.
+MOST_LINKED = 0.5
+# Elements that hold the whole page.
+PAGE_ELEMENTS = frozenset(["#page", "html", "body"])
 # Elements that run inside a line of text and don't end a block.
 INLINE_ELEMENTS = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meter nobr output picture q
@@ -61,6 +77,7 @@ TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+NAME = re.compile(r"""[^\s"']+""")
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Share of an ancestor in a block's points, from the nearest on.
@@ -74,6 +91,9 @@ class Page:
 
     def __init__(self, source: str):
         self.tags, self.parents, self.unwanted = ["#page"], [0], [False]
+        # Forms and elements with a telling name; whether they go shows once all text is known.
+        self.doubtful: list[int] = []
+        self.open: Counter[str] = Counter()
         self.blocks: list[tuple[int, str, int]] = []
         self.parts: list[str] = []
         self.link_chars, self.in_link = 0, False
@@ -86,6 +106,7 @@ class Page:
                 self.add_tag(tag, bool(token[2] or token[5]), token[4] or token[7] or "")
         self.add_text(source[end:])
         self.end_block()
+        self.drop_doubtful()
 
     def add_text(self, raw: str) -> None:
         if raw:
@@ -115,37 +136,64 @@ class Page:
             self.close(tag, ())
             return
         if self.tags[self.at] == "p":
-            self.at = self.parents[self.at]
+            self.leave(self.parents[self.at])
         if tag in SELF_CLOSING:
             self.close(tag, SELF_CLOSING[tag])
         self.tags.append(tag)
         self.parents.append(self.at)
-        self.unwanted.append(self.unwanted[self.at] or self.is_unwanted(tag, attributes))
+        self.unwanted.append(self.unwanted[self.at] or tag in UNWANTED_ELEMENTS or (tag == "header" and not self.open["article"]))
+        self.open[tag] += 1
         self.at = len(self.tags) - 1
+        if tag == "form" or (tag not in ("body", "html", "main") and self.has_unwanted_name(attributes)):
+            self.doubtful.append(self.at)
 
     def close(self, tag: str, within: tuple[str, ...]) -> None:
         """Leave the nearest open element of this kind, if there is one."""
+        if not self.open[tag]:
+            return
         node = self.at
         while node and self.tags[node] != tag and self.tags[node] not in within:
             node = self.parents[node]
         if node and self.tags[node] == tag:
-            self.at = self.parents[node]
+            self.leave(self.parents[node])
+
+    def leave(self, node: int) -> None:
+        """Close all open elements inside the given one."""
+        while self.at != node:
+            self.open[self.tags[self.at]] -= 1
+            self.at = self.parents[self.at]
 
-    def is_unwanted(self, tag: str, attributes: str) -> bool:
-        if tag in UNWANTED_ELEMENTS:
-            return True
-        if tag in ("body", "html", "article", "main"):
+    @staticmethod
+    def has_unwanted_name(attributes: str) -> bool:
+        """Whether a class, id or role names something beside the main text, and nothing but that."""
+        if "=" not in attributes:
             return False
-        if tag == "header":
-            return not self.is_inside("article")
-        names = " ".join(NAMED.findall(attributes)) if "=" in attributes else ""
-        return any(part.lower() in UNWANTED_WORDS for part in NAME_PARTS.findall(names))
+        for name in NAME.findall(" ".join(NAMED.findall(attributes))):
+            parts = {part.lower() for part in NAME_PARTS.findall(name)}
+            if parts & UNWANTED_WORDS and parts <= UNWANTED_WORDS | NEUTRAL_WORDS:
+                return True
+        return False
 
-    def is_inside(self, tag: str) -> bool:
-        node = self.at
-        while node and self.tags[node] != tag:
-            node = self.parents[node]
-        return node > 0
+    def drop_doubtful(self) -> None:
+        """Take out forms and elements with a telling name, but for those that hold the page's text."""
+        if not self.doubtful:
+            return
+        plain = self.totals([(node, len(text) - linked) for node, text, linked in self.blocks])
+        for node in self.doubtful:
+            outside = plain[0] - plain[node]
+            self.unwanted[node] |= outside > plain[node] if self.tags[node] == "form" else outside > OUTSIDE_SHARE * plain[node]
+        for node in range(1, len(self.tags)):
+            self.unwanted[node] |= self.unwanted[self.parents[node]]
+        self.blocks = [block for block in self.blocks if not self.unwanted[block[0]]]
+
+    def totals(self, values: list[tuple[int, int]]) -> list[int]:
+        """Sums over each element and all it holds."""
+        sums = [0] * len(self.tags)
+        for node, value in values:
+            sums[node] += value
+        for node in range(len(sums) - 1, 0, -1):
+            sums[self.parents[node]] += sums[node]
+        return sums
 
     def whole(self, node: int) -> int:
         """The outermost article around an element, else the main element, else the element itself."""
@@ -160,10 +208,16 @@ class Page:
         """The element that holds a paragraph, or the element itself if it is one that holds several."""
         return self.parents[node] if self.tags[node] in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre", "dt", "dd") else node
 
-    def scores(self) -> list[float]:
+    def linked_shares(self) -> list[float]:
+        """The share of each element's text that is links; 1 without text."""
+        chars = self.totals([(node, len(text)) for node, text, _ in self.blocks])
+        links = self.totals([(node, linked) for node, _, linked in self.blocks])
+        return [link / char if char else 1.0 for link, char in zip(links, chars, strict=True)]
+
+    def scores(self, linked: list[float]) -> list[float]:
         count = len(self.tags)
-        points, chars, links = [0.0] * count, [0] * count, [0] * count
-        for node, text, linked in self.blocks:
+        points = [0.0] * count
+        for node, text, _ in self.blocks:
             worth = 1 + text.count(",") + min(len(text) / 100, 3)
             above = self.container(node)
             for share in ANCESTOR_SHARES:
@@ -171,26 +225,23 @@ class Page:
                 if not above:
                     break
                 above = self.parents[above]
-            chars[node] += len(text)
-            links[node] += linked
-        for node in range(count - 1, 0, -1):
-            chars[self.parents[node]] += chars[node]
-            links[self.parents[node]] += links[node]
         return [
-            (points[i] + POINTS_OF_ELEMENT.get(self.tags[i], 0)) * (1 - links[i] / chars[i]) if chars[i] else 0.0
-            for i in range(count)
+            (points[i] + POINTS_OF_ELEMENT.get(self.tags[i], 0)) * (1 - linked[i]) for i in range(count)
         ]
 
     def main_text(self) -> str:
         if not self.blocks:
             return ""
-        scores = self.scores()
+        linked = self.linked_shares()
+        scores = self.scores(linked)
         best = self.whole(max(range(len(scores)), key=lambda i: (scores[i], -i)))
         kept = {best}
         if best and self.tags[best] not in ("article", "main"):
-            bar = max(10.0, SIBLING_SHARE * scores[best])
+            # Right under the page anything may lie beside the text, so it has to score well there.
+            bar = max(10.0, SIBLING_SHARE * scores[best]) if self.tags[self.parents[best]] in PAGE_ELEMENTS else 0.0
             for node in range(1, len(scores)):
-                if self.parents[node] == self.parents[best] and (scores[node] >= bar or self.tags[node] in ("p", "h1")):
+                beside = self.parents[node] == self.parents[best]
+                if beside and (self.tags[node] in ("p", "h1") or (scores[node] >= bar and linked[node] < MOST_LINKED)):
                     kept.add(node)
         inside = [False] * len(scores)
         for node in range(len(scores)):

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 import textwrap
 import zlib
 from collections import Counter
@@ -271,6 +272,32 @@ def test_long_articles_keep_their_short_sections():
         assert page_text.main_text(page) == "\n\n".join(text for section in sections for text in section)
 
 
+TEXT = "".join(f"<p>Paragraph {i}, with commas, and more of it, {prose(i, 30)}</p>" for i in range(4))
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="site has-sidebar"><ul class="sidebar-left"><li>Beside</ul><article>{TEXT}</article></div>',
+        f'<form action="/"><nav><a href="/">Home</a></nav><div>{TEXT}</div><div class="search-form"><a href="/">Go</a></div></form>',
+        f'<div class="content ad-free">{TEXT}</div><div class="ad">Buy this</div>',
+        f'<main>{TEXT[: TEXT.index("</p>") + 4]}<section id="social-policy">{TEXT[TEXT.index("</p>") + 4 :]}</section></main>',
+        f'<div id="text">{TEXT}</div><article class="comment">{"<p>A reader says, at length, and with commas</p>" * 9}</article>',
+        f'<div class="main-banner">{TEXT}</div>',
+        f'<article>{TEXT}<div class="post-comments"><p>First, and best</p></div><form><p>Write to us</p></form></article>',
+        f'<article>{TEXT}</article>' + "<div>" * 8000 + "</section>" * 8000,
+    ],
+)
+def test_common_layouts_keep_the_article_alone(page):
+    assert page_text.main_text(f"<html><body>{page}</body></html>") == "\n\n".join(re.findall("<p>(.*?)</p>", TEXT))
+
+
+def test_a_container_keeps_its_short_sections():
+    sections = "<section><p>A short opening.</p></section>", f"<section>{TEXT}</section>", "<section><p>A short end.</p></section>"
+    page = f'<body><div><a href="/">Menu</a></div><div>{"".join(sections)}</div></body>'
+    assert page_text.main_text(page) == "\n\n".join(re.findall("<p>(.*?)</p>", "".join(sections)))
+
+
 def test_empty_tables(docs):
     empty = docs().where(F.lit(True))
     assert line_dedup.without_repeated_lines(empty).count() == 0
