@@ -11,8 +11,9 @@ document takes its label.  Only the text is read to score a document.
 
 Rules for odd rows: lines without a word are passed over; a null, empty or
 blank text scores the share of good documents in the sample.  Repeated and null
-ids keep their rows.  Without labelled documents of both kinds fitting fails
-with a ValueError.
+ids keep their rows.  Without labelled documents of both kinds there is nothing
+to tell apart, and every text scores the share of good ones (a half without any
+label).  An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ from roadwatch.llm.text import documents, map_batches, read_table
 
 # Labelled documents that the field is fitted on, at most.
 SAMPLE_DOCUMENTS = 6000
+# Labelled documents with more lines than this are no part of the sample; all are scored whole.
+SAMPLE_LINES = 5000
+# Lines laid out at once for fitting; bounds the memory of the driver.
+LINES_AT_ONCE = 50_000
 GOOD_SCORE = 0.7
 STEPS = 250
 
@@ -122,12 +127,23 @@ def marginals(odds: np.ndarray, lengths: np.ndarray, steps: np.ndarray):
     return good, pairs / pairs.sum(axis=(2, 3), keepdims=True)
 
 
+def parts_of_like_length(lengths: list[int]) -> list[slice]:
+    """Cut ascending lengths into parts that take at most ``LINES_AT_ONCE`` lines when padded."""
+    parts, first = [], 0
+    for i, length in enumerate(lengths):
+        if i > first and (i + 1 - first) * length > LINES_AT_ONCE:
+            parts.append(slice(first, i))
+            first = i
+    return [*parts, slice(first, len(lengths))]
+
+
 def fit_field(samples: list[np.ndarray], labels: np.ndarray, share_good: float) -> QualityField:
     """Fit the field by gradient ascent on the likelihood of the lines' labels."""
     order = np.argsort([len(lines) for lines in samples], kind="stable")
     groups = []
     # Documents of like length go together, so that little is padded.
-    for part in np.array_split(order, max(1, len(order) // 500)):
+    for part in parts_of_like_length([len(samples[i]) for i in order]):
+        part = order[part]
         lengths = np.array([len(samples[i]) for i in part])
         inputs = np.zeros((len(part), lengths.max(), 2 * N_FEATURES - 1))
         for row, i in enumerate(part):
@@ -176,16 +192,18 @@ def train_field(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUMENTS
     sample = known.where(~is_held_out()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
 
     def measure(batch: pa.RecordBatch):
-        return {"doc_id": batch["doc_id"], "lines": [line_features(text.as_py() or "").tobytes() for text in batch["text"]]}
+        lines = [line_features(text.as_py() or "") for text in batch["text"]]
+        return {"doc_id": batch["doc_id"], "lines": [found.tobytes() if len(found) <= SAMPLE_LINES else None for found in lines]}
 
     # The sample has at most ``most`` rows of two numbers.
     chosen = documents(docs).join(F.broadcast(sample.select("doc_id")), "doc_id", "left_semi")
-    measured = {row.doc_id: row.lines for row in map_batches(chosen, measure, FEATURE_SCHEMA).collect()}
+    measured = {row.doc_id: row.lines for row in map_batches(chosen, measure, FEATURE_SCHEMA).where("lines is not null").collect()}
     rows = [(np.frombuffer(measured[row.doc_id], np.float32).reshape(-1, N_FEATURES), row.quality) for row in sample.collect() if row.doc_id in measured]
-    if len({quality for _, quality in rows}) < 2:
-        raise ValueError("quality needs labelled documents of both kinds")
-    share_good = float(np.mean([quality for _, quality in rows]))
+    share_good = float(np.mean([quality for _, quality in rows])) if rows else 0.5
     rows = [row for row in rows if len(row[0])]
+    if len({quality for _, quality in rows}) < 2:
+        even = float(np.clip(share_good, 1e-9, 1 - 1e-9))
+        return QualityField(np.zeros(2 * N_FEATURES - 1), np.zeros((2, 2)), (0.0, float(np.log(even / (1 - even)))), share_good)
     return fit_field([lines for lines, _ in rows], np.array([quality for _, quality in rows]), share_good)
 
 

@@ -298,6 +298,18 @@ def test_a_container_keeps_its_short_sections():
     assert page_text.main_text(page) == "\n\n".join(re.findall("<p>(.*?)</p>", "".join(sections)))
 
 
+def test_quality_without_two_kinds_of_labels(spark, docs):
+    labels = spark.createDataFrame([(i, 1) for i in range(20)], "doc_id long, quality int")
+    rows = [(i, f"Some line {i}.\n" * (30_000 if i == 3 else 2)) for i in range(20)]
+    for known, share in ((labels, 1.0), (labels.limit(0), 0.5)):
+        scored = line_quality.score_documents(docs(*rows), line_quality.train_field(docs(*rows), known)).collect()
+        assert len(scored) == 20 and all(math.isclose(row.score, share, abs_tol=1e-6) for row in scored)
+    mixed = labels.withColumn("quality", F.col("doc_id").cast("int") % 2)
+    assert line_quality.train_field(docs(*rows), mixed).share_good < 1
+    nothing = docs(*rows).limit(0)
+    assert line_quality.score_documents(nothing, line_quality.train_field(nothing, labels.limit(0))).count() == 0
+
+
 def test_empty_tables(docs):
     empty = docs().where(F.lit(True))
     assert line_dedup.without_repeated_lines(empty).count() == 0
