@@ -64,6 +64,7 @@ SEGMENT_SCHEMA = T.StructType([T.StructField("segment", T.LongType()), T.StructF
 WORD_SEGMENT_SCHEMA = T.StructType(
     [
         *SEGMENT_SCHEMA,
+        T.StructField("sketch_2", T.LongType()),
         T.StructField("n_words", T.IntegerType()),
         T.StructField("doc", T.LongType()),
         T.StructField("place", T.IntegerType()),
@@ -198,9 +199,12 @@ class WordRuns:
     def tagged(self, at: np.ndarray, kind: np.ndarray, length_class: np.ndarray) -> np.ndarray:
         return mix(self.runs[kind, at] + mix((length_class * 8 + kind + 1).astype(np.uint64)))
 
-    def sketches(self) -> np.ndarray:
-        """Parities of how many words of each line fall on each of 64 bits."""
-        return np.bitwise_xor.reduceat(np.uint64(1) << (mix(self.hashes) >> np.uint64(58)), self.starts)
+    def sketches(self) -> dict[str, np.ndarray]:
+        """Parities of how many words of each line fall on each of 128 bits."""
+        mixed = mix(self.hashes)
+        bits, second = np.uint64(1) << (mixed >> np.uint64(58)), (mixed & np.uint64(1)).astype(bool)
+        halves = {"sketch": np.where(second, 0, bits), "sketch_2": np.where(second, bits, 0)}
+        return {name: np.bitwise_xor.reduceat(half.astype(np.uint64), self.starts).view(np.int64) for name, half in halves.items()}
 
     def own(self) -> tuple[np.ndarray, np.ndarray]:
         """Line numbers and hashes of every line's own segments, one more than its edits."""
@@ -296,7 +300,7 @@ def word_segments(docs: DataFrame, hashes: Callable) -> DataFrame:
             lengths = np.array([len(one) for one in found])
             block = WordRuns(known.of([word for one in found for word in one]), lengths)
             columns = {name: some[name].to_numpy()[enough] for name in ("key", "doc", "place")}
-            columns |= {"sketch": block.sketches().view(np.int64), "n_words": lengths.astype(np.int32)}
+            columns |= block.sketches() | {"n_words": lengths.astype(np.int32)}
             rows, segment = hashes(block)
             yield {"segment": segment.view(np.int64)} | {name: column[rows] for name, column in columns.items()}
 
@@ -315,7 +319,7 @@ def bit_table(segments: DataFrame) -> np.ndarray:
 def may_be_alike(a: str, b: str) -> Column:
     """Whether lengths and sketches of two lines allow so few edits of words."""
     edits = F.floor(F.least(f"{a}.n_words", f"{b}.n_words") / WORDS_PER_EDIT)
-    differing = F.bit_count(F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch")))
+    differing = sum(F.bit_count(F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}"))) for name in ("sketch", "sketch_2"))
     return (F.abs(F.col(f"{a}.n_words") - F.col(f"{b}.n_words")) <= edits) & (differing <= 2 * edits)
 
 
@@ -332,7 +336,7 @@ def lines_with_like_words(docs: DataFrame) -> DataFrame:
             kept.append((rows[here], found[here]))
         return tuple(np.concatenate(part) for part in zip(*kept, strict=True))
 
-    line = F.struct("doc", "place", "key", "sketch", "n_words")
+    line = F.struct("doc", "place", "key", "sketch", "sketch_2", "n_words")
     every = own.withColumn("own", F.lit(True)).unionByName(word_segments(docs, probed).withColumn("own", F.lit(False)))
     every = every.repartition("segment").groupBy("segment", "key").agg(F.min(line).alias("line"), F.bool_or("own").alias("own"))
     group = Window.partitionBy("segment")
