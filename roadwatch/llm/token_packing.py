@@ -13,6 +13,7 @@ the order of their texts.  An empty table gives no rows.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -76,7 +77,13 @@ def unpack_ids(packed: bytes, bits: int, start: int, count: int) -> np.ndarray:
     return places @ (np.uint32(1) << np.arange(bits - 1, -1, -1, dtype=np.uint32))
 
 
-class WordEncoder:
+# Letters that have one lower-case form and no combining marks, and marks that
+# never join a letter run before them.
+PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+PLAIN_WORD = re.compile(rf"([{PLAIN_LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")
+
+
+class WordEncoder(dict):
     """Encodes texts word by word, for tokenizers that drop white space.
 
     Such a tokenizer gives a word the same ids wherever it stands, so each
@@ -87,40 +94,37 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def look_up(self, found: list[str]) -> None:
-        encoded = self.tokenizer.encode_batch_fast(found, add_special_tokens=False)
-        for word, one in zip(found, encoded, strict=True):
-            self.known[word] = array("I", one.ids).tobytes()
+        self.model = self.tokenizer.model
+        spell = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.spelling = {code: spell(chr(code))[0][0] for code in range(0xC0, 0x100)}
 
-    def learn(self, missing: set[str]) -> None:
-        """Encode new words.
+    def __missing__(self, word: str) -> bytes:
+        """Encode a new word.
 
-        A letter run and the marks after it are separate pieces to the
-        tokenizer, and it lower-cases ASCII letters.  A run of lower-case ASCII
-        letters is one piece as it stands, so its model alone can encode it.
+        A run of plain letters and the marks after it are separate pieces to the
+        tokenizer, and it lower-cases letters.  Such a run is one piece, so the
+        tokenizer's model can encode it without another look at the text.
         """
-        known, parts = self.known, {}
-        for word in missing:
-            core = word.rstrip(".,")
-            if core.isascii() and core.isalpha():
-                parts[word] = (core.lower(), word[len(core) :])
-        marks = {ending for _, ending in parts.values()}
-        self.look_up([word for word in marks | (missing - parts.keys()) if word not in known])
-        split = self.tokenizer.model.tokenize
-        for core in {core for core, _ in parts.values()} - known.keys():
-            known[core] = array("I", [token.id for token in split(core)]).tobytes()
-        for word, (core, ending) in parts.items():
-            known[word] = known[core] + known[ending]
+        plain = PLAIN_WORD.fullmatch(word)
+        if plain is None:
+            value = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        else:
+            letters, marks = plain.groups()
+            core = letters.lower()
+            if marks or core != word:
+                value = self[core] + self[marks]
+            else:
+                spelled = core if core.isascii() else core.translate(self.spelling)
+                value = array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
+        self[word] = value
+        return value
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        self.learn(set().union(*split).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, found)) for found in split]
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return [b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) for text in texts]
 
 
 @lru_cache(maxsize=2)
