@@ -161,7 +161,9 @@ FROM n WHERE time_s < lead_time_s
 """
 
 HOT_KEY_CHUNK_STATS_SQL = """
-SELECT vid, dir, CAST(floor(time_s / 3600.0) AS BIGINT) * 3600 AS chunk_start_s, count(*) AS n_rows,
-       CAST(sum(count(*)) OVER (PARTITION BY vid, dir) AS BIGINT) AS key_rows
-FROM position_reports GROUP BY ALL
+WITH chunks AS (
+  SELECT vid, dir, CAST(floor(time_s / 3600.0) AS BIGINT) * 3600 AS chunk_start_s, count(*) AS n_rows
+  FROM position_reports GROUP BY ALL
+)
+SELECT *, CAST(sum(n_rows) OVER (PARTITION BY vid, dir) AS BIGINT) AS key_rows FROM chunks
 """
