@@ -232,6 +232,39 @@ def test_single_word_scores_are_exact_and_mixing_beats_them(docs):
     assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
 
 
+def test_word_order_counts_and_batches_do_not(docs, spark):
+    known = [prose(seed, 60) for seed in range(20)]
+    held_out = [i for i in range(400) if zlib.crc32(str(i).encode()) % 7 == 2][:40]
+    rows = [(i, known[i % 20]) for i in range(400) if i not in held_out]
+    for k, i in enumerate(held_out):
+        text = known[k // 2].split()
+        if k % 2:
+            random.Random(k).shuffle(text)
+        rows.append((i, " ".join(text)))
+    rows += [(1000, None), (None, "no id"), (1001, "long " * 30_000)]
+
+    def scores():
+        return {row.doc_id: row.score for row in context_mixing.score_documents(docs(*rows), context_mixing.is_held_out()).collect()}
+
+    found = scores()
+    assert all(found[plain] > found[shuffled] / 4 for plain, shuffled in zip(held_out[::2], held_out[1::2], strict=True))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        again = scores()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert again.keys() == found.keys()
+    assert all(math.isclose(again[i], found[i], rel_tol=1e-6) for i in found)
+
+
+def test_followers_leave_out_the_word_itself():
+    context, word = np.array([1, 1, 1, 1, 2], np.uint64), np.array([5, 5, 6, 7, 5], np.uint32)
+    seen = context_mixing.Followers(context, word, np.array([True, True, True, False, True]))
+    assert seen.total.tolist() == [2, 2, 2, 3, 0]
+    assert seen.times.tolist() == [1, 1, 0, 0, 0]
+    assert seen.different.tolist() == [2, 2, 1, 2, 0]
+
+
 def test_licenses_are_told_apart(docs):
     rows = [(1, "Text.\nLicensed under CC BY-NC 4.0.\nMore"), (2, "Released under the MIT License."), (3, "A license to thrill."), *ODD]
     found = {row.doc_id: (row.license, row.start) for row in license_scan.scan_licenses(docs(*rows)).collect()}
