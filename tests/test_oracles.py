@@ -17,6 +17,7 @@ from roadwatch.plans import (
     landing,
     offences,
     runs,
+    shared_ids,
     speed,
     zone,
 )
@@ -30,6 +31,7 @@ CASES = {
     "avg_speed_fines": (zone.avg_speed_fines_from_tables, zone.AVG_SPEED_FINES_SQL),
     "zone_summary": (zone.zone_summary_from_tables, zone.ZONE_SUMMARY_SQL),
     "vehicle_trips": (zone.vehicle_trips_from_tables, zone.VEHICLE_TRIPS_SQL),
+    "shared_vehicle_ids": (shared_ids.shared_vehicle_ids_from_tables, shared_ids.SHARED_VEHICLE_IDS_SQL),
     "accidents": (accidents.accidents_from_tables, accidents.ACCIDENTS_SQL),
     "accidents_strict": (accidents.accidents_strict_from_tables, accidents.ACCIDENTS_STRICT_SQL),
     "accidents_distinct": (accidents.accidents_distinct_from_tables, accidents.ACCIDENTS_DISTINCT_SQL),
