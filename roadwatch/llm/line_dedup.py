@@ -11,6 +11,8 @@ within one edit of a word for every ten words of the shorter line.
   long as a segment is looked up, whatever its place, which takes time in
   proportion to the line; a table of bits drops nearly all runs that are
   nobody's segment.
+* Segments are brought together as packed numbers, and only those that different
+  lines share become rows.
 * A parity sketch of the letter pairs or words, where one edit turns only a few
   bits, keeps unlike lines that share a segment from being paired; the rest is
   verified by the edit distance.
@@ -28,7 +30,8 @@ that share an id share its places, and equal rows all stay.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +39,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadwatch.llm.text import WordHashes, documents, map_batches, mix, read_table, staged
+from roadwatch.llm.text import documents, map_batches, mix, read_table, staged
 
 MAX_EDITS = 1
 # A line of this many words can have one of them exchanged, one of twice as many two.
@@ -54,25 +57,48 @@ FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
 # Words in a segment, by the tens of words in a line, from one on.
 SEGMENT_WORDS = np.array([5, 6, 7, 8])
-# The table of bits for segments of words; bounds what is sent to all executors.
-BIT_TABLE = 27
+# Powers of two for the table of bits, which has BITS_PER_SEGMENT for each segment
+# within these bounds.  A fuller table only lets more runs pass that match nothing.
+BIT_TABLES = (16, 30)
+BITS_PER_SEGMENT = 16
+# Segments that one task brings together, at most on average, and the least number of such tasks.
+GROUP_SEGMENTS = 1 << 21
+LEAST_PARTS = 8
+BATCH_ROWS = 1 << 16
 # A word, or one character of a script that is written without spaces.
 UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\U00020000-\U0003ffff"
 WORD = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
 
-SEGMENT_SCHEMA = T.StructType([T.StructField("segment", T.LongType()), T.StructField("key", T.LongType()), T.StructField("sketch", T.LongType())])
-WORD_SEGMENT_SCHEMA = T.StructType(
+LONGS = T.ArrayType(T.LongType())
+LIST_KIND = pa.list_(pa.field("element", pa.int64()))
+# A line, its sketches and its segments: of words, of characters, and what it could share of the latter with others.
+MARK_SCHEMA = T.StructType(
     [
-        *SEGMENT_SCHEMA,
-        T.StructField("sketch_2", T.LongType()),
-        T.StructField("n_words", T.IntegerType()),
-        T.StructField("doc", T.LongType()),
-        T.StructField("place", T.IntegerType()),
+        *(T.StructField(name, T.LongType()) for name in ("doc", "place", "key", "n_words", "sketch", "sketch_2", "letters")),
+        *(T.StructField(name, LONGS) for name in ("word_segments", "segments", "probes")),
     ]
 )
+# Many segments with the keys of their lines, and whether they are the line's own.
+PACKED_SCHEMA = T.StructType([T.StructField("part", T.LongType()), *(T.StructField(name, T.BinaryType()) for name in ("segment", "key", "own"))])
+SHARED_SCHEMA = T.StructType([T.StructField("segment", T.LongType()), T.StructField("key", T.LongType()), T.StructField("own", T.BooleanType())])
 PAIR_SCHEMA = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
 
 
+@lru_cache(maxsize=4)
+def powers(factor: int, size: int) -> np.ndarray:
+    return np.cumprod(np.full(size, factor, np.uint64))
+
+
+@lru_cache(maxsize=1)
+def character_kinds() -> np.ndarray:
+    """For every code point whether it is white space (1), a word by itself (2) or part of a word (0)."""
+    kinds = np.array([chr(code).isspace() for code in range(0x3001)]).astype(np.uint8)
+    kinds = np.concatenate([kinds, np.zeros(0x110000 - len(kinds), np.uint8)])
+    for low, high in re.findall("(.)-(.)", UNSPACED):
+        kinds[ord(low) : ord(high) + 1] = 2
+    return kinds
+
+
 class LineBlock:
     """The characters of several lines, laid out for hashes of any substring.
 
@@ -87,9 +113,21 @@ class LineBlock:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.codes = codes
         self.sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(mix(codes + np.uint64(1)) * np.cumprod(np.full(len(codes), FACTOR, np.uint64)), out=self.sums[1:])
-        self.scale = np.ones(len(codes) + 1, np.uint64)
-        np.cumprod(np.full(len(codes), INVERSE, np.uint64), out=self.scale[1:])
+        # Few sizes, so that the powers are at hand.
+        size = 1 << len(codes).bit_length()
+        np.cumsum(mix(codes + np.uint64(1)) * powers(FACTOR, size)[: len(codes)], out=self.sums[1:])
+        self.scale = powers(INVERSE, size)
+
+    def words(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the words of all lines, as :func:`line_words` cuts them, and the number of each line's words."""
+        kind = character_kinds()[self.codes]
+        # A word begins after a break and ends before one.
+        breaks = np.ones(len(kind) + 1, bool)
+        breaks[1:-1] = (kind[1:] != 0) | (kind[:-1] != 0)
+        breaks[self.starts] = True
+        start, end = np.flatnonzero(breaks[:-1] & (kind != 1)), np.flatnonzero(breaks[1:] & (kind != 1)) + 1
+        value = (self.sums[end] - self.sums[start]) * self.scale[start]
+        return mix(value), np.diff(np.searchsorted(start, np.append(self.starts, len(kind))))
 
     def segment_hashes(self, rows: np.ndarray, at: np.ndarray, size: np.ndarray, length: np.ndarray, number: int) -> np.ndarray:
         """Hashes of substrings as segment ``number`` of lines of the given lengths."""
@@ -206,26 +244,34 @@ class WordRuns:
         halves = {"sketch": np.where(second, 0, bits), "sketch_2": np.where(second, bits, 0)}
         return {name: np.bitwise_xor.reduceat(half.astype(np.uint64), self.starts).view(np.int64) for name, half in halves.items()}
 
-    def own(self) -> tuple[np.ndarray, np.ndarray]:
-        """Line numbers and hashes of every line's own segments, one more than its edits."""
+    def own_places(self) -> tuple[np.ndarray, np.ndarray]:
+        """Line numbers and first words of every line's own segments, one more than its edits."""
         count = self.lengths // WORDS_PER_EDIT + 1
         rows = np.repeat(np.arange(len(count)), count)
         number = np.arange(len(rows)) - np.repeat(np.cumsum(count) - count, count)
-        kind = self.kind(self.lengths)[rows]
-        return rows, self.tagged(self.starts[rows] + number * SEGMENT_WORDS[kind], kind, self.length_class(self.lengths)[rows])
+        return rows, self.starts[rows] + number * SEGMENT_WORDS[self.kind(self.lengths)[rows]]
+
+    def own(self) -> tuple[np.ndarray, np.ndarray]:
+        """Line numbers and hashes of every line's own segments."""
+        rows, at = self.own_places()
+        return rows, self.tagged(at, self.kind(self.lengths)[rows], self.length_class(self.lengths)[rows])
 
     def probed(self):
-        """Line numbers and hashes of all runs that a line as long or shorter could have as a segment."""
+        """Line numbers and hashes of all runs that a line as long or shorter could have as a segment, without the line's own segments."""
         # The shortest line whose edits allow for the difference in length.
         least = np.maximum(WORDS_PER_EDIT, self.lengths * WORDS_PER_EDIT // (WORDS_PER_EDIT + 1))
         rows = np.repeat(np.arange(len(self.lengths)), self.lengths)
         left = np.repeat(self.starts + self.lengths, self.lengths) - np.arange(len(rows))
         kinds, classes = ([of(least), of(self.lengths)] for of in (self.kind, self.length_class))
+        own = self.own_places()[1]
         for i in (0, 1):
             for j in (0, 1):
                 # Where both lengths have the same kind or class it is taken once.
                 new = ((i == 1) | (kinds[0] != kinds[1])) & ((j == 1) | (classes[0] != classes[1]))
-                at = np.flatnonzero(new[rows] & (left >= SEGMENT_WORDS[kinds[i]][rows]))
+                taken = new[rows] & (left >= SEGMENT_WORDS[kinds[i]][rows])
+                if i and j:
+                    taken[own] = False
+                at = np.flatnonzero(taken)
                 yield rows[at], self.tagged(at, kinds[i][rows[at]], classes[j][rows[at]])
 
 
@@ -237,30 +283,91 @@ def corpus_lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.char_length("line") >= MIN_CHARS).withColumn("key", F.xxhash64("line"))
 
 
-def segments(docs: DataFrame, hashes, edits: int) -> DataFrame:
-    """The given hashes of every distinct line that is not long, grouped by hash."""
-
-    def cut(batch: pa.RecordBatch):
-        _, first = np.unique(batch["key"].to_numpy(), return_index=True)
-        for start in range(0, len(first), SLICE_LINES):
-            some = batch.take(pa.array(first[start : start + SLICE_LINES]))
-            some = some.filter(pa.array([len(line_words(line)) < LONG_LINE_WORDS for line in some["line"].to_pylist()], pa.bool_()))
-            if some.num_rows == 0:
-                continue
-            key, block = some["key"].to_numpy(), LineBlock(some["line"].to_pylist())
-            sketch = block.pair_sketches().view(np.int64)
-            rows, found = (np.concatenate(part) for part in zip(*hashes(block, edits), strict=True))
-            yield {"segment": found.view(np.int64), "key": key[rows], "sketch": sketch[rows]}
-
-    lines = corpus_lines(docs).select("key", "line")
-    return map_batches(lines, cut, SEGMENT_SCHEMA).repartition("segment").dropDuplicates(["segment", "key"])
-
-
-def similar_lines(docs: DataFrame, edits: int) -> DataFrame:
+def word_runs(block: LineBlock) -> tuple[np.ndarray, np.ndarray, WordRuns | None]:
+    """How many words each line has, which lines have enough to exchange some, and the runs of words of these."""
+    hashes, n_words = block.words()
+    enough = n_words >= WORDS_PER_EDIT
+    return n_words, np.flatnonzero(enough), WordRuns(hashes[np.repeat(enough, n_words)], n_words[enough]) if enough.any() else None
+
+
+def line_marks(docs: DataFrame, edits: int) -> DataFrame:
+    """Every long enough line with what tells whether others are like it."""
+
+    def lists(rows: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
+        ends = np.cumsum(np.bincount(rows, minlength=n))
+        values = values[np.argsort(rows, kind="stable")].view(np.int64)
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(values)).cast(LIST_KIND)
+
+    def mark(batch: pa.RecordBatch):
+        for start in range(0, batch.num_rows, SLICE_LINES):
+            some = batch.slice(start, SLICE_LINES)
+            lines, n = some["line"].to_pylist(), some.num_rows
+            n_words, enough, runs = word_runs(LineBlock(lines))
+            columns = {name: some[name] for name in ("doc", "place", "key")} | {"n_words": n_words}
+            none = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+            rows, found = runs.own() if runs else none
+            columns["word_segments"] = lists(enough[rows], found, n)
+            for name, sketch in (runs.sketches() if runs else dict.fromkeys(("sketch", "sketch_2"), none[0])).items():
+                columns[name] = np.zeros(n, np.int64)
+                columns[name][enough] = sketch
+            short = np.flatnonzero(n_words < LONG_LINE_WORDS)
+            block = LineBlock([lines[i] for i in short]) if len(short) else None
+            columns["letters"] = np.zeros(n, np.int64)
+            if block:
+                columns["letters"][short] = block.pair_sketches().view(np.int64)
+            for name, hashes in (("segments", own_segments), ("probes", probed_segments)):
+                rows, found = (np.concatenate(part) for part in zip(*hashes(block, edits), strict=True)) if block else none
+                columns[name] = lists(short[rows], found, n)
+            yield columns
+
+    return map_batches(corpus_lines(docs).select("doc", F.col("place").cast("long").alias("place"), "key", "line"), mark, MARK_SCHEMA)
+
+
+def packed(segment: np.ndarray, key: np.ndarray, own: np.ndarray, parts: int) -> dict:
+    """Segments packed by the part of the hashes that they fall in."""
+    part = segment >> np.uint64(32)
+    part %= np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(1, parts).astype(np.uint64))
+    columns = {name: [some.tobytes() for some in np.split(values[order], cuts)] for name, values in (("segment", segment), ("key", key), ("own", own))}
+    return {"part": np.arange(parts)} | columns
+
+
+def shared_segments(parts: DataFrame) -> DataFrame:
+    """The packed segments that different lines share and at least one of them owns."""
+
+    def bring_together(table: pa.Table) -> pa.Table:
+        kinds = {"segment": np.int64, "key": np.int64, "own": bool}
+        segment, key, own = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in kinds.items())
+        order = np.argsort(segment)
+        segment, key, own = segment[order], key[order], own[order]
+        if len(segment):
+            first = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
+            shared = (np.minimum.reduceat(key, first) != np.maximum.reduceat(key, first)) & np.logical_or.reduceat(own, first)
+            here = np.flatnonzero(np.repeat(shared, np.diff(np.append(first, len(segment)))))
+            segment, key, own = segment[here], key[here], own[here]
+        return pa.table({"segment": segment, "key": key, "own": own})
+
+    return parts.groupBy("part").applyInArrow(bring_together, SHARED_SCHEMA).groupBy("segment", "key").agg(F.bool_or("own").alias("own"))
+
+
+def similar_lines(marks: DataFrame, firsts: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
     """Pairs of keys of different lines within so many edits of characters; long lines are left out."""
-    index = segments(docs, own_segments, edits).alias("i")
-    probes = segments(docs, probed_segments, edits).alias("p")
-    differing = F.bit_count(F.col("i.sketch").bitwiseXOR(F.col("p.sketch")))
+    size = marks.agg(F.sum(F.size("segments") + F.size("probes"))).first()[0] or 0
+    parts = LEAST_PARTS + size // GROUP_SEGMENTS
+
+    def pack(batch: pa.RecordBatch):
+        key, found, own = batch["key"].to_numpy(), [], []
+        for name in ("segments", "probes"):
+            found.append((np.repeat(key, np.diff(batch[name].offsets.to_numpy())), batch[name].flatten().to_numpy().view(np.uint64)))
+            own.append(np.full(len(found[-1][0]), name == "segments"))
+        keys, segments = (np.concatenate(part) for part in zip(*found, strict=True))
+        return packed(segments, keys, np.concatenate(own), parts)
+
+    shared = shared_segments(map_batches(marks.select("key", "segments", "probes"), pack, PACKED_SCHEMA))
+    shared = staged(shared.join(firsts.select("key", "line.letters"), "key"), "shared-letters")
+    index, probes = shared.where("own").alias("i"), shared.alias("p")
+    differing = F.bit_count(F.col("i.letters").bitwiseXOR(F.col("p.letters")))
     joined = index.join(probes, (F.col("i.segment") == F.col("p.segment")) & (F.col("i.key") != F.col("p.key")) & (differing <= 4 * edits))
     return verified(joined.select(F.least("i.key", "p.key").alias("a"), F.greatest("i.key", "p.key").alias("b")), docs, lambda a, b: within_edits(a, b, edits))
 
@@ -283,35 +390,30 @@ def verified(pairs: DataFrame, docs: DataFrame, alike: Callable[[str, str], bool
     return map_batches(pairs, verify, PAIR_SCHEMA)
 
 
-def word_segments(docs: DataFrame, hashes: Callable) -> DataFrame:
-    """The given hashes of every line with enough words, with the line's first place."""
+def bit_slots(segment: np.ndarray, table: int) -> list[np.ndarray]:
+    """The two bits of each segment in a table of so many bits (a power of two)."""
+    return [segment >> np.uint64(64 - table), segment & np.uint64((1 << table) - 1)]
 
-    def cut(batch: pa.RecordBatch):
-        order = np.lexsort((batch["place"].to_numpy(), batch["doc"].to_numpy()))
-        first = order[np.unique(batch["key"].to_numpy()[order], return_index=True)[1]]
-        known = WordHashes()
-        for start in range(0, len(first), SLICE_LINES):
-            some = batch.take(pa.array(first[start : start + SLICE_LINES]))
-            found = [line_words(line) for line in some["line"].to_pylist()]
-            enough = np.array([len(one) >= WORDS_PER_EDIT for one in found])
-            if not enough.any():
-                continue
-            found = [one for one in found if len(one) >= WORDS_PER_EDIT]
-            lengths = np.array([len(one) for one in found])
-            block = WordRuns(known.of([word for one in found for word in one]), lengths)
-            columns = {name: some[name].to_numpy()[enough] for name in ("key", "doc", "place")}
-            columns |= block.sketches() | {"n_words": lengths.astype(np.int32)}
-            rows, segment = hashes(block)
-            yield {"segment": segment.view(np.int64)} | {name: column[rows] for name, column in columns.items()}
-
-    return map_batches(corpus_lines(docs).select("key", "line", "doc", "place"), cut, WORD_SEGMENT_SCHEMA)
-
-
-def bit_table(segments: DataFrame) -> np.ndarray:
-    """A bit for every slot that a segment falls on, in 64-bit words."""
-    slot = F.shiftrightunsigned("segment", 64 - BIT_TABLE)
-    bits = segments.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.expr(f"bit_or(shiftleft(1L, cast(shiftrightunsigned(segment, {64 - BIT_TABLE}) & 63 as int)))").alias("bits"))
-    found, table = bits.toArrow(), np.zeros(1 << (BIT_TABLE - 6), np.int64)
+
+def bit_table(marks: DataFrame, size: int) -> np.ndarray:
+    """Two bits for every segment of words, in 64-bit words."""
+
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(1 << (size - 6), np.uint64)
+        for batch in batches:
+            slots = np.unique(np.concatenate(bit_slots(batch["word_segments"].flatten().to_numpy().view(np.uint64), size)))
+            if len(slots):
+                word = slots >> np.uint64(6)
+                first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+                table[word[first]] |= np.bitwise_or.reduceat(np.uint64(1) << (slots & np.uint64(63)), first)
+        found = table.view(np.int64)
+        at = np.flatnonzero(found)
+        for start in range(0, len(at), BATCH_ROWS):
+            some = at[start : start + BATCH_ROWS]
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(found[some])], names=["at", "bits"])
+
+    found = marks.select("word_segments").mapInArrow(bits, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
+    table = np.zeros(1 << (size - 6), np.int64)
     table[found["at"].to_numpy()] = found["bits"].to_numpy()
     return table.view(np.uint64)
 
@@ -323,25 +425,32 @@ def may_be_alike(a: str, b: str) -> Column:
     return (F.abs(F.col(f"{a}.n_words") - F.col(f"{b}.n_words")) <= edits) & (differing <= 2 * edits)
 
 
-def lines_with_like_words(docs: DataFrame) -> DataFrame:
+def lines_with_like_words(marks: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs of keys of lines that are alike but for a few words; each line that an earlier one is like is in a pair with such a one."""
-    own = staged(word_segments(docs, WordRuns.own), "word-segments")
-    table = docs.sparkSession.sparkContext.broadcast(bit_table(own))
-
-    def probed(block: WordRuns):
-        kept = []
-        for rows, found in block.probed():
-            slot = found >> np.uint64(64 - BIT_TABLE)
-            here = (table.value[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
-            kept.append((rows[here], found[here]))
-        return tuple(np.concatenate(part) for part in zip(*kept, strict=True))
-
-    line = F.struct("doc", "place", "key", "sketch", "sketch_2", "n_words")
-    every = own.withColumn("own", F.lit(True)).unionByName(word_segments(docs, probed).withColumn("own", F.lit(False)))
-    every = every.repartition("segment").groupBy("segment", "key").agg(F.min(line).alias("line"), F.bool_or("own").alias("own"))
+    n_own = marks.agg(F.sum(F.size("word_segments"))).first()[0] or 0
+    size = min(max((BITS_PER_SEGMENT * n_own).bit_length(), BIT_TABLES[0]), BIT_TABLES[1])
+    table, parts = docs.sparkSession.sparkContext.broadcast(bit_table(marks, size)), LEAST_PARTS + n_own // GROUP_SEGMENTS
+
+    def pack(batch: pa.RecordBatch):
+        """Each line's own segments, and its other runs that may be a segment of some line."""
+        for start in range(0, batch.num_rows, SLICE_LINES):
+            some = batch.slice(start, SLICE_LINES)
+            _, enough, runs = word_runs(LineBlock(some["line"].to_pylist()))
+            if runs is None:
+                continue
+            kept = [runs.own()]
+            for rows, found in runs.probed():
+                for slot in (0, 1):
+                    at = bit_slots(found, size)[slot]
+                    here = np.flatnonzero(table.value[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1))
+                    rows, found = rows[here], found[here]
+                kept.append((rows, found))
+            rows, found = (np.concatenate(part) for part in zip(*kept, strict=True))
+            yield packed(found, some["key"].to_numpy()[enough[rows]], np.arange(len(rows)) < len(kept[0][0]), parts)
+
+    every = shared_segments(map_batches(corpus_lines(docs).select("key", "line"), pack, PACKED_SCHEMA)).join(firsts.select("key", "line"), "key")
     group = Window.partitionBy("segment")
-    shared = every.withColumn("first", F.min(F.when(F.col("own"), F.col("line"))).over(group)).withColumn("size", F.count("*").over(group))
-    shared = staged(shared.where("size > 1 and first is not null").drop("size"), "shared-segments")
+    shared = staged(every.withColumn("first", F.min(F.when(F.col("own"), F.col("line"))).over(group)), "shared-segments")
     # The later line of a pair comes first.
     to_first = shared.where((F.col("key") != F.col("first.key")) & may_be_alike("line", "first"))
     pairs = to_first.select(F.greatest("line", "first")["key"].alias("a"), F.least("line", "first")["key"].alias("b"))
@@ -354,9 +463,12 @@ def lines_with_like_words(docs: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """Places of the lines that an earlier line repeats: ``doc``, ``place`` and ``key``."""
-    lines = staged(corpus_lines(docs).select("doc", "place", "key"), "lines")
-    firsts = staged(lines.groupBy("key").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("copies")), "first-lines")
-    pairs = similar_lines(docs, edits).unionByName(lines_with_like_words(docs))
+    marks = staged(line_marks(docs, edits), "lines")
+    lines = marks.select("doc", "place", "key")
+    line = F.struct("doc", "place", "key", "n_words", "sketch", "sketch_2", "letters")
+    firsts = staged(marks.groupBy("key").agg(F.min(line).alias("line"), F.count("*").alias("copies")), "first-lines")
+    pairs = similar_lines(marks, firsts, docs, edits).unionByName(lines_with_like_words(marks, firsts, docs))
+    firsts = firsts.select("key", F.struct("line.doc", "line.place").alias("first"), "copies")
     for name in ("a", "b"):
         pairs = pairs.join(firsts.select(F.col("key").alias(name), F.col("first").alias(f"first_{name}")), name)
     later = pairs.select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("key")).distinct()

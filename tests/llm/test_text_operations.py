@@ -130,6 +130,27 @@ def test_lines_unlike_the_first_of_their_group_meet_the_others(docs):
     assert found == {1: 0, 2: 0, 3: 1}
 
 
+def test_unlike_lines_take_one_row_each(docs, monkeypatch):
+    sizes, staged = [], line_dedup.staged
+
+    def counted(df, purpose):
+        table = staged(df, purpose)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(line_dedup, "staged", counted)
+    line_dedup.without_repeated_lines(docs(*((i, prose(i, 200)) for i in range(8)))).collect()
+    assert max(sizes) == 8
+
+
+def test_word_hashes_follow_the_words_of_a_line():
+    lines = ["one two  one", "\ttwo\u00a0one\x1c", "\u4e00two\u4e01\u3000 one\u4e00", " ", "one"]
+    hashes, n_words = line_dedup.LineBlock(lines).words()
+    words = [word for line in lines for word in line_dedup.line_words(line)]
+    assert list(n_words) == [len(line_dedup.line_words(line)) for line in lines]
+    assert len(set(zip(words, hashes.tolist(), strict=True))) == len(set(words)) == len(set(hashes.tolist()))
+
+
 def test_components_equal_those_of_all_pairs(docs):
     draw, rows = random.Random(2), []
     for base in range(4):
