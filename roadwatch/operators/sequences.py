@@ -290,6 +290,10 @@ def closed_runs(
         "_lrun",
         F.coalesce(F.sum(F.when(F.col("_in"), 0).otherwise(1)).over(before), F.lit(0)).cast("long"),
     )
+    # An outside row closes nothing unless an inside row comes right before it or
+    # it is the chunk's first closing row, which may end an earlier run.  All
+    # others go before they would each become a group of their own.
+    d = d.withColumn("_after", F.lag("_in").over(local)).where(F.col("_in") | F.col("_after") | (F.col("_lrun") == 0))
     # A fragment, and a run, holds at most one closing row, so each closing
     # column is a plain max over outside rows (hash-aggregated, no struct).
     frag = d.groupBy(*keys, "_chunk", "_lrun").agg(
@@ -298,9 +302,6 @@ def closed_runs(
         F.count(F.when(~F.col("_in"), 1)).alias("_closed"),
         *[F.max(F.when(~F.col("_in"), col)).alias(f"_c_{name}") for name, col in closing.items()],
     )
-    # An outside row closes nothing unless inside rows come before it in its
-    # chunk or it is the chunk's first closing row, which may end an earlier run.
-    frag = frag.where((F.col("n_inside") > 0) | (F.col("_lrun") == 0))
     # Closing rows per chunk, as a partial aggregate of the input itself: one
     # row per (key, chunk) leaves each map task, instead of a second pass
     # through the windowed fragments.

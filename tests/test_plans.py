@@ -71,6 +71,16 @@ def test_runs_shuffle_rows_once(spark, sf001, static_plans):
     assert any("xway" not in s for s in scans)
 
 
+def assert_unneeded_rows_go_before_grouping(df):
+    """Between the window over the rows and the first aggregate above it stands a filter."""
+    steps = re.findall(r"(HashAggregate|SortAggregate|Filter|Window)\b", plan_of(df))
+    assert steps[steps.index("Window") - 1] == "Filter"
+
+
+def test_zone_runs_group_only_rows_that_matter(spark, sf001):
+    assert_unneeded_rows_go_before_grouping(runs.zone_runs(tables.position_reports(spark, sf001)))
+
+
 def test_event_sessions_use_session_windows(spark, sf001):
     plan = plan_of(events.event_covering_sessions(tables.events(spark, sf001)))
     assert "MergingSessions" in plan or "UpdatingSessions" in plan
