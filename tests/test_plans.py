@@ -85,6 +85,10 @@ def test_zone_run_fines_group_only_rows_that_matter(spark, sf001):
     assert_unneeded_rows_go_before_grouping(runs.zone_run_fines(tables.position_reports(spark, sf001)))
 
 
+def test_zone_run_fines_by_segments_group_only_rows_that_matter(spark, sf001):
+    assert_unneeded_rows_go_before_grouping(runs.zone_run_fines_by_segments(tables.position_reports(spark, sf001)))
+
+
 def test_event_sessions_use_session_windows(spark, sf001):
     plan = plan_of(events.event_covering_sessions(tables.events(spark, sf001)))
     assert "MergingSessions" in plan or "UpdatingSessions" in plan
