@@ -8,6 +8,8 @@ import pytest
 
 from roadwatch.plans import accidents, events, feed_quality, ingest, offences, runs, speed, zone
 from roadwatch.sources import tables
+from roadwatch.streaming import outputs
+from roadwatch.streaming.batches import MicroBatch
 
 
 def plan_of(df) -> str:
@@ -89,6 +91,11 @@ def test_zone_run_fines_by_segments_group_only_rows_that_matter(spark, sf001):
     assert_unneeded_rows_go_before_grouping(runs.zone_run_fines_by_segments(tables.position_reports(spark, sf001)))
 
 
+def test_streamed_zone_runs_group_only_rows_that_matter(spark, sf001):
+    batch = MicroBatch(tables.position_reports(spark, sf001), 0, None, False, "", {})
+    assert_unneeded_rows_go_before_grouping(outputs.zone_run_fine_output()(batch, None).rows)
+
+
 def test_event_sessions_use_session_windows(spark, sf001):
     plan = plan_of(events.event_covering_sessions(tables.events(spark, sf001)))
     assert "MergingSessions" in plan or "UpdatingSessions" in plan
