@@ -48,6 +48,14 @@ class MicroBatch:
         return spark.read.parquet(folder) if runtime.path_exists(spark, folder) else None
 
 
+    def written_before(self, output: str, schema: T.StructType) -> DataFrame | None:
+        """Everything an output has written for earlier batches, if anything."""
+        spark, folder = self.rows.sparkSession, f"{self.output_folder}/{output}"
+        if self.number == 0 or not runtime.path_exists(spark, folder):
+            return None
+        return spark.read.schema(schema).parquet(folder).where(F.col("batch_id") < self.number).select(*schema.fieldNames())
+
+
 @dataclass(frozen=True)
 class Step:
     """What an output makes of a batch.

@@ -49,6 +49,8 @@ def dedup_stream(feed: DataFrame) -> DataFrame:
     delivery (least arrived_at, then seq).  In update mode a batch returns
     every report it touched; only those seen in no other batch pass, so later
     copies are dropped however late they come, and also if the clock steps back.
+    The store holds every distinct report in the executors' memory; for long
+    feeds take :func:`roadwatch.streaming.outputs.distinct_report_output`.
     """
     seen = [F.min("_batch").alias("_first_batch"), F.max("_batch").alias("_last_batch")]
     first = F.min(delivery_order(F.col("arrived_at"), F.col("seq"))).alias("_first")

@@ -18,7 +18,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.functions.columns import truncated_mean
+from roadwatch.functions.columns import delivery_order, delivery_seq, delivery_time, truncated_mean
 from roadwatch.operators.sequences import (
     DEFAULT_CHUNK_SECONDS,
     closed_runs,
@@ -39,6 +39,8 @@ from roadwatch.schema import (
     ACCIDENT_REPORT,
     AVG_SPEED_LIMIT_MPH,
     AVG_SPEED_REPORT,
+    FEED_SCHEMA,
+    REPORT_FIELDS,
     RUN_MIN_REPORTS,
     SESSION_GAP_S,
     SPEED_LIMIT_MPH,
@@ -145,6 +147,26 @@ def zone_run_fine_output(
     return step
 
 
+def distinct_report_output(name: str) -> Output:
+    """Each distinct report (eight fields) the first time it is seen, with its earliest delivery.
+
+    ``name`` is the output's own: what it wrote for earlier batches tells which
+    reports were seen, so copies are dropped however late they come.
+    """
+
+    def step(batch: MicroBatch, carried: DataFrame | None) -> Step:
+        rows = batch.rows.select(*REPORT_FIELDS, delivery_order(F.col("arrived_at"), F.col("seq")).alias("order"))
+        before = batch.written_before(name, FEED_SCHEMA)
+        if before is not None:
+            rows = rows.unionByName(before.select(*REPORT_FIELDS), allowMissingColumns=True)
+        # Those seen before have no order.
+        found = rows.groupBy(*REPORT_FIELDS).agg(F.min("order").alias("first"), F.bool_or(F.col("order").isNull()).alias("seen"))
+        first = delivery_seq(F.col("first")).alias("seq"), delivery_time(F.col("first")).alias("arrived_at")
+        return Step(found.where(~F.col("seen")).select(first[0], *REPORT_FIELDS, first[1]))
+
+    return step
+
+
 def late_report_output(order: Sequence[str] = FEED_ARRIVAL, chunk_width_s: int = DEFAULT_CHUNK_SECONDS) -> Output:
     """Reports received after a later-timed one of their vehicle and direction.
 

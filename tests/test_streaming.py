@@ -179,6 +179,17 @@ def test_dedup_stream_equals_batch_dedup(spark, sf0001):
     assert rows(batches.read_batches(spark, f"{f.root}/out", FEED_SCHEMA)) == rows(want)
 
 
+def test_distinct_reports_need_no_state_store(spark):
+    first = report(10, 0, 3, 50, 7, 900)
+    no_lane = (20, 30, 3, 50, 0, None, 0, 7, 1800, BASE + timedelta(seconds=40))
+    f = Feed(spark)
+    for landed in ([(11, *first[1:-1], first[-1] + timedelta(seconds=60)), first, no_lane], [first, no_lane, report(12, 30, 3, 52, 7, 1900)]):
+        f.land(landed)
+        f.run(rows=outputs.distinct_report_output("rows"))
+    assert sorted((r["seq"], r["time_s"], r["lane"]) for r in f.output().collect()) == [(10, 0, 1), (12, 30, 1), (20, 30, None)]
+    assert not os.path.exists(f"{f.root}/checkpoint/source/state")
+
+
 def test_stream_fanout_matches_batch_reports(spark, sf0001):
     reports = spark.read.parquet(f"{sf0001}/position_reports.parquet")
     data = [tuple(r) for r in reports.orderBy("arrived_at", "seq").collect()]
