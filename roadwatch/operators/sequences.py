@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 # Default chunk width for report time in seconds.  At the hottest key's rate,
 # one chunk is the largest unit of work any task receives.
 DEFAULT_CHUNK_SECONDS = 3600
+# Rows that a task sorts at once, on average.
+TASK_ROWS = 1 << 18
 
 _PARTIAL = {
     "min": F.min,
@@ -54,6 +56,15 @@ def time_chunk(seconds: Column, width_s: int = DEFAULT_CHUNK_SECONDS) -> Column:
     return F.floor(seconds.cast("long") / F.lit(int(width_s))).cast("long")
 
 
+def in_bounded_tasks(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows that are equal in ``by`` brought together, in as many tasks as their number calls for.
+
+    Counts the rows.  Left alone, Spark sizes tasks by compressed bytes or by a
+    fixed number of them, and what a task sorts in memory grows with the input.
+    """
+    return df.repartition(1 + df.count() // TASK_ROWS, *by)
+
+
 def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``cols``.
 
@@ -276,7 +287,8 @@ def closed_runs(
     ``closing`` columns taken from the closing row.  ``with_open`` also returns
     each key's last run if no row has closed it yet, and adds ``closed``.
 
-    Plan: each row's run number is the count of closing rows before it.  That
+    Plan: the number of tasks follows the number of rows, which are counted
+    first.  Each row's run number is the count of closing rows before it.  That
     count is found per (key, chunk) with a window and offset by the closing
     rows of earlier chunks, a prefix sum over one row per chunk.  The runs are
     then partial aggregates per (key, chunk, run) merged per (key, run).
@@ -284,6 +296,7 @@ def closed_runs(
     keys = list(keys)
     order = list(order)
     d = df.withColumn("_chunk", chunk).withColumn("_in", F.coalesce(inside, F.lit(False)))
+    d = in_bounded_tasks(d, [*keys, "_chunk"])
     local = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     before = local.rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn(

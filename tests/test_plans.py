@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from roadwatch.operators import sequences
 from roadwatch.plans import accidents, events, feed_quality, ingest, offences, runs, speed, zone
 from roadwatch.sources import tables
 from roadwatch.streaming import outputs
@@ -96,6 +97,19 @@ def test_streamed_zone_runs_group_only_rows_that_matter(spark, sf001):
     assert_unneeded_rows_go_before_grouping(outputs.zone_run_fine_output()(batch, None).rows)
 
 
+def assert_tasks_follow_rows(monkeypatch, reports, report):
+    """The window over the rows gets a task for every so many of them, whatever the session's setting."""
+    n = reports.where("speed IS NOT NULL").count()
+    for rows in (n // 20, n // 40):
+        monkeypatch.setattr(sequences, "TASK_ROWS", rows)
+        tasks = re.findall(r"hashpartitioning\(vid#\d+, dir#\d+, _chunk#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan_of(report(reports)))
+        assert tasks == [str(1 + n // rows)]
+
+
+def test_zone_run_fines_sort_few_rows_in_a_task(spark, sf001, monkeypatch):
+    assert_tasks_follow_rows(monkeypatch, tables.position_reports(spark, sf001), runs.zone_run_fines)
+
+
 def test_event_sessions_use_session_windows(spark, sf001):
     plan = plan_of(events.event_covering_sessions(tables.events(spark, sf001)))
     assert "MergingSessions" in plan or "UpdatingSessions" in plan
