@@ -110,6 +110,10 @@ def test_zone_run_fines_sort_few_rows_in_a_task(spark, sf001, monkeypatch):
     assert_tasks_follow_rows(monkeypatch, tables.position_reports(spark, sf001), runs.zone_run_fines)
 
 
+def test_zone_run_fines_by_segments_sort_few_rows_in_a_task(spark, sf001, monkeypatch):
+    assert_tasks_follow_rows(monkeypatch, tables.position_reports(spark, sf001), runs.zone_run_fines_by_segments)
+
+
 def test_event_sessions_use_session_windows(spark, sf001):
     plan = plan_of(events.event_covering_sessions(tables.events(spark, sf001)))
     assert "MergingSessions" in plan or "UpdatingSessions" in plan
