@@ -114,6 +114,13 @@ def test_zone_run_fines_by_segments_sort_few_rows_in_a_task(spark, sf001, monkey
     assert_tasks_follow_rows(monkeypatch, tables.position_reports(spark, sf001), runs.zone_run_fines_by_segments)
 
 
+def test_streamed_zone_run_fines_sort_few_rows_in_a_task(spark, sf001, monkeypatch):
+    def fines(rows):
+        return outputs.zone_run_fine_output()(MicroBatch(rows, 0, None, False, "", {}), None).rows
+
+    assert_tasks_follow_rows(monkeypatch, tables.position_reports(spark, sf001), fines)
+
+
 def test_event_sessions_use_session_windows(spark, sf001):
     plan = plan_of(events.event_covering_sessions(tables.events(spark, sf001)))
     assert "MergingSessions" in plan or "UpdatingSessions" in plan
