@@ -48,7 +48,7 @@ WORDS_PER_EDIT = 10
 LONG_LINE_WORDS = 33
 MIN_CHARS = 20
 LAST_ID = (1 << 63) - 1
-# Slots for the lines whose texts are needed; bounds the table sent to all executors.
+# Slots for the lines whose texts are needed and the documents that lose some; bounds the tables sent to all executors.
 KEY_SLOTS = 1 << 20
 # Lines whose characters are laid out at once; bounds a worker's memory.
 SLICE_LINES = 1000
@@ -487,10 +487,15 @@ def without_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame
     All other columns stay; ``n_lines_removed`` is added, in place of a column
     of that name.
     """
-    gone = repeated_lines(docs, edits).groupBy("doc").agg(F.collect_list(F.struct("place", "key")).alias("gone"))
+    gone = staged(repeated_lines(docs, edits).groupBy("doc").agg(F.collect_list(F.struct("place", "key")).alias("gone")), "repeated-lines")
     # One struct holds the document's own columns, so that no name can clash.
     held = docs.select(F.struct("*").alias("document"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc"))
-    split = held.join(gone, "doc", "left").select("document", "gone", F.split("document.text", "\n", -1).alias("lines"))
+    # At most KEY_SLOTS numbers; they keep most documents that lose nothing out of the shuffle.
+    slot = F.pmod("doc", F.lit(KEY_SLOTS)).alias("slot")
+    slots, held = F.broadcast(gone.select(slot).distinct()), held.select("*", slot)
+    may_lose = held.join(slots, "slot", "left_semi").join(gone, "doc", "left")
+    found = may_lose.unionByName(held.join(slots, "slot", "left_anti"), allowMissingColumns=True)
+    split = found.select("document", "gone", F.split("document.text", "\n", -1).alias("lines"))
     here = F.filter("gone", lambda line: F.xxhash64(F.get("lines", line["place"])) == line["key"])
     places = F.sequence(F.lit(0), F.size("lines") - 1)
     # Sets of places, unlike a search for each line, take time in proportion to the lines.

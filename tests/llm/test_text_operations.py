@@ -143,6 +143,12 @@ def test_unlike_lines_take_one_row_each(docs, monkeypatch):
     assert max(sizes) == 8
 
 
+def test_documents_that_lose_no_line_stay_where_they_are(docs):
+    plan = line_dedup.without_repeated_lines(docs(*((i, prose(i, 50)) for i in range(8))))._jdf.queryExecution().executedPlan().toString()
+    untouched = plan[plan.index("LeftAnti") :]
+    assert "Exchange" not in untouched[: untouched.index("BroadcastExchange")]
+
+
 def test_word_hashes_follow_the_words_of_a_line():
     lines = ["one two  one", "\ttwo\u00a0one\x1c", "\u4e00two\u4e01\u3000 one\u4e00", " ", "one"]
     hashes, n_words = line_dedup.LineBlock(lines).words()
