@@ -284,6 +284,34 @@ def test_word_order_counts_and_batches_do_not(docs, spark):
     assert all(math.isclose(again[i], found[i], rel_tol=1e-6) for i in found)
 
 
+def test_more_training_text_does_not_switch_how_words_are_scored(docs):
+    """A little more text of another kind leaves the score of a text nearly as it is."""
+    held_out = next(i for i in range(100) if zlib.crc32(str(i).encode()) % 7 == 2)
+    trained = [i for i in range(100) if zlib.crc32(str(i).encode()) % 7 != 2]
+    known = prose(5, 200).split()
+    mixed = random.Random(1).sample(known, len(known))
+    scores = []
+    for n in (2_090_000, 2_100_000):
+        rows = [(trained[0], " ".join(known)), (trained[1], " ".join(reversed(known))), (trained[2], "long " * n), (held_out, " ".join(mixed))]
+        found = context_mixing.score_documents(docs(*rows), context_mixing.is_held_out())
+        scores.append(found.where("held_out").first().score)
+    assert math.isclose(*scores, rel_tol=0.01)
+
+
+def test_predictors_count_what_followed_without_the_word_itself(docs, spark):
+    texts = ["a b a b a a", "b a b"]
+    code = context_mixing.Code([b"a", b"b", b""], np.array([5, 4, 2]), 11)
+    share = spark.sparkContext.broadcast
+    table = context_mixing.train_predictors(docs(*enumerate(texts)), share(code))
+    _, number, contexts = code.read([[*text.encode().split(), b""] for text in texts], context_mixing.WordHashes())
+    _, outcome, slots = code.decisions(number, contexts)
+    for slot in slots[1:]:
+        seen = context_mixing.Followers(slot.astype(np.uint64), outcome.astype(np.uint32), np.ones(len(slot), bool))
+        expected = context_mixing.levels(np.where(outcome == 1, seen.times, seen.total - seen.times), seen.total)
+        own = (1 + outcome) * context_mixing.LEVEL_BITS
+        assert (table[slot] >> own & ((1 << context_mixing.LEVEL_BITS) - 1)).tolist() == expected.tolist()
+
+
 def test_followers_leave_out_the_word_itself():
     context, word = np.array([1, 1, 1, 1, 2], np.uint64), np.array([5, 5, 6, 7, 5], np.uint32)
     seen = context_mixing.Followers(context, word, np.array([True, True, True, False, True]))
