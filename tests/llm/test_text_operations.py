@@ -15,6 +15,7 @@ from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ from roadwatch.llm import (
     rule_ledger,
     token_packing,
 )
+from roadwatch.llm.text import ended_words, words
 
 ODD = [(1, None), (2, ""), (3, " \n\t "), (4, "Word"), (4, "Word"), (None, "no id here"), (5, "é ▁ 日本 \x00 🎉\n\n x"), (6, "long " * 30_000)]
 
@@ -312,6 +314,19 @@ def test_predictors_count_what_followed_without_the_word_itself(docs, spark):
         assert (table[slot] >> own & ((1 << context_mixing.LEVEL_BITS) - 1)).tolist() == expected.tolist()
 
 
+def test_few_words_make_few_tables_however_they_are_dealt_out(docs, spark):
+    """Each task hands on a whole table, so many small files must not take one each."""
+    many = docs(*((i, prose(i, 20)) for i in range(60))).repartition(60)
+    plan = context_mixing.in_tasks(many, 1200)
+    assert plan.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert plan.count() == 60
+
+
+def test_words_of_many_texts_are_those_of_each():
+    texts = ["Some  WORDS\x0b here\n", None, "", " \t ", "ÀB\u00a0c\x1fd e", "x"]
+    assert ended_words(pa.array(texts)).to_pylist() == [[*(word.decode() for word in words(text)), ""] for text in texts]
+
+
 def test_followers_leave_out_the_word_itself():
     context, word = np.array([1, 1, 1, 1, 2], np.uint64), np.array([5, 5, 6, 7, 5], np.uint32)
     seen = context_mixing.Followers(context, word, np.array([True, True, True, False, True]))
