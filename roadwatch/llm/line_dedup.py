@@ -30,6 +30,7 @@ that share an id share its places, and equal rows all stay.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
@@ -207,7 +208,10 @@ def line_words(line: str) -> list[str]:
 def within_word_edits(a: str, b: str) -> bool:
     """Whether the lines are alike but for one word in ``WORDS_PER_EDIT`` of the shorter one."""
     found = line_words(a), line_words(b)
-    return within_edits(*found, min(map(len, found)) // WORDS_PER_EDIT)
+    edits = min(map(len, found)) // WORDS_PER_EDIT
+    # Each edit leaves at most one word of the longer line without its like, wherever that stands.
+    longer, shorter = sorted(found, key=len, reverse=True)
+    return (Counter(longer) - Counter(shorter)).total() <= edits and within_edits(*found, edits)
 
 
 class WordRuns:

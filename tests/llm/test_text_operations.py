@@ -95,6 +95,21 @@ def test_edit_distance_and_segments_agree_with_the_plain_distance():
                 assert int(short.pair_sketches()[1] ^ long.pair_sketches()[1]).bit_count() <= 4 * edits
 
 
+def test_lines_of_other_words_are_told_apart_without_their_order(monkeypatch):
+    rng, within_edits, compared = random.Random(3), line_dedup.within_edits, []
+    monkeypatch.setattr(line_dedup, "within_edits", lambda *found: compared.append(found) or within_edits(*found))
+    for _ in range(300):
+        a = [rng.choice("abcdefgh") for _ in range(rng.randrange(8, 45))]
+        b = list(a)
+        for _ in range(rng.randrange(7)):
+            at = rng.randrange(len(b))
+            b[at : at + 1] = rng.choice(([], ["x"], [b[at], "a"]))
+        assert line_dedup.within_word_edits(" ".join(a), " ".join(b)) == within_edits(a, b, min(len(a), len(b)) // line_dedup.WORDS_PER_EDIT)
+    compared.clear()
+    assert not line_dedup.within_word_edits("one " * 30, "two " * 30)
+    assert not compared
+
+
 def test_only_the_first_of_like_lines_stays(docs):
     line = "This line stands in every document."
     rows = [(3, f"c\n{line}\nown words of the third one"), (1, f"{line}\n{line}\na"), (2, line.replace("every", "evry") + "\nb"), *ODD[:3]]
